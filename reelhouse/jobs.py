@@ -269,3 +269,146 @@ def dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
     year = current_year()
     reports.serving_extracts(spark, gold_path, f"{root}/serving", year)
     return reports.dashboard_data(spark, f"{root}/serving", year)
+
+
+# ---------------------------------------------------------------- catalog and versioned tables
+
+
+def _catalog_space(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new namespace and the folder its tables live in."""
+    from reelhouse.session import unique_name
+    from reelhouse.tables.catalog import create_namespace
+
+    location = fresh_dir(spark, "catalog")
+    namespace = unique_name(label)
+    create_namespace(spark, namespace, f"{location}/{namespace}.db")
+    return namespace, f"{location}/{namespace}.db"
+
+
+def _raw_tables(spark: SparkSession, source_dir: str, namespace: str) -> tuple[str, str]:
+    """Register raw movies and ratings as catalog tables over their stored files."""
+    from reelhouse.session import input_path
+    from reelhouse.tables.catalog import _quote
+
+    names = []
+    for t in ("movies", "ratings"):
+        name = f"{namespace}.{t}"
+        schema = RAW_SCHEMAS[t]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{input_path(source_dir, t)}'")
+        names.append(name)
+    return names[0], names[1]
+
+
+def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create or replace a catalog table with the movies rows."""
+    from reelhouse.tables import catalog
+
+    namespace, where = _catalog_space(spark, "tables")
+    name = f"{namespace}.movies_copy"
+    return catalog.replace_table(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
+
+
+def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append a movies table to itself once; every row then occurs twice as often."""
+    from reelhouse.tables import catalog
+
+    namespace, where = _catalog_space(spark, "tables")
+    name = f"{namespace}.movies_copy"
+    table = catalog.replace_table(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
+    return catalog.append_table(table, name)
+
+
+def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """Append the movies rows again with a new ``last_updated`` column."""
+    from reelhouse.functions.time import update_stamp
+    from reelhouse.tables import catalog
+
+    namespace, where = _catalog_space(spark, "tables")
+    name = f"{namespace}.movies_copy"
+    movies = read_raw(spark, source_dir, "movies")
+    catalog.replace_table(movies, name, f"{where}/movies_copy")
+    wider = movies.withColumn("last_updated", update_stamp(at))
+    return catalog.append_evolving(wider, name)
+
+
+def _three_loads(spark: SparkSession, source_dir: str, at: dt.datetime | None) -> str:
+    from reelhouse.functions.time import update_stamp
+    from reelhouse.tables import versioned
+
+    location = fresh_dir(spark, "versioned-movies")
+    movies = read_raw(spark, source_dir, "movies")
+    versioned.versioned_replace(movies, location)
+    versioned.versioned_append(movies, location)
+    versioned.versioned_append(movies.withColumn("last_updated", update_stamp(at)), location, evolve=True)
+    return location
+
+
+def table_history(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """History of a movies table after a replace, an append and a wider append."""
+    from reelhouse.tables import versioned
+
+    return versioned.table_history(spark, _three_loads(spark, source_dir, at))
+
+
+def read_as_of(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
+    """The movies table of the three-load history as it stood at ``version``."""
+    from reelhouse.tables import versioned
+
+    location = _three_loads(spark, source_dir, None)
+    return versioned.read_as_of(spark, location, version).select("movieId", "title", "genres")
+
+
+def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns and types of the stored gold movie_analytics table."""
+    from reelhouse.tables import catalog
+
+    root, gold_path = _stored_gold(spark, source_dir)
+    namespace, where = _catalog_space(spark, "gold")
+    name = f"{namespace}.movie_analytics"
+    catalog.replace_table(spark.read.parquet(gold_path), name, f"{where}/movie_analytics")
+    return catalog.describe_table(spark, name)
+
+
+def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the layers, then register the seven layer tables in a new namespace."""
+    from reelhouse.session import unique_name
+    from reelhouse.tables import catalog
+
+    root, _ = _stored_gold(spark, source_dir)
+    return catalog.register_layers(spark, root, unique_name("layers"), fresh_dir(spark, "catalog"))
+
+
+def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tables of a new namespace after the layer tables were registered."""
+    from reelhouse.session import unique_name
+    from reelhouse.tables import catalog
+
+    root, _ = _stored_gold(spark, source_dir)
+    namespace = unique_name("layers")
+    catalog.register_layers(spark, root, namespace, fresh_dir(spark, "catalog"))
+    return catalog.list_tables(spark, namespace)
+
+
+def table_versioning_demo(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """History, self-append, as-of read and a wider append on gold movie analytics."""
+    from reelhouse.functions.time import update_stamp
+    from reelhouse.tables import versioned
+
+    root, gold_path = _stored_gold(spark, source_dir)
+    location = f"{root}/versioned/gold_movie_analytics"
+    first = versioned.versioned_replace(spark.read.parquet(gold_path), location)
+    versioned.versioned_append(versioned.read_current(spark, location), location)
+    original = versioned.read_as_of(spark, location, first)
+    if original.count() != spark.read.parquet(gold_path).count():
+        raise RuntimeError("version 1 changed after a later load")
+    current = versioned.read_current(spark, location)
+    versioned.versioned_append(current.withColumn("last_updated", update_stamp(at)), location, evolve=True)
+    return versioned.table_history(spark, location)
+
+
+def build_sql_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the silver SQL model as a view and the gold SQL model as a table."""
+    namespace, where = _catalog_space(spark, "models")
+    movies, ratings = _raw_tables(spark, source_dir, namespace)
+    return models.build_sql_models(spark, movies, ratings, namespace, f"{where}/gold_movie_analytics")
