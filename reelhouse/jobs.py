@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.functions.time import current_year
 from reelhouse.operators import aggregates, ranking
@@ -412,3 +413,120 @@ def build_sql_models(spark: SparkSession, source_dir: str) -> DataFrame:
     namespace, where = _catalog_space(spark, "models")
     movies, ratings = _raw_tables(spark, source_dir, namespace)
     return models.build_sql_models(spark, movies, ratings, namespace, f"{where}/gold_movie_analytics")
+
+
+# ---------------------------------------------------------------- topics and streams
+
+TOPIC_LOG_FILE = "topic_messages.parquet"
+
+
+def _stored_messages(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
+    from reelhouse.sources.topics import read_log
+
+    return read_log(spark, source_dir, TOPIC_LOG_FILE).where(F.col("topic") == F.lit(topic))
+
+
+def decode_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows decoded from every stored movies message."""
+    from reelhouse.streaming.ingest import decode_movies
+
+    return decode_movies(_stored_messages(spark, source_dir, "movies"))
+
+
+def decode_rating_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating rows decoded from every stored ratings message."""
+    from reelhouse.streaming.ingest import decode_ratings
+
+    return decode_ratings(_stored_messages(spark, source_dir, "ratings"))
+
+
+def drain_topic(spark: SparkSession, source_dir: str, topic: str = "ratings") -> DataFrame:
+    """Every message of ``topic`` held in the stored log, then stop."""
+    from reelhouse.sources.topics import drain_topic as drain
+
+    return drain(spark, topic, source_dir, TOPIC_LOG_FILE)
+
+
+def _ingest(spark: SparkSession, log_dir: str, file_glob: str | None) -> tuple[str, DataFrame]:
+    from reelhouse.streaming.ingest import stream_ingest_all
+
+    namespace, where = _catalog_space(spark, "streamed")
+    counts = stream_ingest_all(
+        spark, namespace, where, f"{where}/_checkpoints", log_dir=log_dir, file_glob=file_glob
+    )
+    return namespace, counts
+
+
+def stream_ingest_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both stored topics into two tables until everything is consumed."""
+    return _ingest(spark, source_dir, TOPIC_LOG_FILE)[1]
+
+
+def streamed_gold_movie_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold movie analytics over the stream-ingested movies and ratings."""
+    namespace, _ = _ingest(spark, source_dir, TOPIC_LOG_FILE)
+    movies = spark.table(f"{namespace}.streamed_movies").select("movieId", "title", "genres")
+    ratings = spark.table(f"{namespace}.streamed_ratings")
+    gold = layers.gold_movie_analytics(movies, ratings)
+    return gold.select("movieId", "title", "avg_rating", "num_ratings", "rating_tier")
+
+
+def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
+    """Publish every movies row and the ratings rows as JSON messages to a new log."""
+    from reelhouse.sources.topics import publish_topic, read_log
+
+    log_dir = fresh_dir(spark, "topics")
+    ratings = read_raw(spark, source_dir, "ratings")
+    if max_ratings is not None:
+        ratings = head_in_stored_order(ratings, max_ratings).drop("position")
+    publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
+    publish_topic(ratings, "ratings", log_dir)
+    return read_log(spark, log_dir).select("topic", F.col("value").cast("string").alias("value"))
+
+
+def topic_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish catalog and ratings to a new log, stream them back, return the ratings table."""
+    from reelhouse.sources.topics import publish_topic
+
+    log_dir = fresh_dir(spark, "topics")
+    publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
+    publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", log_dir)
+    namespace, _ = _ingest(spark, log_dir, None)
+    return spark.table(f"{namespace}.streamed_ratings")
+
+
+# ---------------------------------------------------------------- files
+
+
+def csv_typed_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write tags as a CSV folder and read them back under the declared schema."""
+    from reelhouse.schemas import TAGS
+    from reelhouse.sources.csv import csv_scan_typed, csv_sink
+
+    out = fresh_dir(spark, "tags-csv")
+    csv_sink(read_raw(spark, source_dir, "tags"), out)
+    return csv_scan_typed(spark, out, TAGS)
+
+
+def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the six raw inputs unchanged under a new bronze/raw prefix."""
+    from reelhouse.plans.publish import land_raw_files as land
+
+    return land(spark, source_dir, fresh_dir(spark, "landing"))
+
+
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the layers, then copy every layer table to a second root."""
+    from reelhouse.plans.publish import publish_layers as copy_layers
+
+    root, _ = _stored_gold(spark, source_dir)
+    return copy_layers(spark, root, fresh_dir(spark, "published"))
+
+
+def scheduled_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land raw files, publish both topics, then build the SQL models."""
+    from reelhouse.plans.flow import scheduled_flow as run_flow
+    from reelhouse.session import unique_name
+
+    root = fresh_dir(spark, "flow")
+    return run_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))

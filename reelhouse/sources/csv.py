@@ -22,8 +22,11 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# On read, Spark's default null marker "" would also turn a quoted "" into
+# null; U+0000 as the marker leaves an empty field null and "" empty.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
