@@ -76,7 +76,8 @@ def csv_sink_single(
     of this run) and then moved to ``path``.  ``columns`` (default: all) are
     written; ordering columns need not be among them.
     """
-    one = df.repartition(1).sortWithinPartitions(*order)
+    one = df.repartition(1)
+    one = one.sortWithinPartitions(*order) if order else one
     one = nested_as_json(one.select(*(columns or df.columns)))
     one.write.mode("overwrite").options(**WRITE_OPTIONS).csv(staging_dir)
     promote_single_part(df.sparkSession, staging_dir, path, ".csv")

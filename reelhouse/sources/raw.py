@@ -68,3 +68,19 @@ def with_stored_position(df: DataFrame, name: str = "position") -> DataFrame:
 def head_in_stored_order(df: DataFrame, n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows in stored order, each with its 1-based position."""
     return with_stored_position(df, name).where(F.col(name) <= F.lit(n))
+
+
+def ratings_from_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings read from CSV with inferred types, cast to the declared types.
+
+    Empty fields are null and a NaN rating reads as null.
+    """
+    from reelhouse.sources.csv import csv_scan_inferred
+
+    raw = csv_scan_inferred(spark, path)
+    return raw.select(
+        F.col("userId").cast("bigint").alias("userId"),
+        F.col("movieId").cast("bigint").alias("movieId"),
+        nan_to_null(F.col("rating").cast("double")).alias("rating"),
+        F.col("timestamp").cast("bigint").alias("timestamp"),
+    )
