@@ -27,7 +27,7 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     counts = None
     headers = []
     if csv_paths:
-        rows = spark.read.options(**READ_OPTIONS).csv(csv_paths)
+        rows = spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(csv_paths)
         counts = rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("row_count"))
         for p in csv_paths:
             names = spark.read.options(**READ_OPTIONS).csv(p).columns

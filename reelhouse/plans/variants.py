@@ -61,7 +61,7 @@ def read_batch_output(spark: SparkSession, path: str) -> DataFrame:
         "movieId bigint, title string, genres string, genres_array string, "
         "avg_rating double, num_ratings bigint, rating_category string"
     )
-    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
     return raw.withColumn("genres_array", F.from_json("genres_array", ArrayType(StringType())))
 
 
@@ -78,9 +78,9 @@ def batch_movie_analytics_all(
     ``max_rows`` limits the ratings to a prefix of the file in stored order.
     """
     movies = csv_scan_inferred(spark, movies_csv)
-    ratings = csv_scan_inferred(spark, ratings_csv)
+    ratings = csv_scan_inferred(spark, ratings_csv, multi_line=False)
     if max_rows is not None:
-        ratings = with_stored_position(ratings).where(F.col("position") <= F.lit(max_rows)).drop("position")
+        ratings = with_stored_position(ratings, limit=max_rows).drop("position")
     movies = movies.select(F.col("movieId").cast("bigint"), F.col("title").cast("string"), F.col("genres").cast("string"))
     ratings = ratings.select(F.col("movieId").cast("bigint"), F.col("rating").cast("double"))
     result = batch_analytics_all(movies, ratings)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from reelhouse.sources.files import promote_single_part
 
@@ -29,21 +29,33 @@ READ_OPTIONS = {
     "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a header under a declared, nullable schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def csv_scan_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool | None = None) -> DataFrame:
+    """Read CSV with a header under a declared, nullable schema.
+
+    Quoted line breaks need ``multiLine``, which makes each file a single
+    split.  By default it is on only when the schema has text columns, so
+    purely numeric files (ratings) keep parallel, splittable reads.
+    """
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, StringType) for f in schema.fields)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    return reader.schema(schema).csv(path)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header, inferring column types from the data."""
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+def csv_scan_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header, inferring column types from the data.
+
+    Pass ``multi_line=False`` for files known to hold no quoted line breaks,
+    so that large files are split across tasks.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    return reader.option("inferSchema", "true").csv(path)
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:

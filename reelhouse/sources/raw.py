@@ -31,22 +31,20 @@ def ratings_nan_as_null(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rating", nan_to_null("rating"))
 
 
-def with_stored_position(df: DataFrame, name: str = "position") -> DataFrame:
-    """Number rows 1.. in stored order: file by file in path order, then row order.
+# The per-file offsets table has one small row per input file; it is
+# broadcast when the file count is at most this many, so the large side is
+# never shuffled by file (one file may hold a large share of all rows).
+BROADCAST_FILE_LIMIT = 200_000
 
-    Parquet rows carry their index inside the file, so the numbering needs no
-    global sort: one small aggregate counts the rows of each file, a window
-    over those per-file counts (one row per file) gives each file's first
-    position, and a join adds it back.  Other formats fall back to the order
-    in which a task reads its split.
-    """
+
+def _stored_parts(df: DataFrame):
+    """Rows tagged with their stored unit and their index inside it."""
     meta = F.col("_metadata")
     try:
         tagged = df.select("*", meta.file_path.alias("_file"), meta.row_index.alias("_row"))
         # Resolving the schema fails for formats that have no row index.
         _ = tagged.schema
-        unit = ["_file"]
-        local = F.col("_row")
+        return tagged, ["_file"], F.col("_row")
     except Exception:
         tagged = df.select(
             "*",
@@ -54,20 +52,39 @@ def with_stored_position(df: DataFrame, name: str = "position") -> DataFrame:
             meta.file_block_start.alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
-        unit = ["_file", "_block"]
-        local = None
+        return tagged, ["_file", "_block"], None
+
+
+def with_stored_position(df: DataFrame, name: str = "position", limit: int | None = None) -> DataFrame:
+    """Number rows 1.. in stored order: file by file in path order, then row order.
+
+    Parquet rows carry their index inside the file, so no global sort is
+    needed: one aggregate counts the rows of each file, a window over those
+    per-file counts (one row per file) gives each file's first position, and a
+    join adds it back.  With ``limit``, files that start after it are dropped
+    before the join.  Other formats fall back to the order in which a task
+    reads its split.
+    """
+    tagged, unit, local = _stored_parts(df)
     sizes = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
     before = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    if limit is not None:
+        starts = starts.where(F.col("_start") < F.lit(limit))
+    if len(df.inputFiles()) <= BROADCAST_FILE_LIMIT:
+        starts = F.broadcast(starts)
     joined = tagged.join(starts, unit)
     offset = local if local is not None else F.col("_row") - F.col("_first")
     pos = (F.col("_start") + offset + F.lit(1)).cast("bigint")
-    return joined.withColumn(name, pos).select(name, *df.columns)
+    out = joined.withColumn(name, pos)
+    if limit is not None:
+        out = out.where(F.col(name) <= F.lit(limit))
+    return out.select(name, *df.columns)
 
 
 def head_in_stored_order(df: DataFrame, n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows in stored order, each with its 1-based position."""
-    return with_stored_position(df, name).where(F.col(name) <= F.lit(n))
+    return with_stored_position(df, name, limit=n)
 
 
 def ratings_from_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +94,7 @@ def ratings_from_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from reelhouse.sources.csv import csv_scan_inferred
 
-    raw = csv_scan_inferred(spark, path)
+    raw = csv_scan_inferred(spark, path, multi_line=False)
     return raw.select(
         F.col("userId").cast("bigint").alias("userId"),
         F.col("movieId").cast("bigint").alias("movieId"),
