@@ -130,3 +130,15 @@ def test_published_messages_decode_to_input_rows(spark):
     assert not any("NaN" in t for t in texts)
     assert all(json.loads(t)["userId"] == int(json.loads(t)["userId"]) and '"userId":' in t for t in texts[:100])
     assert not any('"userId":' + str(json.loads(t)["userId"]) + ".0" in t for t in texts[:100])
+
+
+def test_title_and_genre_rules_match_python_on_stored_movies(spark):
+    import re
+
+    year_suffix = re.compile(r"\s*\(([0-9]{4})\)\Z")
+    for scale in ("sf0.01", "odd"):
+        for r in jobs.silver_movies(spark, data_dir(scale)).collect():
+            m = year_suffix.search(r["title"]) if r["title"] is not None else None
+            assert r["year"] == (m.group(1) if m else None), repr(r["title"])
+            assert r["title_clean"] == (r["title"][: m.start()] if m else r["title"]), repr(r["title"])
+            assert r["genres_array"] == (None if r["genres"] is None else r["genres"].split("|"))
