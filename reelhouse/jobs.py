@@ -15,12 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.time import current_year
+from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
-from reelhouse.plans import layers, models, reports, variants
-from reelhouse.schemas import RAW_SCHEMAS
-from reelhouse.session import ensure_checkpoint_dir, fresh_dir
+from reelhouse.plans import flow, layers, models, publish, reports, variants
+from reelhouse.schemas import RAW_SCHEMAS, TAGS
+from reelhouse.session import ensure_checkpoint_dir, fresh_dir, input_path, unique_name
+from reelhouse.sources import csv, topics
 from reelhouse.sources.raw import head_in_stored_order, read_raw
+from reelhouse.streaming import ingest
+from reelhouse.tables import catalog, versioned
 
 PROFILED_INPUTS = ["movies", "ratings", "tags", "links", "genome_tags", "genome_scores"]
 SHAPED_INPUTS = PROFILED_INPUTS + ["topic_messages"]
@@ -277,33 +280,28 @@ def dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _catalog_space(spark: SparkSession, label: str) -> tuple[str, str]:
     """A new namespace and the folder its tables live in."""
-    from reelhouse.session import unique_name
-    from reelhouse.tables.catalog import create_namespace
 
     location = fresh_dir(spark, "catalog")
     namespace = unique_name(label)
-    create_namespace(spark, namespace, f"{location}/{namespace}.db")
+    catalog.create_namespace(spark, namespace, f"{location}/{namespace}.db")
     return namespace, f"{location}/{namespace}.db"
 
 
 def _raw_tables(spark: SparkSession, source_dir: str, namespace: str) -> tuple[str, str]:
     """Register raw movies and ratings as catalog tables over their stored files."""
-    from reelhouse.session import input_path
-    from reelhouse.tables.catalog import _quote
 
     names = []
     for t in ("movies", "ratings"):
         name = f"{namespace}.{t}"
         schema = RAW_SCHEMAS[t]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{input_path(source_dir, t)}'")
+        spark.sql(f"CREATE TABLE {catalog.quote_name(name)} ({ddl}) USING parquet LOCATION '{input_path(source_dir, t)}'")
         names.append(name)
     return names[0], names[1]
 
 
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create or replace a catalog table with the movies rows."""
-    from reelhouse.tables import catalog
 
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
@@ -312,7 +310,6 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append a movies table to itself once; every row then occurs twice as often."""
-    from reelhouse.tables import catalog
 
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
@@ -322,8 +319,6 @@ def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Append the movies rows again with a new ``last_updated`` column."""
-    from reelhouse.functions.time import update_stamp
-    from reelhouse.tables import catalog
 
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
@@ -334,8 +329,6 @@ def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None
 
 
 def _three_loads(spark: SparkSession, source_dir: str, at: dt.datetime | None) -> str:
-    from reelhouse.functions.time import update_stamp
-    from reelhouse.tables import versioned
 
     location = fresh_dir(spark, "versioned-movies")
     movies = read_raw(spark, source_dir, "movies")
@@ -347,14 +340,12 @@ def _three_loads(spark: SparkSession, source_dir: str, at: dt.datetime | None) -
 
 def table_history(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """History of a movies table after a replace, an append and a wider append."""
-    from reelhouse.tables import versioned
 
     return versioned.table_history(spark, _three_loads(spark, source_dir, at))
 
 
 def read_as_of(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
     """The movies table of the three-load history as it stood at ``version``."""
-    from reelhouse.tables import versioned
 
     location = _three_loads(spark, source_dir, None)
     return versioned.read_as_of(spark, location, version).select("movieId", "title", "genres")
@@ -362,7 +353,6 @@ def read_as_of(spark: SparkSession, source_dir: str, version: int = 1) -> DataFr
 
 def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of the stored gold movie_analytics table."""
-    from reelhouse.tables import catalog
 
     root, gold_path = _stored_gold(spark, source_dir)
     namespace, where = _catalog_space(spark, "gold")
@@ -373,8 +363,6 @@ def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then register the seven layer tables in a new namespace."""
-    from reelhouse.session import unique_name
-    from reelhouse.tables import catalog
 
     root, _ = _stored_gold(spark, source_dir)
     return catalog.register_layers(spark, root, unique_name("layers"), fresh_dir(spark, "catalog"))
@@ -382,8 +370,6 @@ def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tables of a new namespace after the layer tables were registered."""
-    from reelhouse.session import unique_name
-    from reelhouse.tables import catalog
 
     root, _ = _stored_gold(spark, source_dir)
     namespace = unique_name("layers")
@@ -393,8 +379,6 @@ def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_versioning_demo(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """History, self-append, as-of read and a wider append on gold movie analytics."""
-    from reelhouse.functions.time import update_stamp
-    from reelhouse.tables import versioned
 
     root, gold_path = _stored_gold(spark, source_dir)
     location = f"{root}/versioned/gold_movie_analytics"
@@ -421,37 +405,32 @@ TOPIC_LOG_FILE = "topic_messages.parquet"
 
 
 def _stored_messages(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
-    from reelhouse.sources.topics import read_log
 
-    return read_log(spark, source_dir, TOPIC_LOG_FILE).where(F.col("topic") == F.lit(topic))
+    return topics.read_log(spark, source_dir, TOPIC_LOG_FILE).where(F.col("topic") == F.lit(topic))
 
 
 def decode_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog rows decoded from every stored movies message."""
-    from reelhouse.streaming.ingest import decode_movies
 
-    return decode_movies(_stored_messages(spark, source_dir, "movies"))
+    return ingest.decode_movies(_stored_messages(spark, source_dir, "movies"))
 
 
 def decode_rating_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating rows decoded from every stored ratings message."""
-    from reelhouse.streaming.ingest import decode_ratings
 
-    return decode_ratings(_stored_messages(spark, source_dir, "ratings"))
+    return ingest.decode_ratings(_stored_messages(spark, source_dir, "ratings"))
 
 
 def drain_topic(spark: SparkSession, source_dir: str, topic: str = "ratings") -> DataFrame:
     """Every message of ``topic`` held in the stored log, then stop."""
-    from reelhouse.sources.topics import drain_topic as drain
 
-    return drain(spark, topic, source_dir, TOPIC_LOG_FILE)
+    return topics.drain_topic(spark, topic, source_dir, TOPIC_LOG_FILE)
 
 
 def _ingest(spark: SparkSession, log_dir: str, file_glob: str | None) -> tuple[str, DataFrame]:
-    from reelhouse.streaming.ingest import stream_ingest_all
 
     namespace, where = _catalog_space(spark, "streamed")
-    counts = stream_ingest_all(
+    counts = ingest.stream_ingest_all(
         spark, namespace, where, f"{where}/_checkpoints", log_dir=log_dir, file_glob=file_glob
     )
     return namespace, counts
@@ -473,24 +452,22 @@ def streamed_gold_movie_analytics(spark: SparkSession, source_dir: str) -> DataF
 
 def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
     """Publish every movies row and the ratings rows as JSON messages to a new log."""
-    from reelhouse.sources.topics import publish_topic, read_log
 
     log_dir = fresh_dir(spark, "topics")
     ratings = read_raw(spark, source_dir, "ratings")
     if max_ratings is not None:
         ratings = head_in_stored_order(ratings, max_ratings).drop("position")
-    publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
-    publish_topic(ratings, "ratings", log_dir)
-    return read_log(spark, log_dir).select("topic", F.col("value").cast("string").alias("value"))
+    topics.publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
+    topics.publish_topic(ratings, "ratings", log_dir)
+    return topics.read_log(spark, log_dir).select("topic", F.col("value").cast("string").alias("value"))
 
 
 def topic_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish catalog and ratings to a new log, stream them back, return the ratings table."""
-    from reelhouse.sources.topics import publish_topic
 
     log_dir = fresh_dir(spark, "topics")
-    publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
-    publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", log_dir)
+    topics.publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
+    topics.publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", log_dir)
     namespace, _ = _ingest(spark, log_dir, None)
     return spark.table(f"{namespace}.streamed_ratings")
 
@@ -500,33 +477,27 @@ def topic_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_typed_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write tags as a CSV folder and read them back under the declared schema."""
-    from reelhouse.schemas import TAGS
-    from reelhouse.sources.csv import csv_scan_typed, csv_sink
 
     out = fresh_dir(spark, "tags-csv")
-    csv_sink(read_raw(spark, source_dir, "tags"), out)
-    return csv_scan_typed(spark, out, TAGS)
+    csv.csv_sink(read_raw(spark, source_dir, "tags"), out)
+    return csv.csv_scan_typed(spark, out, TAGS)
 
 
 def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six raw inputs unchanged under a new bronze/raw prefix."""
-    from reelhouse.plans.publish import land_raw_files as land
 
-    return land(spark, source_dir, fresh_dir(spark, "landing"))
+    return publish.land_raw_files(spark, source_dir, fresh_dir(spark, "landing"))
 
 
 def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then copy every layer table to a second root."""
-    from reelhouse.plans.publish import publish_layers as copy_layers
 
     root, _ = _stored_gold(spark, source_dir)
-    return copy_layers(spark, root, fresh_dir(spark, "published"))
+    return publish.publish_layers(spark, root, fresh_dir(spark, "published"))
 
 
 def scheduled_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw files, publish both topics, then build the SQL models."""
-    from reelhouse.plans.flow import scheduled_flow as run_flow
-    from reelhouse.session import unique_name
 
     root = fresh_dir(spark, "flow")
-    return run_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))
+    return flow.scheduled_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))
