@@ -144,3 +144,23 @@ def test_results_do_not_depend_on_partitioning(spark):
         results.append([tuple(r) for r in jobs.genre_stats(spark, data_dir("odd")).collect()])
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(results[0], results[1])
+
+
+def test_prefix_of_csv_files_in_stored_order(spark, tmp_path):
+    from reelhouse.schemas import RATINGS
+    from reelhouse.sources.csv import WRITE_OPTIONS, csv_scan_typed
+
+    ratings = read_raw(spark, data_dir("sf0.001"), "ratings")
+    folder = str(tmp_path / "csv_parts")
+    ratings.repartitionByRange(4, "userId", "timestamp").write.options(**WRITE_OPTIONS).csv(folder)
+    stored = []
+    for f in sorted(glob.glob(folder + "/part-*.csv")):
+        with open(f, newline="") as fh:
+            stored += [(int(r["userId"]), int(r["movieId"]), int(r["timestamp"]) if r["timestamp"] else None) for r in csv.DictReader(fh)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = head_in_stored_order(csv_scan_typed(spark, folder, RATINGS), 9000).orderBy("position").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["userId"], r["movieId"], r["timestamp"]) for r in got] == stored[:9000]
