@@ -114,14 +114,17 @@ def feed_tier_distribution(gold: DataFrame) -> DataFrame:
     return tier_distribution(gold).select("position", F.col("rating_tier").alias("tier"), "count")
 
 
-EXTRACTS = {
-    "top_movies": (feed_top_movies, ["position"], ["title", "avg_rating", "num_ratings"]),
-    "rating_distribution": (feed_tier_distribution, ["position"], ["tier", "count"]),
-    "year_analysis": (None, ["year"], ["year", "movie_count", "avg_rating", "total_ratings"]),
+# Each extract: how it is ordered and which fields its JSON records carry.
+# The CSV files carry the same fields, with a header.
+EXTRACT_LAYOUT = {
+    "top_movies": (["position"], ["title", "avg_rating", "num_ratings"]),
+    "rating_distribution": (["position"], ["tier", "count"]),
+    "year_analysis": (["year"], ["year", "movie_count", "avg_rating", "total_ratings"]),
 }
 
 
 def extract_frames(gold: DataFrame, as_of_year: int) -> dict[str, DataFrame]:
+    """The rows of the three serving extracts."""
     return {
         "top_movies": feed_top_movies(gold),
         "rating_distribution": feed_tier_distribution(gold),
@@ -141,11 +144,10 @@ def serving_extracts(spark: SparkSession, gold_path: str, out_dir: str, as_of_ye
     gold = spark.read.parquet(gold_path)
     rows = []
     for name, df in extract_frames(gold, as_of_year).items():
-        _, order, fields = EXTRACTS[name]
+        order, fields = EXTRACT_LAYOUT[name]
         fixed = df.checkpoint()
-        csv_cols = [c for c in fixed.columns if c != "position"] if name != "rating_distribution" else ["tier", "count"]
         write_extract(
-            fixed, f"{out_dir}/{name}.csv", f"{out_dir}/{name}.json", order, csv_cols, fields, f"{out_dir}/_staging_{name}"
+            fixed, f"{out_dir}/{name}.csv", f"{out_dir}/{name}.json", order, fields, fields
         )
         rows.append((name, fixed.count()))
     return spark.createDataFrame(rows, "extract_name string, row_count bigint")
@@ -217,13 +219,12 @@ def gold_analytics_report(spark: SparkSession, gold_path: str, out_dir: str, min
     """
     gold = spark.read.parquet(gold_path)
     stats = aggregates.tier_stats(gold)
-    csv_sink_single(stats, f"{out_dir}/tier_stats.csv", [F.col("rating_tier").asc_nulls_last()], f"{out_dir}/_staging_tiers")
+    csv_sink_single(stats, f"{out_dir}/tier_stats.csv", [F.col("rating_tier").asc_nulls_last()])
     ranked = ranking.top_movies(gold, min_ratings, k).checkpoint()
     csv_sink_single(
         ranked,
         f"{out_dir}/top_movies.csv",
         ["position"],
-        f"{out_dir}/_staging_top",
         ["movieId", "title", "avg_rating", "num_ratings"],
     )
     return ranked

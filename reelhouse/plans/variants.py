@@ -70,7 +70,6 @@ def batch_movie_analytics_all(
     movies_csv: str,
     ratings_csv: str,
     out_file: str,
-    staging_dir: str,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Inferred CSV reads, every movie, written as one CSV file ordered by movie id.
@@ -84,7 +83,7 @@ def batch_movie_analytics_all(
     movies = movies.select(F.col("movieId").cast("bigint"), F.col("title").cast("string"), F.col("genres").cast("string"))
     ratings = ratings.select(F.col("movieId").cast("bigint"), F.col("rating").cast("double"))
     result = batch_analytics_all(movies, ratings)
-    csv_sink_single(result, out_file, ["movieId"], staging_dir)
+    csv_sink_single(result, out_file, ["movieId"])
     return read_batch_output(spark, out_file)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from reelhouse.sources.files import promote_single_part
+from reelhouse.sources.files import promote_single_part, staging_dir_for
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -78,16 +78,16 @@ def csv_sink_single(
     df: DataFrame,
     path: str,
     order: list[Column | str],
-    staging_dir: str,
     columns: list[str] | None = None,
 ) -> None:
-    """Write one CSV file at ``path`` with rows in ``order``.
+    """Write one CSV file at ``path`` with rows in ``order``, replacing it.
 
     For bounded results only: all rows go through one task.  Spark writes a
-    folder, so the single part is written under ``staging_dir`` (a new folder
-    of this run) and then moved to ``path``.  ``columns`` (default: all) are
-    written; ordering columns need not be among them.
+    folder, so the single part is written to a new staging folder and then
+    moved to ``path``.  ``columns`` (default: all) are written; ordering
+    columns need not be among them.
     """
+    staging_dir = staging_dir_for(path)
     one = df.repartition(1)
     one = one.sortWithinPartitions(*order) if order else one
     one = nested_as_json(one.select(*(columns or df.columns)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.sources.csv import csv_sink_single
-from reelhouse.sources.files import promote_single_part
+from reelhouse.sources.files import promote_single_part, staging_dir_for
 
 
 def json_array_text(df: DataFrame, order: list[str], fields: list[str]) -> DataFrame:
@@ -25,8 +25,9 @@ def json_array_text(df: DataFrame, order: list[str], fields: list[str]) -> DataF
     return packed.select(F.to_json(records, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def json_array_sink(df: DataFrame, path: str, order: list[str], fields: list[str], staging_dir: str) -> None:
+def json_array_sink(df: DataFrame, path: str, order: list[str], fields: list[str]) -> None:
     """Write ``fields`` of ``df`` as one JSON array file at ``path``, in ``order``."""
+    staging_dir = staging_dir_for(path)
     text = json_array_text(df, order, fields)
     text.coalesce(1).write.mode("overwrite").text(staging_dir)
     promote_single_part(df.sparkSession, staging_dir, path, ".txt")
@@ -49,8 +50,7 @@ def write_extract(
     order: list[str],
     csv_columns: list[str],
     json_fields: list[str],
-    staging_root: str,
 ) -> None:
     """The same ordered rows as one CSV file with header and one JSON array file."""
-    csv_sink_single(df, csv_path, list(order), f"{staging_root}/csv", csv_columns)
-    json_array_sink(df, json_path, order, json_fields, f"{staging_root}/json")
+    csv_sink_single(df, csv_path, list(order), csv_columns)
+    json_array_sink(df, json_path, order, json_fields)

@@ -3,6 +3,8 @@ Hadoop URI (local, HDFS, object stores) works the same way."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,12 +31,20 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, str, int, bool]]
     return sorted(out)
 
 
+def staging_dir_for(target: str) -> str:
+    """A new hidden folder beside ``target`` for one single-file write."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return f"{parent}/.staging-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def promote_single_part(spark: SparkSession, staging_dir: str, target: str, suffix: str) -> None:
     """Move the one ``part-*`` file Spark wrote in ``staging_dir`` to ``target``.
 
-    ``staging_dir`` must be a folder made by the caller in the same run; it is
-    removed afterwards.  An earlier file at ``target`` is replaced.
+    ``staging_dir`` is a folder the caller created in this run (see
+    :func:`staging_dir_for`); it is removed afterwards.  An earlier file at
+    ``target`` is replaced by an atomic overwriting rename.
     """
+    jvm = spark.sparkContext._jvm
     fs, staging = _fs_path(spark, staging_dir)
     parts = [
         st.getPath()
@@ -44,11 +54,13 @@ def promote_single_part(spark: SparkSession, staging_dir: str, target: str, suff
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging_dir}, found {len(parts)}")
     _, dst = _fs_path(spark, target)
-    if fs.exists(dst):
-        if fs.getFileStatus(dst).isDirectory():
-            raise RuntimeError(f"{target} is a folder, not a file")
-        fs.delete(dst, False)
+    if fs.exists(dst) and fs.getFileStatus(dst).isDirectory():
+        raise RuntimeError(f"{target} is a folder, not a file")
     fs.mkdirs(dst.getParent())
-    if not fs.rename(parts[0], dst):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+    gateway = spark.sparkContext._gateway
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(parts[0], dst, options)
     fs.delete(staging, True)

@@ -164,3 +164,13 @@ def test_prefix_of_csv_files_in_stored_order(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [(r["userId"], r["movieId"], r["timestamp"]) for r in got] == stored[:9000]
+
+
+def test_single_file_sink_replaces_earlier_file(spark, tmp_path):
+    from reelhouse.sources.csv import csv_sink_single
+
+    target = str(tmp_path / "out" / "numbers.csv")
+    csv_sink_single(spark.range(5).toDF("n"), target, ["n"])
+    csv_sink_single(spark.range(3).toDF("n").selectExpr("n * 10 AS n"), target, [F.col("n").desc()])
+    assert open(target).read().split() == ["n", "20", "10", "0"]
+    assert [name for name in os.listdir(tmp_path / "out") if not name.startswith(".")] == ["numbers.csv"]
