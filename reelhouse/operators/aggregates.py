@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from reelhouse.functions.labels import TIER_ORDER
-from reelhouse.functions.numbers import nan_to_null
+from reelhouse.functions.numbers import nan_to_null, to_number
+from reelhouse.operators.relational import filter_year_range, filter_year_text
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -66,10 +67,8 @@ def year_stats(gold: DataFrame, as_of_year: int, lo: int = 1900) -> DataFrame:
     ``movie_count`` counts rows with a movie id, ``avg_rating`` is the plain
     mean of movie averages and ``total_ratings`` sums counts, 0 when all null.
     """
-    y = F.col("year").try_cast("bigint")
-    scoped = gold.select(y.alias("year_num"), "movieId", "avg_rating", "num_ratings").where(
-        F.col("year_num").between(lo, as_of_year)
-    )
+    numeric = gold.select(to_number("year").alias("year_num"), "movieId", "avg_rating", "num_ratings")
+    scoped = filter_year_range(numeric, lo, as_of_year)
     return scoped.groupBy(F.col("year_num").alias("year")).agg(
         F.count("movieId").alias("movie_count"),
         F.avg("avg_rating").alias("avg_rating"),
@@ -79,8 +78,7 @@ def year_stats(gold: DataFrame, as_of_year: int, lo: int = 1900) -> DataFrame:
 
 def year_stats_sql(gold: DataFrame, lo: str = "1900", hi: str = "2025") -> DataFrame:
     """Per year text in ``[lo, hi]``: row count, mean average, summed counts (null if none)."""
-    y = F.col("year")
-    scoped = gold.where(y.isNotNull() & (y >= F.lit(lo)) & (y <= F.lit(hi)))
+    scoped = filter_year_text(gold, lo, hi)
     return scoped.groupBy("year").agg(
         F.count(F.lit(1)).alias("movie_count"),
         F.avg("avg_rating").alias("avg_rating"),

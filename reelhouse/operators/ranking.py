@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.labels import TIER_ORDER
+from reelhouse.operators.relational import filter_min_support
 
 
 def _ranking_order(score: str, key: str) -> list[Column]:
@@ -35,11 +36,16 @@ def top_movies(gold: DataFrame, min_ratings: int = 100, k: int = 100, columns: l
     never qualifies.
     """
     order = _ranking_order("avg_rating", "movieId")
-    ranked = top_k(gold.where(F.col("num_ratings") >= F.lit(min_ratings)), order, k)
+    ranked = top_k(filter_min_support(gold, min_ratings), order, k)
     cols = columns or ["movieId", "title", "avg_rating", "num_ratings"]
     return ranked.select("position", *cols).orderBy("position")
 
 
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Ascending order on ``key``, nulls last."""
+    return df.orderBy(F.col(key).asc_nulls_last())
+
+
 def preview(df: DataFrame, n: int = 5, key: str = "movieId") -> DataFrame:
     """The ``n`` rows with the smallest ``key``, numbered in that order."""
     order = [F.col(key).asc()]

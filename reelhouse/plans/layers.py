@@ -41,8 +41,12 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-def _write(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` and return the rows it now holds."""
+def replace_parquet(df: DataFrame, path: str) -> int:
+    """Replace the Parquet table at ``path`` and return the rows it now holds.
+
+    The count comes from the written files' footers, not from recomputing
+    ``df``.
+    """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
@@ -71,7 +75,7 @@ def build_bronze_layer(spark: SparkSession, source_dir: str, root: str, at: dt.d
     at = at or dt.datetime.now()
     rows = []
     for name, df in bronze_frames(spark, source_dir, at).items():
-        rows.append((name, _write(df, layer_path(root, "bronze", name)), stamp_text(at)))
+        rows.append((name, replace_parquet(df, layer_path(root, "bronze", name)), stamp_text(at)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_timestamp string")
 
 
@@ -111,7 +115,7 @@ def build_silver_layer(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name in BRONZE_TABLES:
         src = spark.read.parquet(layer_path(root, "bronze", name))
-        n = _write(SILVER_BUILDERS[name](src), layer_path(root, "silver", name))
+        n = replace_parquet(SILVER_BUILDERS[name](src), layer_path(root, "silver", name))
         rows.append((name, n, ",".join(SILVER_ADDED[name])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, added_columns string")
 
@@ -164,12 +168,12 @@ def build_gold_layer(spark: SparkSession, root: str) -> DataFrame:
     ratings = spark.read.parquet(layer_path(root, "silver", "ratings"))
     rows = []
     analytics_path = layer_path(root, "gold", "movie_analytics")
-    rows.append(("movie_analytics", _write(gold_movie_analytics(movies, ratings), analytics_path)))
+    rows.append(("movie_analytics", replace_parquet(gold_movie_analytics(movies, ratings), analytics_path)))
     bridge = movie_genres_from_analytics(spark.read.parquet(analytics_path))
     bridge_path = layer_path(root, "gold", "movie_genres")
-    rows.append(("movie_genres", _write(bridge, bridge_path)))
+    rows.append(("movie_genres", replace_parquet(bridge, bridge_path)))
     stats = genre_stats(spark.read.parquet(bridge_path))
-    rows.append(("genre_stats", _write(stats, layer_path(root, "gold", "genre_stats"))))
+    rows.append(("genre_stats", replace_parquet(stats, layer_path(root, "gold", "genre_stats"))))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

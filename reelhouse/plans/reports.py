@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from reelhouse.functions.numbers import round_half_even
 from reelhouse.operators import aggregates, ranking
+from reelhouse.operators.relational import filter_recent_years
 from reelhouse.sources.csv import csv_sink_single
 from reelhouse.sources.extracts import json_array_scan, write_extract
 from reelhouse.sources.files import path_exists
@@ -84,15 +85,17 @@ def year_trend(gold: DataFrame, as_of_year: int) -> DataFrame:
 
 def recent_year_trend(gold: DataFrame, as_of_year: int, span: int = 50) -> DataFrame:
     """The year trend from ``as_of_year - span`` on."""
-    return year_trend(gold, as_of_year).where(F.col("year") >= F.lit(as_of_year - span)).orderBy("year")
+    return filter_recent_years(year_trend(gold, as_of_year), as_of_year, span).orderBy("year")
 
 
 def year_stats(gold: DataFrame, as_of_year: int) -> DataFrame:
-    return aggregates.year_stats(gold, as_of_year).orderBy("year")
+    """Per numeric release year from 1900 to ``as_of_year``, by year."""
+    return ranking.sort_by_key(aggregates.year_stats(gold, as_of_year), "year")
 
 
 def year_stats_sql(gold: DataFrame) -> DataFrame:
-    return aggregates.year_stats_sql(gold).orderBy("year")
+    """Per year text from '1900' to '2025', by year."""
+    return ranking.sort_by_key(aggregates.year_stats_sql(gold), "year")
 
 
 # ---------------------------------------------------------------- serving extracts
@@ -197,7 +200,7 @@ def dashboard_data(spark: SparkSession, extracts_dir: str, as_of_year: int) -> D
         F.col("percent").cast("double").alias("value"),
         "position",
     )
-    recent = years.where(F.col("year") >= F.lit(as_of_year - 50))
+    recent = filter_recent_years(years, as_of_year)
     year_rows = ranking.with_position(recent, [F.col("year").asc()]).select(
         F.lit("year_trend").alias("chart"),
         F.col("year").cast("string").alias("label"),
