@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from reelhouse import jobs
@@ -11,7 +13,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_views
 ORACLES = oracle_queries()
 
 
-SCALES = ["sf0.01", "odd"]
+SCALES = os.environ.get("ORACLE_SCALES", "sf0.01,odd").split(",")
 
 
 @pytest.fixture(scope="module")
