@@ -15,6 +15,7 @@ the bridge and the genre statistics are derived from the stored movie table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,18 @@ def replace_parquet(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def _write_all(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; any failure raises.
+
+    Each write is already parallel across the cluster; running the tables of
+    one layer side by side also keeps executors busy while a small table's
+    job finishes.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(replace_parquet, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # ---------------------------------------------------------------- bronze
 
 
@@ -73,9 +86,9 @@ def build_bronze_layer(spark: SparkSession, source_dir: str, root: str, at: dt.d
     Returns ``table_name, row_count, ingestion_timestamp`` per table.
     """
     at = at or dt.datetime.now()
-    rows = []
-    for name, df in bronze_frames(spark, source_dir, at).items():
-        rows.append((name, replace_parquet(df, layer_path(root, "bronze", name)), stamp_text(at)))
+    frames = bronze_frames(spark, source_dir, at)
+    counts = _write_all({name: (df, layer_path(root, "bronze", name)) for name, df in frames.items()})
+    rows = [(name, counts[name], stamp_text(at)) for name in BRONZE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_timestamp string")
 
 
@@ -112,11 +125,12 @@ def build_silver_layer(spark: SparkSession, root: str) -> DataFrame:
     Fails when a bronze table is missing.  Returns ``table_name, row_count,
     added_columns`` per table.
     """
-    rows = []
+    jobs = {}
     for name in BRONZE_TABLES:
         src = spark.read.parquet(layer_path(root, "bronze", name))
-        n = replace_parquet(SILVER_BUILDERS[name](src), layer_path(root, "silver", name))
-        rows.append((name, n, ",".join(SILVER_ADDED[name])))
+        jobs[name] = (SILVER_BUILDERS[name](src), layer_path(root, "silver", name))
+    counts = _write_all(jobs)
+    rows = [(name, counts[name], ",".join(SILVER_ADDED[name])) for name in BRONZE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, added_columns string")
 
 
