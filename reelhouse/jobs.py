@@ -19,7 +19,7 @@ from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.plans import flow, layers, models, publish, reports, variants
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
-from reelhouse.session import ensure_checkpoint_dir, fresh_dir, input_path, unique_name
+from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
 from reelhouse.sources.raw import head_in_stored_order, read_raw
 from reelhouse.streaming import ingest
@@ -254,21 +254,18 @@ def _stored_gold(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 def serving_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then write the three serving extracts."""
-    ensure_checkpoint_dir(spark)
     root, gold_path = _stored_gold(spark, source_dir)
     return reports.serving_extracts(spark, gold_path, f"{root}/serving", current_year())
 
 
 def gold_analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then write the tier statistics and the top-100 report."""
-    ensure_checkpoint_dir(spark)
     root, gold_path = _stored_gold(spark, source_dir)
     return reports.gold_analytics_report(spark, gold_path, f"{root}/report")
 
 
 def dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers and extracts, then read the chart series back from JSON."""
-    ensure_checkpoint_dir(spark)
     root, gold_path = _stored_gold(spark, source_dir)
     year = current_year()
     reports.serving_extracts(spark, gold_path, f"{root}/serving", year)

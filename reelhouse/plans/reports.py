@@ -10,23 +10,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from reelhouse.functions.numbers import round_half_even
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import filter_recent_years
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources.csv import csv_sink_single
 from reelhouse.sources.extracts import json_array_scan, write_extract
 from reelhouse.sources.files import path_exists
 
-GOLD_COLUMNS = [
-    "movieId",
-    "title",
-    "genres",
-    "_ingestion_timestamp",
-    "genres_array",
-    "title_clean",
-    "year",
-    "avg_rating",
-    "num_ratings",
-    "rating_tier",
-]
-
 # ---------------------------------------------------------------- rankings
 
 
@@ -37,7 +25,7 @@ def top_movies(gold: DataFrame, min_ratings: int = 100, k: int = 100) -> DataFra
 
 def top_movies_wide(gold: DataFrame, min_ratings: int = 50, k: int = 100) -> DataFrame:
     """The same ranking with every gold column."""
-    return ranking.top_movies(gold, min_ratings, k, columns=[c for c in gold.columns])
+    return ranking.top_movies(gold, min_ratings, k, columns=list(gold.columns))
 
 
 def top_movies_sql(gold: DataFrame, min_ratings: int = 50, k: int = 20) -> DataFrame:
@@ -144,6 +132,7 @@ def serving_extracts(spark: SparkSession, gold_path: str, out_dir: str, as_of_ye
     """
     if not path_exists(spark, gold_path):
         raise FileNotFoundError(f"gold movie analytics not found at {gold_path}")
+    ensure_checkpoint_dir(spark)
     gold = spark.read.parquet(gold_path)
     rows = []
     for name, df in extract_frames(gold, as_of_year).items():
@@ -220,6 +209,7 @@ def gold_analytics_report(spark: SparkSession, gold_path: str, out_dir: str, min
     avg_rating, num_ratings`` in rank order) under ``out_dir`` and returns the
     ranking with positions.  The ten-row display cut is the first ten rows.
     """
+    ensure_checkpoint_dir(spark)
     gold = spark.read.parquet(gold_path)
     stats = aggregates.tier_stats(gold)
     csv_sink_single(stats, f"{out_dir}/tier_stats.csv", [F.col("rating_tier").asc_nulls_last()])
