@@ -174,3 +174,17 @@ def test_single_file_sink_replaces_earlier_file(spark, tmp_path):
     csv_sink_single(spark.range(3).toDF("n").selectExpr("n * 10 AS n"), target, [F.col("n").desc()])
     assert open(target).read().split() == ["n", "20", "10", "0"]
     assert [name for name in os.listdir(tmp_path / "out") if not name.startswith(".")] == ["numbers.csv"]
+
+
+def test_profile_lists_other_files_with_size_only(spark, tmp_path):
+    from reelhouse.plans.profile import profile_files
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # Made-up files: a CSV with a quoted line break and a note that is not CSV.
+    (folder / "small.csv").write_text('a,b\n1,"x\ny"\n2,z\n')
+    (folder / "README.txt").write_text("not a table\n")
+    got = {r["file_name"]: tuple(r)[1:] for r in profile_files(spark, str(folder)).collect()}
+    assert got["small.csv"][1:] == (2, 2, "a,b")
+    assert got["README.txt"][1:] == (None, None, None)
+    assert abs(got["README.txt"][0] - 12 / 1048576) < 1e-12
