@@ -142,3 +142,37 @@ def test_title_and_genre_rules_match_python_on_stored_movies(spark):
             assert r["year"] == (m.group(1) if m else None), repr(r["title"])
             assert r["title_clean"] == (r["title"][: m.start()] if m else r["title"]), repr(r["title"])
             assert r["genres_array"] == (None if r["genres"] is None else r["genres"].split("|"))
+
+
+def test_decoders_on_edge_messages(spark):
+    from reelhouse.streaming.ingest import decode_movies, decode_ratings
+
+    # Made-up message bodies: floats for integers, NaN tokens, strings where
+    # numbers belong, malformed JSON, a non-object and a foreign message.
+    bodies = [
+        '{"userId": 12, "movieId": 12.0, "rating": NaN, "timestamp": 1556817997}',
+        '{"userId": "12", "movieId": 12.5, "rating": 3.5, "timestamp": 1.556817997E9}',
+        '{"userId": 12.0, "movieId": null, "rating": "x", "extra": true}',
+        "{bad",
+        "[1,2]",
+        '{"test": "hello", "timestamp": "2024"}',
+        '{"userId": 99999999999999999, "movieId": -0.0, "rating": 4}',
+    ]
+    msgs = spark.createDataFrame([(b.encode(),) for b in bodies], "value binary")
+    got = [tuple(r)[:4] for r in decode_ratings(msgs).collect()]
+    assert got == [
+        (12, 12, None, 1556817997),
+        (None, None, 3.5, 1556817997),
+        (12, None, None, None),
+        (None, None, None, None),
+        (None, None, None, None),
+        (None, None, None, None),
+        (99999999999999999, 0, 4.0, None),
+    ]
+    movie_bodies = ['{"movieId": 3.0, "title": "A \\"q\\"", "genres": NaN}', '{"movieId": "3", "title": 5}', '{"movieId": 3, "title": "NaN", "genres": "x|"}']
+    m = spark.createDataFrame([(b.encode(),) for b in movie_bodies], "value binary")
+    assert [tuple(r) for r in decode_movies(m).collect()] == [
+        (3, 'A "q"', None, None),
+        (None, None, None, None),
+        (3, "NaN", "x|", ["x", ""]),
+    ]
