@@ -277,7 +277,6 @@ def dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _catalog_space(spark: SparkSession, label: str) -> tuple[str, str]:
     """A new namespace and the folder its tables live in."""
-
     location = fresh_dir(spark, "catalog")
     namespace = unique_name(label)
     catalog.create_namespace(spark, namespace, f"{location}/{namespace}.db")
@@ -286,7 +285,6 @@ def _catalog_space(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def _raw_tables(spark: SparkSession, source_dir: str, namespace: str) -> tuple[str, str]:
     """Register raw movies and ratings as catalog tables over their stored files."""
-
     names = []
     for t in ("movies", "ratings"):
         name = f"{namespace}.{t}"
@@ -299,7 +297,6 @@ def _raw_tables(spark: SparkSession, source_dir: str, namespace: str) -> tuple[s
 
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create or replace a catalog table with the movies rows."""
-
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
     return catalog.replace_table(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
@@ -307,7 +304,6 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append a movies table to itself once; every row then occurs twice as often."""
-
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
     table = catalog.replace_table(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
@@ -316,7 +312,6 @@ def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Append the movies rows again with a new ``last_updated`` column."""
-
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
     movies = read_raw(spark, source_dir, "movies")
@@ -326,7 +321,6 @@ def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None
 
 
 def _three_loads(spark: SparkSession, source_dir: str, at: dt.datetime | None) -> str:
-
     location = fresh_dir(spark, "versioned-movies")
     movies = read_raw(spark, source_dir, "movies")
     versioned.versioned_replace(movies, location)
@@ -337,20 +331,17 @@ def _three_loads(spark: SparkSession, source_dir: str, at: dt.datetime | None) -
 
 def table_history(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """History of a movies table after a replace, an append and a wider append."""
-
     return versioned.table_history(spark, _three_loads(spark, source_dir, at))
 
 
 def read_as_of(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
     """The movies table of the three-load history as it stood at ``version``."""
-
     location = _three_loads(spark, source_dir, None)
     return versioned.read_as_of(spark, location, version).select("movieId", "title", "genres")
 
 
 def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of the stored gold movie_analytics table."""
-
     root, gold_path = _stored_gold(spark, source_dir)
     namespace, where = _catalog_space(spark, "gold")
     name = f"{namespace}.movie_analytics"
@@ -360,14 +351,12 @@ def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then register the seven layer tables in a new namespace."""
-
     root, _ = _stored_gold(spark, source_dir)
     return catalog.register_layers(spark, root, unique_name("layers"), fresh_dir(spark, "catalog"))
 
 
 def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tables of a new namespace after the layer tables were registered."""
-
     root, _ = _stored_gold(spark, source_dir)
     namespace = unique_name("layers")
     catalog.register_layers(spark, root, namespace, fresh_dir(spark, "catalog"))
@@ -376,7 +365,6 @@ def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_versioning_demo(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """History, self-append, as-of read and a wider append on gold movie analytics."""
-
     root, gold_path = _stored_gold(spark, source_dir)
     location = f"{root}/versioned/gold_movie_analytics"
     first = versioned.versioned_replace(spark.read.parquet(gold_path), location)
@@ -402,30 +390,25 @@ TOPIC_LOG_FILE = "topic_messages.parquet"
 
 
 def _stored_messages(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
-
     return topics.read_log(spark, source_dir, TOPIC_LOG_FILE).where(F.col("topic") == F.lit(topic))
 
 
 def decode_movie_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog rows decoded from every stored movies message."""
-
     return ingest.decode_movies(_stored_messages(spark, source_dir, "movies"))
 
 
 def decode_rating_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating rows decoded from every stored ratings message."""
-
     return ingest.decode_ratings(_stored_messages(spark, source_dir, "ratings"))
 
 
 def drain_topic(spark: SparkSession, source_dir: str, topic: str = "ratings") -> DataFrame:
     """Every message of ``topic`` held in the stored log, then stop."""
-
     return topics.drain_topic(spark, topic, source_dir, TOPIC_LOG_FILE)
 
 
 def _ingest(spark: SparkSession, log_dir: str, file_glob: str | None) -> tuple[str, DataFrame]:
-
     namespace, where = _catalog_space(spark, "streamed")
     counts = ingest.stream_ingest_all(
         spark, namespace, where, f"{where}/_checkpoints", log_dir=log_dir, file_glob=file_glob
@@ -449,7 +432,6 @@ def streamed_gold_movie_analytics(spark: SparkSession, source_dir: str) -> DataF
 
 def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
     """Publish every movies row and the ratings rows as JSON messages to a new log."""
-
     log_dir = fresh_dir(spark, "topics")
     ratings = read_raw(spark, source_dir, "ratings")
     if max_ratings is not None:
@@ -461,7 +443,6 @@ def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None
 
 def topic_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish catalog and ratings to a new log, stream them back, return the ratings table."""
-
     log_dir = fresh_dir(spark, "topics")
     topics.publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
     topics.publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", log_dir)
@@ -474,7 +455,6 @@ def topic_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_typed_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write tags as a CSV folder and read them back under the declared schema."""
-
     out = fresh_dir(spark, "tags-csv")
     csv.csv_sink(read_raw(spark, source_dir, "tags"), out)
     return csv.csv_scan_typed(spark, out, TAGS)
@@ -482,19 +462,16 @@ def csv_typed_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the six raw inputs unchanged under a new bronze/raw prefix."""
-
     return publish.land_raw_files(spark, source_dir, fresh_dir(spark, "landing"))
 
 
 def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then copy every layer table to a second root."""
-
     root, _ = _stored_gold(spark, source_dir)
     return publish.publish_layers(spark, root, fresh_dir(spark, "published"))
 
 
 def scheduled_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw files, publish both topics, then build the SQL models."""
-
     root = fresh_dir(spark, "flow")
     return flow.scheduled_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))
