@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
-from reelhouse.plans import flow, layers, models, publish, reports, variants
+from reelhouse.plans import flow, layers, models, publish, reports, tags, variants
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
@@ -475,3 +475,16 @@ def scheduled_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw files, publish both topics, then build the SQL models."""
     root = fresh_dir(spark, "flow")
     return flow.scheduled_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))
+
+
+# ---------------------------------------------------------------- tag analytics
+
+
+def popular_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 normalised user tags applied to the most distinct movies."""
+    return tags.popular_tags(layers.silver_frames(spark, source_dir)["tags"])
+
+
+def genome_top_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most relevant genome tags of each movie with genome scores."""
+    return tags.genome_top_tags(read_raw(spark, source_dir, "genome_scores"), read_raw(spark, source_dir, "genome_tags"))
