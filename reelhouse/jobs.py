@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
-from reelhouse.plans import flow, layers, models, publish, reports, tags, variants
+from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
@@ -488,3 +488,8 @@ def popular_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 def genome_top_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most relevant genome tags of each movie with genome scores."""
     return tags.genome_top_tags(read_raw(spark, source_dir, "genome_scores"), read_raw(spark, source_dir, "genome_tags"))
+
+
+def links_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """External-id coverage of the catalog and tmdb ids shared by several movies."""
+    return quality.links_coverage(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "links"))
