@@ -1,11 +1,14 @@
-"""Profiles of raw files: size, shape and header of each file in a folder."""
+"""Profiles of raw files: size, shape, header, numeric statistics and a sample
+of each file in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.aggregates import numeric_profile
 from reelhouse.sources.csv import READ_OPTIONS
+from reelhouse.sources.raw import head_in_stored_order
 
 _MIB = 1048576.0
 
@@ -47,3 +50,51 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
         "column_count",
         "column_names",
     )
+
+
+def _csv_files(spark: SparkSession, folder: str) -> list[str]:
+    listing = spark.read.format("binaryFile").load(folder).select("path")
+    return sorted(r["path"] for r in listing.where(F.col("path").endswith(".csv")).collect())
+
+
+def _file_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def csv_numeric_profile(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Count, mean and sample standard deviation of each numeric column of each
+    CSV file in ``folder`` (types inferred), as ``table_name`` = file name."""
+    frames = []
+    for path in _csv_files(spark, folder):
+        df = spark.read.options(**READ_OPTIONS).option("multiLine", "true").option("inferSchema", "true").csv(path)
+        prof = numeric_profile(_file_name(path), df)
+        if prof is not None:
+            frames.append(prof)
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def csv_samples(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each CSV file in stored order, as JSON text:
+    ``file_name, position, record``."""
+    frames = []
+    for path in _csv_files(spark, folder):
+        df = spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(path)
+        head = head_in_stored_order(df, n)
+        frames.append(
+            head.select(
+                F.lit(_file_name(path)).alias("file_name"),
+                "position",
+                F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("record"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], "file_name string, position bigint, record string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.orderBy("file_name", "position")

@@ -188,3 +188,24 @@ def test_profile_lists_other_files_with_size_only(spark, tmp_path):
     assert got["small.csv"][1:] == (2, 2, "a,b")
     assert got["README.txt"][1:] == (None, None, None)
     assert abs(got["README.txt"][0] - 12 / 1048576) < 1e-12
+
+
+def test_csv_profiles_and_samples(spark, tmp_path):
+    from reelhouse.plans.profile import csv_numeric_profile, csv_samples
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # Made-up files: numbers with a missing value, and text only.
+    (folder / "nums.csv").write_text("a,b,c\n1,2.5,x\n3,,y\n5,4.5,z\n")
+    (folder / "words.csv").write_text('w\n"p, q"\nr\n')
+    prof = {(r["table_name"], r["column_name"]): (r["count"], r["mean"], r["stddev"]) for r in csv_numeric_profile(spark, str(folder)).collect()}
+    assert prof[("nums.csv", "a")] == (3, 3.0, 2.0)
+    assert prof[("nums.csv", "b")][0] == 2 and prof[("nums.csv", "b")][1] == 3.5
+    assert ("words.csv", "w") not in prof
+    samples = [(r["file_name"], r["position"], json.loads(r["record"])) for r in csv_samples(spark, str(folder), 2).collect()]
+    assert samples == [
+        ("nums.csv", 1, {"a": "1", "b": "2.5", "c": "x"}),
+        ("nums.csv", 2, {"a": "3", "b": None, "c": "y"}),
+        ("words.csv", 1, {"w": "p, q"}),
+        ("words.csv", 2, {"w": "r"}),
+    ]
