@@ -16,6 +16,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import jobs
+from reelhouse.session import configure_for_scale
 
 
 def job_names() -> list[str]:
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="store the result as Parquet in this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--shuffle-partitions", type=int, help="shuffle partition count (default: keep the session's)")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     if not args.source_dir:
         parser.error("give the folder holding the raw inputs")
     spark = SparkSession.builder.appName(f"reelhouse {args.job}").getOrCreate()
+    configure_for_scale(spark, args.shuffle_partitions)
     result: DataFrame = getattr(jobs, args.job)(spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -47,3 +47,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+# Run-time settings the jobs are designed for.  All are SQL settings that can
+# be changed on a running session.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply :data:`SCALE_SETTINGS`, and the shuffle partition count if given.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones at run time, so a generous ``shuffle_partitions`` (a few times the
+    cluster's cores) is safe for both small and very large inputs.
+    """
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
