@@ -8,7 +8,14 @@ from reelhouse.functions.labels import (
     rating_category_or_unknown,
     rating_tier,
 )
-from reelhouse.functions.messages import decode_movie_value, decode_rating_value, encode_json
+from reelhouse.functions.messages import (
+    decode_movie_value,
+    decode_rating_value,
+    encode_json,
+    movie_fields,
+    parse_message,
+    rating_fields,
+)
 from reelhouse.functions.numbers import fill_null, nan_to_null, round_half_even, to_integer, to_number
 from reelhouse.functions.text import (
     NO_GENRES,
@@ -46,10 +53,13 @@ __all__ = [
     "extract_year",
     "fill_null",
     "ingestion_stamp",
+    "movie_fields",
     "nan_to_null",
     "normalize_tag",
+    "parse_message",
     "rating_category",
     "rating_category_or_unknown",
+    "rating_fields",
     "rating_tier",
     "round_half_even",
     "split_genres",
