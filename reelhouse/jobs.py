@@ -433,11 +433,8 @@ def streamed_gold_movie_analytics(spark: SparkSession, source_dir: str) -> DataF
 def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
     """Publish every movies row and the ratings rows as JSON messages to a new log."""
     log_dir = fresh_dir(spark, "topics")
-    ratings = read_raw(spark, source_dir, "ratings")
-    if max_ratings is not None:
-        ratings = head_in_stored_order(ratings, max_ratings).drop("position")
     topics.publish_topic(read_raw(spark, source_dir, "movies"), "movies", log_dir)
-    topics.publish_topic(ratings, "ratings", log_dir)
+    topics.publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", log_dir, max_rows=max_ratings)
     return topics.read_log(spark, log_dir).select("topic", F.col("value").cast("string").alias("value"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import models, publish
-from reelhouse.sources.raw import head_in_stored_order, read_raw
+from reelhouse.sources.raw import read_raw
 from reelhouse.sources.topics import publish_topic
 
 
@@ -33,12 +33,8 @@ def scheduled_flow(
         publish.land_raw_files(spark, source_dir, dst_root)
 
     def send():
-        movies = read_raw(spark, source_dir, "movies")
-        ratings = read_raw(spark, source_dir, "ratings")
-        if max_ratings is not None:
-            ratings = head_in_stored_order(ratings, max_ratings).drop("position")
-        publish_topic(movies, "movies", topic_log, kafka_options)
-        publish_topic(ratings, "ratings", topic_log, kafka_options)
+        publish_topic(read_raw(spark, source_dir, "movies"), "movies", topic_log, kafka_options)
+        publish_topic(read_raw(spark, source_dir, "ratings"), "ratings", topic_log, kafka_options, max_ratings)
 
     result = {}
 

@@ -72,21 +72,38 @@ def bronze(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return df.withColumn("_ingestion_timestamp", ingestion_stamp(at))
 
 
-def bronze_frames(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Bronze movies, ratings and tags read from raw Parquet inputs."""
+def bronze_frames(
+    spark: SparkSession,
+    source_dir: str,
+    at: dt.datetime | None = None,
+    max_rows: dict[str, int] | None = None,
+) -> dict[str, DataFrame]:
+    """Bronze movies, ratings and tags read from raw Parquet inputs.
+
+    ``max_rows`` optionally keeps only a stored-order prefix of some inputs,
+    e.g. ``{"ratings": 100000, "tags": 50000}``; by default every row is read.
+    """
     at = at or dt.datetime.now()
     raw = {name: read_raw(spark, source_dir, name) for name in BRONZE_TABLES}
+    for name, n in (max_rows or {}).items():
+        raw[name] = head_in_stored_order(raw[name], n).drop("position")
     raw["ratings"] = ratings_nan_as_null(raw["ratings"])
     return {name: bronze(df, at) for name, df in raw.items()}
 
 
-def build_bronze_layer(spark: SparkSession, source_dir: str, root: str, at: dt.datetime | None = None) -> DataFrame:
+def build_bronze_layer(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    at: dt.datetime | None = None,
+    max_rows: dict[str, int] | None = None,
+) -> DataFrame:
     """Load raw movies, ratings and tags and replace the three bronze tables.
 
     Returns ``table_name, row_count, ingestion_timestamp`` per table.
     """
     at = at or dt.datetime.now()
-    frames = bronze_frames(spark, source_dir, at)
+    frames = bronze_frames(spark, source_dir, at, max_rows)
     counts = _write_all({name: (df, layer_path(root, "bronze", name)) for name, df in frames.items()})
     rows = [(name, counts[name], stamp_text(at)) for name in BRONZE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_timestamp string")

@@ -66,3 +66,16 @@ def test_reruns_with_the_same_time_give_identical_tables(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     stamp = spark.read.parquet(layers.layer_path(first, "bronze", "movies")).select("_ingestion_timestamp").distinct().collect()
     assert [r[0] for r in stamp] == ["2027-01-01T00:00:00.000001"]
+
+
+def test_prefix_caps_for_bronze_and_topics(spark):
+    from reelhouse.sources.topics import publish_topic, read_log
+
+    root = fresh_dir(spark, "test-layers")
+    out = layers.build_bronze_layer(spark, data_dir("sf0.001"), root, max_rows={"ratings": 1000, "tags": 50})
+    counts = {r["table_name"]: r["row_count"] for r in out.collect()}
+    assert counts["ratings"] == 1000 and counts["tags"] == 50
+    assert counts["movies"] == spark.read.parquet(f"{data_dir('sf0.001')}/movies.parquet").count()
+    log = fresh_dir(spark, "test-topics")
+    publish_topic(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"), "ratings", log, max_rows=700)
+    assert read_log(spark, log).count() == 700
