@@ -64,6 +64,9 @@ def with_stored_position(df: DataFrame, name: str = "position", limit: int | Non
     join adds it back.  With ``limit``, files that start after it are dropped
     before the join.  Other formats fall back to the order in which a task
     reads its split.
+
+    ``df`` must be a file scan as read (columns may be selected, but no rows
+    filtered), since positions count the rows stored in each file.
     """
     tagged, unit, local = _stored_parts(df)
     sizes = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
@@ -83,7 +86,7 @@ def with_stored_position(df: DataFrame, name: str = "position", limit: int | Non
 
 
 def head_in_stored_order(df: DataFrame, n: int, name: str = "position") -> DataFrame:
-    """The first ``n`` rows in stored order, each with its 1-based position."""
+    """The first ``n`` rows of a file scan in stored order, with 1-based positions."""
     return with_stored_position(df, name, limit=n)
 
 
