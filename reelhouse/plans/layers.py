@@ -192,19 +192,22 @@ def build_gold_layer(spark: SparkSession, root: str) -> DataFrame:
     """Replace gold movie_analytics, movie_genres and genre_stats.
 
     Reads stored silver movies and ratings.  The genre tables are derived from
-    the stored movie table, so ratings are scanned once; when no movie has a
-    valid genre they are written empty with their columns and types.
+    the stored movie table, so ratings are scanned once, and are written side
+    by side; when no movie has a valid genre they are written empty with
+    their columns and types.
     """
     movies = spark.read.parquet(layer_path(root, "silver", "movies"))
     ratings = spark.read.parquet(layer_path(root, "silver", "ratings"))
-    rows = []
     analytics_path = layer_path(root, "gold", "movie_analytics")
-    rows.append(("movie_analytics", replace_parquet(gold_movie_analytics(movies, ratings), analytics_path)))
+    analytics_rows = replace_parquet(gold_movie_analytics(movies, ratings), analytics_path)
     bridge = movie_genres_from_analytics(spark.read.parquet(analytics_path))
-    bridge_path = layer_path(root, "gold", "movie_genres")
-    rows.append(("movie_genres", replace_parquet(bridge, bridge_path)))
-    stats = genre_stats(spark.read.parquet(bridge_path))
-    rows.append(("genre_stats", replace_parquet(stats, layer_path(root, "gold", "genre_stats"))))
+    counts = _write_all(
+        {
+            "movie_genres": (bridge, layer_path(root, "gold", "movie_genres")),
+            "genre_stats": (genre_stats(bridge), layer_path(root, "gold", "genre_stats")),
+        }
+    )
+    rows = [("movie_analytics", analytics_rows), ("movie_genres", counts["movie_genres"]), ("genre_stats", counts["genre_stats"])]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -79,3 +79,27 @@ def test_prefix_caps_for_bronze_and_topics(spark):
     log = fresh_dir(spark, "test-topics")
     publish_topic(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"), "ratings", log, max_rows=700)
     assert read_log(spark, log).count() == 700
+
+
+def test_genre_tables_are_written_empty_and_typed_when_no_genre_is_valid(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = str(tmp_path / "src")
+    base = data_dir("sf0.001")
+    movies = spark.read.parquet(f"{base}/movies.parquet")
+    # First a normal run, so that older genre rows exist.
+    root = fresh_dir(spark, "test-layers")
+    layers.build_layers(spark, base, root, "all")
+    assert spark.read.parquet(layers.layer_path(root, "gold", "movie_genres")).count() > 0
+    # Then a catalog whose genres are all missing or the no-genres marker.
+    no_genres = F.when(F.col("movieId") % 2 == 0, F.lit("(no genres listed)")).otherwise(F.lit(None))
+    movies.withColumn("genres", no_genres).write.parquet(f"{src}/movies.parquet")
+    for t in ("ratings", "tags"):
+        spark.read.parquet(f"{base}/{t}.parquet").write.parquet(f"{src}/{t}.parquet")
+    out = {r["table_name"]: r["row_count"] for r in layers.build_layers(spark, src, root, "all").collect()}
+    assert out["movie_genres"] == 0 and out["genre_stats"] == 0
+    bridge = spark.read.parquet(layers.layer_path(root, "gold", "movie_genres"))
+    stats = spark.read.parquet(layers.layer_path(root, "gold", "genre_stats"))
+    assert bridge.count() == 0 and stats.count() == 0
+    assert bridge.columns == ["movieId", "genre", "title", "year", "avg_rating", "num_ratings"]
+    assert dict(stats.dtypes) == {"genre": "string", "avg_genre_rating": "double", "total_movies": "bigint", "total_ratings": "bigint"}
