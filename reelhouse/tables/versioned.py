@@ -54,11 +54,12 @@ def _next_version(spark: SparkSession, location: str, history: list) -> int:
 def _load(df: DataFrame, location: str, operation: str, schema: StructType, history: list) -> int:
     spark = df.sparkSession
     v = _next_version(spark, location, history)
-    rows = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    rows.withColumn(VERSION_COLUMN, F.lit(v).cast("bigint")).write.mode("append").partitionBy(VERSION_COLUMN).parquet(
-        _data(location)
-    )
-    added = spark.read.parquet(f"{_data(location)}/{VERSION_COLUMN}={v}").count()
+    cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    rows = df.select(*cols).withColumn(VERSION_COLUMN, F.lit(v).cast("bigint"))
+    rows.write.mode("append").partitionBy(VERSION_COLUMN).parquet(_data(location))
+    written = f"{_data(location)}/{VERSION_COLUMN}={v}"
+    # An empty load writes no partition folder; it is still a version.
+    added = spark.read.parquet(written).count() if path_exists(spark, written) else 0
     before = 0 if operation == "replace" or not history else history[-1]["total_rows"]
     record = [(v, operation, added, before + added, dt.datetime.now(), schema.json())]
     spark.createDataFrame(record, HISTORY_COLUMNS).coalesce(1).write.mode("append").parquet(_history_path(location))

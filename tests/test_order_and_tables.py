@@ -209,3 +209,14 @@ def test_csv_profiles_and_samples(spark, tmp_path):
         ("words.csv", 1, {"w": "p, q"}),
         ("words.csv", 2, {"w": "r"}),
     ]
+
+
+def test_empty_append_is_a_version_with_no_rows(spark):
+    loc = fresh_dir(spark, "test-versioned")
+    movies = read_raw(spark, data_dir("sf0.001"), "movies")
+    n = movies.count()
+    versioned.versioned_replace(movies, loc)
+    v = versioned.versioned_append(movies.where("false"), loc)
+    hist = [tuple(r) for r in versioned.table_history(spark, loc).collect()]
+    assert hist == [(1, "replace", n, n), (v, "append", 0, n)]
+    assert versioned.read_as_of(spark, loc, v).count() == n
