@@ -35,7 +35,31 @@ READ_OPTIONS = {
 }
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool | None = None) -> DataFrame:
+def with_na_values(df: DataFrame, na_values: list[str] | None) -> DataFrame:
+    """Text columns with the words in ``na_values`` read as null.
+
+    By default nothing is replaced: words such as ``NA`` or ``null`` stay text.
+    """
+    if not na_values:
+        return df
+    words = F.array(*[F.lit(w) for w in na_values])
+    return df.select(
+        *[
+            F.when(F.array_contains(words, F.col(f.name)), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def csv_scan_typed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multi_line: bool | None = None,
+    na_values: list[str] | None = None,
+) -> DataFrame:
     """Read CSV with a header under a declared, nullable schema.
 
     Quoted line breaks need ``multiLine``, which makes each file a single
@@ -45,17 +69,19 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: StructType, multi_lin
     if multi_line is None:
         multi_line = any(isinstance(f.dataType, StringType) for f in schema.fields)
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    return reader.schema(schema).csv(path)
+    return with_na_values(reader.schema(schema).csv(path), na_values)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def csv_scan_inferred(
+    spark: SparkSession, path: str, multi_line: bool = True, na_values: list[str] | None = None
+) -> DataFrame:
     """Read CSV with a header, inferring column types from the data.
 
     Pass ``multi_line=False`` for files known to hold no quoted line breaks,
     so that large files are split across tasks.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    return reader.option("inferSchema", "true").csv(path)
+    return with_na_values(reader.option("inferSchema", "true").csv(path), na_values)
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:

@@ -220,3 +220,16 @@ def test_empty_append_is_a_version_with_no_rows(spark):
     hist = [tuple(r) for r in versioned.table_history(spark, loc).collect()]
     assert hist == [(1, "replace", n, n), (v, "append", 0, n)]
     assert versioned.read_as_of(spark, loc, v).count() == n
+
+
+def test_csv_words_stay_text_unless_listed(spark, tmp_path):
+    from reelhouse.schemas import TAGS
+    from reelhouse.sources.csv import csv_scan_typed
+
+    # Made-up tags holding words that some readers treat as missing.
+    path = tmp_path / "tags.csv"
+    path.write_text('userId,movieId,tag,timestamp\n1,2,NA,3\n1,2,null,4\n1,2,"",5\n1,2,,6\n1,2,ok,7\n')
+    plain = [r["tag"] for r in csv_scan_typed(spark, str(path), TAGS).orderBy("timestamp").collect()]
+    assert plain == ["NA", "null", "", None, "ok"]
+    listed = [r["tag"] for r in csv_scan_typed(spark, str(path), TAGS, na_values=["NA", "null"]).orderBy("timestamp").collect()]
+    assert listed == [None, None, "", None, "ok"]
