@@ -8,22 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86400
+# Largest magnitude of epoch seconds a Spark timestamp (microseconds in a
+# 64-bit integer) can hold; beyond it a conversion would overflow.
+_MAX_SECONDS = 9_223_372_036_853
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _representable(seconds: Column) -> Column:
+    return F.abs(seconds) <= F.lit(_MAX_SECONDS)
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds as a zone-less UTC wall-clock time (``timestamp_ntz``)."""
+    """Epoch seconds as a zone-less UTC wall-clock time (``timestamp_ntz``).
+
+    Null for null and for values no Spark timestamp can hold, so that one
+    corrupt value never fails a job.
+    """
+    s = _col(seconds)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", _col(seconds), epoch)
+    return F.when(_representable(s), F.timestamp_add("SECOND", s, epoch))
 
 
 def epoch_to_date(seconds: Column | str) -> Column:
-    """The UTC calendar date of epoch seconds, whatever the session zone."""
-    days = F.floor(_col(seconds) / F.lit(_SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    """The UTC calendar date of epoch seconds, whatever the session zone.
+
+    Null for null and for values no Spark timestamp can hold.
+    """
+    s = _col(seconds)
+    days = F.floor(s / F.lit(_SECONDS_PER_DAY)).cast("int")
+    return F.when(_representable(s), F.date_from_unix_date(days))
 
 
 def stamp_text(at: dt.datetime) -> str:

@@ -176,3 +176,12 @@ def test_decoders_on_edge_messages(spark):
         (None, None, None, None),
         (3, "NaN", "x|", ["x", ""]),
     ]
+
+
+def test_epoch_values_beyond_any_timestamp_give_null(spark):
+    # Made-up extreme values, as a corrupt message might carry.
+    values = [9223372036854775807, -9223372036854775808, 99999999999999999, 253402300799]
+    df = spark.createDataFrame([(v,) for v in values], "n bigint")
+    got = df.select(epoch_to_timestamp("n").cast("string"), epoch_to_date("n").cast("string")).collect()
+    assert [tuple(r) for r in got[:3]] == [(None, None)] * 3
+    assert tuple(got[3]) == ("9999-12-31 23:59:59", "9999-12-31")
