@@ -18,7 +18,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _representable(seconds: Column) -> Column:
-    return F.abs(seconds) <= F.lit(_MAX_SECONDS)
+    # A two-sided range check: abs() itself overflows on the smallest long.
+    return seconds.between(F.lit(-_MAX_SECONDS), F.lit(_MAX_SECONDS))
 
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:

@@ -80,8 +80,13 @@ def batch_movie_analytics_all(
     ratings = csv_scan_inferred(spark, ratings_csv, multi_line=False)
     if max_rows is not None:
         ratings = with_stored_position(ratings, limit=max_rows).drop("position")
-    movies = movies.select(F.col("movieId").cast("bigint"), F.col("title").cast("string"), F.col("genres").cast("string"))
-    ratings = ratings.select(F.col("movieId").cast("bigint"), F.col("rating").cast("double"))
+    # Inferred types vary with the data; values that do not fit become null.
+    movies = movies.select(
+        F.col("movieId").try_cast("bigint").alias("movieId"),
+        F.col("title").cast("string").alias("title"),
+        F.col("genres").cast("string").alias("genres"),
+    )
+    ratings = ratings.select(F.col("movieId").try_cast("bigint").alias("movieId"), F.col("rating").try_cast("double").alias("rating"))
     result = batch_analytics_all(movies, ratings)
     csv_sink_single(result, out_file, ["movieId"])
     return read_batch_output(spark, out_file)

@@ -99,8 +99,8 @@ def ratings_from_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
     raw = csv_scan_inferred(spark, path, multi_line=False)
     return raw.select(
-        F.col("userId").cast("bigint").alias("userId"),
-        F.col("movieId").cast("bigint").alias("movieId"),
-        nan_to_null(F.col("rating").cast("double")).alias("rating"),
-        F.col("timestamp").cast("bigint").alias("timestamp"),
+        F.col("userId").try_cast("bigint").alias("userId"),
+        F.col("movieId").try_cast("bigint").alias("movieId"),
+        nan_to_null(F.col("rating").try_cast("double")).alias("rating"),
+        F.col("timestamp").try_cast("bigint").alias("timestamp"),
     )
