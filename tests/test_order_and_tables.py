@@ -233,3 +233,29 @@ def test_csv_words_stay_text_unless_listed(spark, tmp_path):
     assert plain == ["NA", "null", "", None, "ok"]
     listed = [r["tag"] for r in csv_scan_typed(spark, str(path), TAGS, na_values=["NA", "null"]).orderBy("timestamp").collect()]
     assert listed == [None, None, "", None, "ok"]
+
+
+def test_streamed_movies_reproduce_the_catalog_across_a_restart(spark):
+    import time
+
+    from reelhouse.functions.text import split_genres
+    from reelhouse.sources.topics import publish_topic
+    from reelhouse.streaming.ingest import ingest_topic
+
+    movies = read_raw(spark, data_dir("odd"), "movies")
+    log = fresh_dir(spark, "test-topics")
+    publish_topic(movies.repartition(4), "movies", log)
+    where = fresh_dir(spark, "test-streamed")
+    ns = "test_stream_ns"
+    catalog.create_namespace(spark, ns, f"{where}/{ns}.db")
+    args = (spark, "movies", f"{ns}.streamed_movies", f"{where}/streamed_movies", f"{where}/checkpoint")
+    first = ingest_topic(*args, available_now=False, log_dir=log, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while not first.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    ingest_topic(*args, available_now=True, log_dir=log).awaitTermination()
+    got = spark.table(f"{ns}.streamed_movies")
+    want = movies.withColumn("genres_array", split_genres("genres"))
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
