@@ -66,3 +66,32 @@ def test_ratings_are_pre_aggregated_before_the_shuffle(spark):
 def test_genome_ranking_limits_each_group_before_the_shuffle(spark):
     plan = plan_of(spark, "genome_top_tags")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _scan_file_counts(df):
+    plan = df._jdf.queryExecution().executedPlan()
+    final = plan.finalPhysicalPlan() if "Adaptive" in plan.getClass().getName() else plan
+    counts = []
+
+    def walk(node):
+        metrics = node.metrics()
+        if metrics.contains("numFiles"):
+            counts.append(int(metrics.apply("numFiles").value()))
+        children = node.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+        if "QueryStage" in node.getClass().getName():
+            walk(node.plan())
+
+    walk(final)
+    return counts
+
+
+def test_prefix_reads_only_the_files_it_needs(spark, tmp_path):
+    from reelhouse.sources.raw import head_in_stored_order
+
+    folder = str(tmp_path / "parts")
+    spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").repartition(10).write.parquet(folder)
+    head = head_in_stored_order(spark.read.parquet(folder), 1)
+    assert [r["position"] for r in head.collect()] == [1]
+    assert sorted(_scan_file_counts(head)) == [1, 10]
