@@ -259,3 +259,18 @@ def test_streamed_movies_reproduce_the_catalog_across_a_restart(spark):
     want = movies.withColumn("genres_array", split_genres("genres"))
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_evolving_append_adds_the_column_last(spark):
+    import datetime as dt
+
+    at = dt.datetime(2027, 1, 2, 3, 4, 5)
+    rows = jobs.append_evolving(spark, data_dir("odd"), at)
+    assert rows.columns == ["movieId", "title", "genres", "last_updated"]
+    assert dict(rows.dtypes)["last_updated"] == "timestamp"
+    movies = read_raw(spark, data_dir("odd"), "movies")
+    older = rows.where(F.col("last_updated").isNull()).drop("last_updated")
+    newer = rows.where(F.col("last_updated").isNotNull())
+    assert older.exceptAll(movies).count() == 0 and movies.exceptAll(older).count() == 0
+    assert newer.count() == movies.count()
+    assert {r[0] for r in newer.select(F.col("last_updated").cast("string")).distinct().collect()} == {"2027-01-02 03:04:05"}
