@@ -25,6 +25,16 @@ YEAR_SUFFIX = r"(?U)" + _SPACE + r"*\(([0-9]{4})\)\z"
 # Leading or trailing white space of a tag.
 OUTER_SPACE = r"(?U)\A" + _SPACE + r"+|" + _SPACE + r"+\z"
 
+# Every Unicode white-space character (the set Python's str.isspace accepts),
+# in code-point order: tab to carriage return, the information separators
+# U+001C to U+001F, space, U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028,
+# U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,5 +65,8 @@ def extract_year(title: Column | str) -> Column:
 
 
 def normalize_tag(tag: Column | str) -> Column:
-    """Lower case with all leading and trailing white space removed."""
-    return F.regexp_replace(F.lower(_col(tag)), OUTER_SPACE, "")
+    """Lower case with all leading and trailing white space removed.
+
+    A plain trim over the white-space set, no regular expression.
+    """
+    return F.trim(F.lower(_col(tag)), F.lit(WHITE_SPACE))

@@ -185,3 +185,9 @@ def test_epoch_values_beyond_any_timestamp_give_null(spark):
     got = df.select(epoch_to_timestamp("n").cast("string"), epoch_to_date("n").cast("string")).collect()
     assert [tuple(r) for r in got[:3]] == [(None, None)] * 3
     assert tuple(got[3]) == ("9999-12-31 23:59:59", "9999-12-31")
+
+
+def test_white_space_set_is_unicode_white_space():
+    from reelhouse.functions.text import WHITE_SPACE
+
+    assert WHITE_SPACE == PY_SPACE
