@@ -19,7 +19,6 @@ from reelhouse.functions.messages import (
 from reelhouse.functions.numbers import fill_null, nan_to_null, round_half_even, to_integer, to_number
 from reelhouse.functions.text import (
     NO_GENRES,
-    OUTER_SPACE,
     YEAR_SUFFIX,
     clean_title,
     extract_year,
@@ -40,7 +39,6 @@ __all__ = [
     "CATEGORY_HIGH_MIN",
     "CATEGORY_MEDIUM_MIN",
     "NO_GENRES",
-    "OUTER_SPACE",
     "TIER_ORDER",
     "YEAR_SUFFIX",
     "clean_title",

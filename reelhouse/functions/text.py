@@ -22,9 +22,6 @@ _SPACE = r"[\s\x{1c}-\x{1f}]"
 # A final "(dddd)" that ends the title, and the white space right before it.
 YEAR_SUFFIX = r"(?U)" + _SPACE + r"*\(([0-9]{4})\)\z"
 
-# Leading or trailing white space of a tag.
-OUTER_SPACE = r"(?U)\A" + _SPACE + r"+|" + _SPACE + r"+\z"
-
 # Every Unicode white-space character (the set Python's str.isspace accepts),
 # in code-point order: tab to carriage return, the information separators
 # U+001C to U+001F, space, U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028,
