@@ -19,6 +19,7 @@ from reelhouse.functions.messages import (
 from reelhouse.functions.numbers import fill_null, nan_to_null, round_half_even, to_integer, to_number
 from reelhouse.functions.text import (
     NO_GENRES,
+    WHITE_SPACE,
     YEAR_SUFFIX,
     clean_title,
     extract_year,
@@ -40,6 +41,7 @@ __all__ = [
     "CATEGORY_MEDIUM_MIN",
     "NO_GENRES",
     "TIER_ORDER",
+    "WHITE_SPACE",
     "YEAR_SUFFIX",
     "clean_title",
     "current_year",
