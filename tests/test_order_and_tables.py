@@ -274,3 +274,13 @@ def test_evolving_append_adds_the_column_last(spark):
     assert older.exceptAll(movies).count() == 0 and movies.exceptAll(older).count() == 0
     assert newer.count() == movies.count()
     assert {r[0] for r in newer.select(F.col("last_updated").cast("string")).distinct().collect()} == {"2027-01-02 03:04:05"}
+
+
+def test_dashboard_skips_missing_or_empty_extracts(spark, tmp_path):
+    out = tmp_path / "serving"
+    out.mkdir()
+    # Made-up extracts: two tiers only, an empty ranking and no year file.
+    (out / "rating_distribution.json").write_text('[{"tier": "Top", "count": 1}, {"tier": "Low", "count": 3}]')
+    (out / "top_movies.json").write_text("[]")
+    rows = [tuple(r) for r in reports.dashboard_data(spark, str(out), 2027).collect()]
+    assert rows == [("tier_share", "Low", 75.0, 1), ("tier_share", "Top", 25.0, 2)]
