@@ -288,9 +288,7 @@ def _raw_tables(spark: SparkSession, source_dir: str, namespace: str) -> tuple[s
     names = []
     for t in ("movies", "ratings"):
         name = f"{namespace}.{t}"
-        schema = RAW_SCHEMAS[t]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {catalog.quote_name(name)} ({ddl}) USING parquet LOCATION '{input_path(source_dir, t)}'")
+        catalog.create_table_over(spark, name, input_path(source_dir, t), RAW_SCHEMAS[t])
         names.append(name)
     return names[0], names[1]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.plans import models, publish
 from reelhouse.sources.raw import read_raw
 from reelhouse.sources.topics import publish_topic
+from reelhouse.tables import catalog
 
 
 class FlowStepFailed(RuntimeError):
@@ -39,12 +40,10 @@ def scheduled_flow(
     result = {}
 
     def model():
-        from reelhouse.tables.catalog import create_namespace
-
-        create_namespace(spark, namespace, f"{dst_root}/{namespace}.db")
+        catalog.create_namespace(spark, namespace, f"{dst_root}/{namespace}.db")
         raw = f"{dst_root.rstrip('/')}/bronze/raw"
         for t in ("movies", "ratings"):
-            spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{t}` USING parquet LOCATION '{raw}/{t}'")
+            catalog.create_table_over(spark, f"{namespace}.{t}", f"{raw}/{t}")
         result["gold"] = models.build_sql_models(
             spark, f"{namespace}.movies", f"{namespace}.ratings", namespace, f"{dst_root}/{namespace}.db/gold"
         )

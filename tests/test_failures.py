@@ -103,3 +103,14 @@ def test_genre_tables_are_written_empty_and_typed_when_no_genre_is_valid(spark,
     assert bridge.count() == 0 and stats.count() == 0
     assert bridge.columns == ["movieId", "genre", "title", "year", "avg_rating", "num_ratings"]
     assert dict(stats.dtypes) == {"genre": "string", "avg_genre_rating": "double", "total_movies": "bigint", "total_ratings": "bigint"}
+
+
+def test_locations_with_quotes(spark, tmp_path):
+    folder = tmp_path / "it's here"
+    folder.mkdir()
+    movies = spark.read.parquet(f"{data_dir('sf0.001')}/movies.parquet")
+    movies.write.parquet(str(folder / "movies"))
+    ns = unique_name("test_quotes")
+    catalog.create_namespace(spark, ns, str(folder / "ns.db"))
+    catalog.create_table_over(spark, f"{ns}.movies", str(folder / "movies"))
+    assert spark.table(f"{ns}.movies").count() == movies.count()
