@@ -284,3 +284,28 @@ def test_dashboard_skips_missing_or_empty_extracts(spark, tmp_path):
     (out / "top_movies.json").write_text("[]")
     rows = [tuple(r) for r in reports.dashboard_data(spark, str(out), 2027).collect()]
     assert rows == [("tier_share", "Low", 75.0, 1), ("tier_share", "Top", 25.0, 2)]
+
+
+def test_tail_waits_for_late_messages(spark):
+    import threading
+    import time
+
+    from reelhouse.session import unique_name
+    from reelhouse.sources.topics import publish_topic
+    from reelhouse.streaming.ingest import finish_tail, start_tail
+
+    from reelhouse.sources.topics import read_log
+
+    movies = read_raw(spark, data_dir("sf0.001"), "movies")
+    log = fresh_dir(spark, "test-topics")
+    publish_topic(movies, "movies", log)
+    present = {(r["partition"], r["offset"]) for r in read_log(spark, log).collect()}
+    query = start_tail(spark, "movies", 5, unique_name("tail"), log_dir=log)
+    query.processAllAvailable()
+    late = threading.Timer(2.0, lambda: publish_topic(movies.limit(3), "movies", log))
+    late.start()
+    started = time.monotonic()
+    rows = finish_tail(spark, query, n=3, wait_seconds=60).collect()
+    late.join()
+    assert len(rows) == 3 and time.monotonic() - started < 60
+    assert not {(r["partition"], r["offset"]) for r in rows} & present
