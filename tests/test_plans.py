@@ -95,3 +95,17 @@ def test_prefix_reads_only_the_files_it_needs(spark, tmp_path):
     head = head_in_stored_order(spark.read.parquet(folder), 1)
     assert [r["position"] for r in head.collect()] == [1]
     assert sorted(_scan_file_counts(head)) == [1, 10]
+
+
+def test_topic_reads_prune_other_topics(spark):
+    from reelhouse.session import fresh_dir
+    from reelhouse.sources.raw import read_raw
+    from reelhouse.sources.topics import drain_topic, publish_topic
+
+    log = fresh_dir(spark, "test-topics")
+    publish_topic(read_raw(spark, data_dir("sf0.001"), "movies"), "movies", log)
+    publish_topic(read_raw(spark, data_dir("sf0.001"), "ratings"), "ratings", log)
+    drained = drain_topic(spark, "movies", log)
+    plan = drained._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*topic#\d+ = movies", plan)
+    assert drained.count() == read_raw(spark, data_dir("sf0.001"), "movies").count()
