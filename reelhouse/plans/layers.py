@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.labels import rating_tier
@@ -25,6 +25,7 @@ from reelhouse.functions.text import clean_title, extract_year, normalize_tag, s
 from reelhouse.functions.time import epoch_to_timestamp, ingestion_stamp, stamp_text
 from reelhouse.operators.aggregates import genre_stats, movie_rating_stats
 from reelhouse.operators.relational import join_left_stats, unnest_valid_genres
+from reelhouse.session import unique_name
 from reelhouse.sources.raw import head_in_stored_order, ratings_nan_as_null, read_raw
 
 BRONZE_TABLES = ["movies", "ratings", "tags"]
@@ -43,13 +44,14 @@ def layer_path(root: str, layer: str, table: str) -> str:
 
 
 def replace_parquet(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` and return the rows it now holds.
+    """Replace the Parquet table at ``path`` and return the number of rows written.
 
-    The count comes from the written files' footers, not from recomputing
-    ``df``.
+    The rows are counted by the write job itself through an observation, so
+    no second job reads the table back or recomputes ``df``.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    seen = Observation(unique_name("rows_written"))
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
 
 
 def _write_all(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
