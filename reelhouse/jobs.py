@@ -366,9 +366,9 @@ def table_versioning_demo(spark: SparkSession, source_dir: str, at: dt.datetime
     root, gold_path = _stored_gold(spark, source_dir)
     location = f"{root}/versioned/gold_movie_analytics"
     first = versioned.versioned_replace(spark.read.parquet(gold_path), location)
+    registered = versioned.table_history(spark, location).where(F.col("version") == first).first()["rows_added"]
     versioned.versioned_append(versioned.read_current(spark, location), location)
-    original = versioned.read_as_of(spark, location, first)
-    if original.count() != spark.read.parquet(gold_path).count():
+    if versioned.read_as_of(spark, location, first).count() != registered:
         raise RuntimeError("version 1 changed after a later load")
     current = versioned.read_current(spark, location)
     versioned.versioned_append(current.withColumn("last_updated", update_stamp(at)), location, evolve=True)

@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reelhouse.session import unique_name
 from reelhouse.sources.files import list_dir, path_exists
 
 VERSION_COLUMN = "_version"
@@ -56,10 +57,12 @@ def _load(df: DataFrame, location: str, operation: str, schema: StructType, hist
     v = _next_version(spark, location, history)
     cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     rows = df.select(*cols).withColumn(VERSION_COLUMN, F.lit(v).cast("bigint"))
-    rows.write.mode("append").partitionBy(VERSION_COLUMN).parquet(_data(location))
-    written = f"{_data(location)}/{VERSION_COLUMN}={v}"
-    # An empty load writes no partition folder; it is still a version.
-    added = spark.read.parquet(written).count() if path_exists(spark, written) else 0
+    # Rows are counted by the write job itself; an empty load is still a version.
+    seen = Observation(unique_name("rows_loaded"))
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(VERSION_COLUMN).parquet(
+        _data(location)
+    )
+    added = int(seen.get["rows"])
     before = 0 if operation == "replace" or not history else history[-1]["total_rows"]
     record = [(v, operation, added, before + added, dt.datetime.now(), schema.json())]
     spark.createDataFrame(record, HISTORY_COLUMNS).coalesce(1).write.mode("append").parquet(_history_path(location))
