@@ -3,16 +3,16 @@ serving extracts and the dashboard's chart series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelhouse.functions.numbers import round_half_even
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import filter_recent_years
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.session import ensure_checkpoint_dir, unique_name
 from reelhouse.sources.csv import csv_sink_single
-from reelhouse.sources.extracts import json_array_scan, write_extract
+from reelhouse.sources.extracts import json_array_scan, json_array_sink
 from reelhouse.sources.files import path_exists
 
 # ---------------------------------------------------------------- rankings
@@ -127,21 +127,20 @@ def serving_extracts(spark: SparkSession, gold_path: str, out_dir: str, as_of_ye
     """Write the three extracts as ``<name>.csv`` and ``<name>.json`` under ``out_dir``.
 
     Fails before writing anything when the stored gold table is missing.
-    Each extract is computed once and stored as a checkpoint, so the CSV and
-    JSON files and the returned counts all come from the same rows.
+    Extract rows are fully ordered (ties broken by movie id, year or tier), so
+    the CSV and JSON files hold the same rows in the same order; the CSV write
+    counts them as it writes.
     """
     if not path_exists(spark, gold_path):
         raise FileNotFoundError(f"gold movie analytics not found at {gold_path}")
-    ensure_checkpoint_dir(spark)
     gold = spark.read.parquet(gold_path)
     rows = []
     for name, df in extract_frames(gold, as_of_year).items():
         order, fields = EXTRACT_LAYOUT[name]
-        fixed = df.checkpoint()
-        write_extract(
-            fixed, f"{out_dir}/{name}.csv", f"{out_dir}/{name}.json", order, fields, fields
-        )
-        rows.append((name, fixed.count()))
+        seen = Observation(unique_name(f"{name}_rows"))
+        csv_sink_single(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}.csv", list(order), fields)
+        json_array_sink(df, f"{out_dir}/{name}.json", order, fields)
+        rows.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(rows, "extract_name string, row_count bigint")
 
 
