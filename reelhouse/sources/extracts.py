@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.sources.csv import csv_sink_single
 from reelhouse.sources.files import promote_single_part, staging_dir_for
 
 
@@ -41,16 +40,3 @@ def json_array_scan(spark: SparkSession, path: str, schema: StructType) -> DataF
     return items.select(
         (F.col("i") + 1).cast("int").alias("position"), F.from_json("rec", schema).alias("r")
     ).select("position", "r.*")
-
-
-def write_extract(
-    df: DataFrame,
-    csv_path: str,
-    json_path: str,
-    order: list[str],
-    csv_columns: list[str],
-    json_fields: list[str],
-) -> None:
-    """The same ordered rows as one CSV file with header and one JSON array file."""
-    csv_sink_single(df, csv_path, list(order), csv_columns)
-    json_array_sink(df, json_path, order, json_fields)
