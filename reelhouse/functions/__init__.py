@@ -16,7 +16,14 @@ from reelhouse.functions.messages import (
     parse_message,
     rating_fields,
 )
-from reelhouse.functions.numbers import fill_null, nan_to_null, round_half_even, to_integer, to_number
+from reelhouse.functions.numbers import (
+    fill_null,
+    nan_to_null,
+    round_half_even,
+    round_significant,
+    to_integer,
+    to_number,
+)
 from reelhouse.functions.text import (
     NO_GENRES,
     WHITE_SPACE,
@@ -62,6 +69,7 @@ __all__ = [
     "rating_fields",
     "rating_tier",
     "round_half_even",
+    "round_significant",
     "split_genres",
     "stamp_text",
     "to_integer",

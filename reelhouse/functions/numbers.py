@@ -37,3 +37,21 @@ def to_integer(x: Column | str) -> Column:
 def fill_null(x: Column | str, value: float = 0.0) -> Column:
     """Replace a missing value."""
     return F.coalesce(_col(x), F.lit(value))
+
+
+def round_significant(x: Column | str, digits: int = 10) -> Column:
+    """Round to ``digits`` significant digits; null, NaN and 0 pass through.
+
+    A mean of many doubles depends, in its last bits, on the order in which
+    partitions are summed.  Reports round such values so that the same data
+    gives the same figures whatever the partitioning.  The value is scaled by
+    an exact power of ten, rounded to a whole number and scaled back, steps
+    that IEEE arithmetic defines exactly.
+    """
+    v = _col(x)
+    shift = F.lit(digits - 1) - F.floor(F.log10(F.abs(v)))
+    up = F.pow(F.lit(10.0), shift)
+    down = F.pow(F.lit(10.0), -shift)
+    scaled = F.when(shift >= 0, F.round(v * up) / up).otherwise(F.round(v / down) * down)
+    extreme = v.isNull() | F.isnan(v) | (v == F.lit(0.0)) | (F.abs(shift) > F.lit(300))
+    return F.when(extreme, v).otherwise(scaled)

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.numbers import round_significant
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants
@@ -78,9 +79,19 @@ def gold_movie_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.movie_genres_from_analytics(_gold(spark, source_dir))
 
 
+# Means of means and standard deviations are reported to 10 significant
+# digits, so that the same data gives the same figures whatever the
+# partitioning (their last bits depend on summation order).
+REPORT_DIGITS = 10
+
+
+def _steady(df: DataFrame, *columns: str) -> DataFrame:
+    return df.withColumns({c: round_significant(c, REPORT_DIGITS) for c in columns})
+
+
 def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genre: mean of movie averages, distinct movies, total ratings."""
-    return aggregates.genre_stats(gold_movie_genres(spark, source_dir))
+    return _steady(aggregates.genre_stats(gold_movie_genres(spark, source_dir)), "avg_genre_rating")
 
 
 def head_rows(spark: SparkSession, source_dir: str, n: int = 100000) -> DataFrame:
@@ -121,7 +132,7 @@ def top_movies_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tier_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of averages and total ratings per tier, null tier included."""
-    return aggregates.tier_stats(_gold(spark, source_dir))
+    return _steady(aggregates.tier_stats(_gold(spark, source_dir)), "avg_rating")
 
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,12 +152,12 @@ def tier_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def year_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per release year from 1900 to the current year."""
-    return reports.year_stats(_gold(spark, source_dir), current_year())
+    return _steady(reports.year_stats(_gold(spark, source_dir), current_year()), "avg_rating")
 
 
 def year_stats_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year text from '1900' to '2025'."""
-    return reports.year_stats_sql(_gold(spark, source_dir))
+    return _steady(reports.year_stats_sql(_gold(spark, source_dir)), "avg_rating")
 
 
 def feed_top_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,7 +202,7 @@ def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean and sample standard deviation of each numeric input column."""
     frames = [aggregates.numeric_profile(n, read_raw(spark, source_dir, n)) for n in PROFILED_INPUTS]
-    return _union_all([f for f in frames if f is not None])
+    return _steady(_union_all([f for f in frames if f is not None]), "mean", "stddev")
 
 
 def _raw_or_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -25,6 +25,6 @@ bridge AS (
     FROM (SELECT *, unnest(string_split(genres, '|')) AS genre FROM gold)
     WHERE genre <> '' AND genre <> '(no genres listed)'
 )
-SELECT genre, avg(avg_rating) AS avg_genre_rating, CAST(count(DISTINCT movieId) AS BIGINT) AS total_movies,
+SELECT genre, CASE WHEN avg(avg_rating) IS NULL OR isnan(avg(avg_rating)) OR avg(avg_rating) = 0 OR abs(9 - floor(log10(abs(avg(avg_rating))))) > 300 THEN avg(avg_rating) WHEN 9 - floor(log10(abs(avg(avg_rating)))) >= 0 THEN round(avg(avg_rating) * power(10, 9 - floor(log10(abs(avg(avg_rating)))))) / power(10, 9 - floor(log10(abs(avg(avg_rating))))) ELSE round(avg(avg_rating) / power(10, floor(log10(abs(avg(avg_rating)))) - 9)) * power(10, floor(log10(abs(avg(avg_rating)))) - 9) END AS avg_genre_rating, CAST(count(DISTINCT movieId) AS BIGINT) AS total_movies,
        CAST(sum(num_ratings) AS BIGINT) AS total_ratings
 FROM bridge GROUP BY genre

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from reelhouse.functions.numbers import round_half_even
+from reelhouse.functions.numbers import round_half_even, round_significant
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import filter_recent_years
 from reelhouse.session import ensure_checkpoint_dir, unique_name
@@ -61,12 +61,16 @@ def tier_share(gold: DataFrame) -> DataFrame:
 
 
 def year_trend(gold: DataFrame, as_of_year: int) -> DataFrame:
-    """Year statistics with two-decimal averages, by year."""
+    """Year statistics with two-decimal averages, by year.
+
+    The mean of movie averages is first taken to 10 significant digits, so
+    that summation order cannot tip a value that sits on a half.
+    """
     stats = aggregates.year_stats(gold, as_of_year)
     return stats.select(
         F.col("year").cast("bigint").alias("year"),
         F.col("movie_count").cast("bigint").alias("movie_count"),
-        round_half_even("avg_rating").alias("avg_rating"),
+        round_half_even(round_significant("avg_rating", 10)).alias("avg_rating"),
         F.col("total_ratings").cast("bigint").alias("total_ratings"),
     ).orderBy("year")
 

@@ -191,3 +191,16 @@ def test_white_space_set_is_unicode_white_space():
     from reelhouse.functions.text import WHITE_SPACE
 
     assert WHITE_SPACE == PY_SPACE
+
+
+def test_significant_rounding(spark):
+    from reelhouse.functions.numbers import round_significant
+
+    vals = [2.1400000000000006, 3.3333333333333335, 1234567890.123, -4.55555555555, 99999999995.0, 0.0, None, 1e-300]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r[0] for r in df.select(round_significant("x", 10)).collect()]
+    assert got[:6] == [2.14, 3.333333333, 1234567890.0, -4.555555556, 100000000000.0, 0.0]
+    assert got[6] is None and got[7] == 1e-300
+    # Values that differ only in their last bits round to the same figure.
+    jitter = spark.createDataFrame([(2.75,), (2.7500000000000004,), (2.7499999999999996,)], "x double")
+    assert {r[0] for r in jitter.select(round_significant("x")).collect()} == {2.75}
