@@ -499,3 +499,9 @@ def genome_top_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 def links_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """External-id coverage of the catalog and tmdb ids shared by several movies."""
     return quality.links_coverage(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "links"))
+
+
+def rating_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings, their mean and distinct raters per calendar year of rating."""
+    ratings = layers.silver_frames(spark, source_dir)["ratings"]
+    return _steady(aggregates.rating_activity_by_year(ratings), "avg_rating")

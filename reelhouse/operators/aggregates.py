@@ -118,3 +118,20 @@ def numeric_profile(name: str, df: DataFrame) -> DataFrame | None:
         F.col("mean").cast("double").alias("mean"),
         F.when(F.col("count") >= 2, F.col("stddev")).cast("double").alias("stddev"),
     )
+
+
+def rating_activity_by_year(silver_ratings: DataFrame) -> DataFrame:
+    """Per calendar year of ``rating_date``: rating rows, non-missing ratings,
+    their mean and the distinct users who rated.  Rows without a time are left
+    out.  Distinct users are counted exactly; Spark pre-aggregates
+    ``(year, user)`` pairs inside each task, so a busy year never gathers its
+    raw rows in one place.
+    """
+    dated = silver_ratings.where(F.col("rating_date").isNotNull())
+    per_year = dated.groupBy(F.year("rating_date").cast("bigint").alias("year")).agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.count("rating").alias("num_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.countDistinct("userId").alias("raters"),
+    )
+    return per_year.orderBy("year")
