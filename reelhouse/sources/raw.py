@@ -74,11 +74,14 @@ def with_stored_position(df: DataFrame, name: str = "position", limit: int | Non
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     if limit is not None:
         starts = starts.where(F.col("_start") < F.lit(limit))
-        # Only the files that start before the limit are read again: a filter
-        # on the file path prunes the others from the scan.  The list is part
-        # of the file listing, so it is bounded by the number of files.
-        needed = sorted({r["_file"] for r in starts.select("_file").collect()})
-        tagged = tagged.where(F.col("_file").isin(needed))
+        if local is not None:
+            # Parquet: only the files that start before the limit are read
+            # again; a filter on the file path prunes the others from the
+            # scan.  The list is part of the file listing, so it is bounded by
+            # the number of files.  (Split-order positions depend on how
+            # files are packed into tasks, so other formats are not pruned.)
+            needed = sorted({r["_file"] for r in starts.select("_file").collect()})
+            tagged = tagged.where(F.col("_file").isin(needed))
     if len(df.inputFiles()) <= BROADCAST_FILE_LIMIT:
         starts = F.broadcast(starts)
     joined = tagged.join(starts, unit)

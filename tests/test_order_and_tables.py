@@ -160,10 +160,11 @@ def test_prefix_of_csv_files_in_stored_order(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        got = head_in_stored_order(csv_scan_typed(spark, folder, RATINGS), 9000).orderBy("position").collect()
+        for n in (9000, 2000, 5000):
+            got = head_in_stored_order(csv_scan_typed(spark, folder, RATINGS), n).orderBy("position").collect()
+            assert [(r["userId"], r["movieId"], r["timestamp"]) for r in got] == stored[:n]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert [(r["userId"], r["movieId"], r["timestamp"]) for r in got] == stored[:9000]
 
 
 def test_single_file_sink_replaces_earlier_file(spark, tmp_path):
