@@ -505,3 +505,9 @@ def rating_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings, their mean and distinct raters per calendar year of rating."""
     ratings = layers.silver_frames(spark, source_dir)["ratings"]
     return _steady(aggregates.rating_activity_by_year(ratings), "avg_rating")
+
+
+def genome_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genome tag: movies scored, movies where it is relevant, mean relevance."""
+    scores, names = read_raw(spark, source_dir, "genome_scores"), read_raw(spark, source_dir, "genome_tags")
+    return _steady(tags.genome_tag_coverage(scores, names), "mean_relevance")

@@ -38,3 +38,25 @@ def genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 1
     ranked = genome_scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     named = ranked.join(genome_tags.select("tagId", "tag"), "tagId", "left")
     return named.select("movieId", "rank", "tagId", "tag", "relevance")
+
+
+def genome_tag_coverage(genome_scores: DataFrame, genome_tags: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per genome tag: the movies scored, the movies where the tag's relevance
+    reaches ``threshold``, and the mean relevance over the scored movies.
+
+    One pre-aggregated pass over the scores keyed by tag id (the genome has a
+    fixed number of tags), then the tag text is joined on.
+    """
+    per_tag = genome_scores.groupBy("tagId").agg(
+        F.countDistinct("movieId").alias("movies_scored"),
+        F.countDistinct(F.when(F.col("relevance") >= F.lit(threshold), F.col("movieId"))).alias("movies_relevant"),
+        F.avg("relevance").alias("mean_relevance"),
+    )
+    named = genome_tags.select("tagId", "tag").join(per_tag, "tagId", "left")
+    return named.select(
+        "tagId",
+        "tag",
+        F.coalesce(F.col("movies_scored"), F.lit(0)).alias("movies_scored"),
+        F.coalesce(F.col("movies_relevant"), F.lit(0)).alias("movies_relevant"),
+        "mean_relevance",
+    ).orderBy("tagId")
