@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def _stored_parts(df: DataFrame):
         # Resolving the schema fails for formats that have no row index.
         _ = tagged.schema
         return tagged, ["_file"], F.col("_row")
-    except Exception:
+    except AnalysisException:
         tagged = df.select(
             "*",
             meta.file_path.alias("_file"),
@@ -62,8 +63,8 @@ def with_stored_position(df: DataFrame, name: str = "position", limit: int | Non
     needed: one aggregate counts the rows of each file, a window over those
     per-file counts (one row per file) gives each file's first position, and a
     join adds it back.  With ``limit``, files that start after it are dropped
-    before the join.  Other formats fall back to the order in which a task
-    reads its split.
+    before the join, and for Parquet they are pruned from the scan.  Other
+    formats fall back to the order in which a task reads its split.
 
     ``df`` must be a file scan as read (columns may be selected, but no rows
     filtered), since positions count the rows stored in each file.
