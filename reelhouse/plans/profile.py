@@ -13,12 +13,14 @@ from reelhouse.sources.raw import head_in_stored_order
 _MIB = 1048576.0
 
 
-def profile_files(spark: SparkSession, folder: str) -> DataFrame:
+def profile_files(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
     """One row per file: ``file_name, size_mib, row_count, column_count, column_names``.
 
     Sizes come from a file listing (contents are not read).  Rows of all CSV
     files are counted in one distributed scan grouped by file; each file's
     header gives its column names.  Files that are not CSV get size only.
+    Quoted line breaks need ``multi_line`` (each file is then one task); pass
+    ``False`` for files known to hold none, so large files are split.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -30,7 +32,7 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     counts = None
     headers = []
     if csv_paths:
-        rows = spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(csv_paths)
+        rows = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(csv_paths)
         counts = rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("row_count"))
         for p in csv_paths:
             names = spark.read.options(**READ_OPTIONS).csv(p).columns
