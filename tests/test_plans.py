@@ -29,7 +29,10 @@ JOBS = [
     "popular_tags",
     "genome_top_tags",
     "links_coverage",
+    "genome_tag_coverage",
+    "rating_activity_by_year",
     "silver_tags",
+    "decode_movie_messages",
 ]
 
 
