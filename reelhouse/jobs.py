@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import round_significant
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
+from reelhouse.operators.relational import unnest_valid_genres
 from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
@@ -511,3 +512,17 @@ def genome_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genome tag: movies scored, movies where it is relevant, mean relevance."""
     scores, names = read_raw(spark, source_dir, "genome_scores"), read_raw(spark, source_dir, "genome_tags")
     return _steady(tags.genome_tag_coverage(scores, names), "mean_relevance")
+
+
+def most_active_users(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` users with the most rating rows, with their rating profile."""
+    profile = aggregates.user_rating_profile(read_raw(spark, source_dir, "ratings"))
+    order = [F.col("rating_rows").desc(), F.col("userId").asc()]
+    top = ranking.top_k(profile, order, k).select("position", "userId", "rating_rows", "num_ratings", "avg_rating", "movies")
+    return _steady(top, "avg_rating").orderBy("position")
+
+
+def tag_genre_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each genre, the five normalised user tags applied most often to its movies."""
+    movie_genres = unnest_valid_genres(read_raw(spark, source_dir, "movies").select("movieId", "genres"))
+    return tags.tag_genre_affinity(layers.silver_frames(spark, source_dir)["tags"], movie_genres)

@@ -135,3 +135,19 @@ def rating_activity_by_year(silver_ratings: DataFrame) -> DataFrame:
         F.countDistinct("userId").alias("raters"),
     )
     return per_year.orderBy("year")
+
+
+def user_rating_profile(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows, non-missing ratings, their mean and distinct movies.
+
+    Users are long-tailed, so every measure is pre-aggregated inside each task
+    (distinct movies through ``(user, movie)`` pairs) before the shuffle on
+    the user key.
+    """
+    r = nan_to_null("rating")
+    return ratings.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.count(r).alias("num_ratings"),
+        F.avg(r).alias("avg_rating"),
+        F.countDistinct("movieId").alias("movies"),
+    )

@@ -60,3 +60,22 @@ def genome_tag_coverage(genome_scores: DataFrame, genome_tags: DataFrame, thresh
         F.coalesce(F.col("movies_relevant"), F.lit(0)).alias("movies_relevant"),
         "mean_relevance",
     ).orderBy("tagId")
+
+
+def tag_genre_affinity(silver_tags: DataFrame, movie_genres: DataFrame, k: int = 5) -> DataFrame:
+    """For each genre, the ``k`` normalised user tags applied most often to its movies.
+
+    Tags are first counted per movie and tag, so a movie tagged very often
+    is reduced inside each task before its rows meet the genre bridge; the
+    join then pairs catalog-sized inputs.  Ranked by uses, ties by tag text;
+    Spark limits each genre to ``k`` rows before the final shuffle.
+    """
+    tagged = silver_tags.where(F.col("tag_clean").isNotNull() & (F.col("tag_clean") != F.lit("")))
+    per_movie = tagged.groupBy("movieId", F.col("tag_clean").alias("tag")).agg(F.count(F.lit(1)).alias("uses"))
+    genres = movie_genres.select("movieId", "genre").distinct()
+    per_genre = per_movie.join(genres, "movieId").groupBy("genre", "tag").agg(
+        F.sum("uses").cast("bigint").alias("uses"), F.countDistinct("movieId").alias("movies")
+    )
+    w = Window.partitionBy("genre").orderBy(F.col("uses").desc(), F.col("tag").asc())
+    ranked = per_genre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
+    return ranked.select("genre", "rank", "tag", "uses", "movies")

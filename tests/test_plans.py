@@ -31,6 +31,8 @@ JOBS = [
     "links_coverage",
     "genome_tag_coverage",
     "rating_activity_by_year",
+    "most_active_users",
+    "tag_genre_affinity",
     "silver_tags",
     "decode_movie_messages",
 ]
@@ -48,7 +50,7 @@ def test_no_python_and_no_pairing_joins(spark, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_movies", "top_movies_wide", "feed_top_movies", "popular_tags"])
+@pytest.mark.parametrize("name", ["top_movies", "top_movies_wide", "feed_top_movies", "popular_tags", "most_active_users"])
 def test_rankings_take_top_k_per_partition(spark, name):
     assert "TakeOrderedAndProject" in plan_of(spark, name)
 
