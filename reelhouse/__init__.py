@@ -16,4 +16,6 @@ Subpackages:
 * ``tables``    -- catalog tables and versioned tables
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "tables"]
