@@ -147,32 +147,32 @@ def tier_distribution_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tier_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole-number percentage of each tier."""
+    """Whole-number percentage of movies in each of the four tiers, halves rounded up."""
     return reports.tier_share(_gold(spark, source_dir))
 
 
 def year_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per release year from 1900 to the current year."""
+    """Per release year from 1900 to the current year: movies, mean of movie averages, total ratings."""
     return _steady(reports.year_stats(_gold(spark, source_dir), current_year()), "avg_rating")
 
 
 def year_stats_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per year text from '1900' to '2025'."""
+    """Per year text from '1900' to '2025': rows, mean of movie averages, total ratings (null if none)."""
     return _steady(reports.year_stats_sql(_gold(spark, source_dir)), "avg_rating")
 
 
 def feed_top_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top-20 extract with two-decimal averages."""
+    """The 20 best-rated movies with at least 50 ratings, averages rounded to two decimals after ranking."""
     return reports.feed_top_movies(_gold(spark, source_dir))
 
 
 def feed_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tier extract: tier and count, largest first."""
+    """The four tiers with their movie counts as ``position, tier, count``, largest first."""
     return reports.feed_tier_distribution(_gold(spark, source_dir))
 
 
 def feed_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Year extract with integer counts and two-decimal averages."""
+    """Year statistics with integer counts and two-decimal averages, by year."""
     return reports.year_trend(_gold(spark, source_dir), current_year())
 
 
