@@ -9,8 +9,10 @@ from tests.conftest import data_dir
 
 def test_lists_every_job(capsys):
     main(["--list"])
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [ln.split()[0] for ln in lines]
     assert listed == job_names()
+    assert all(len(ln.split(maxsplit=1)) == 2 for ln in lines)
     assert {"top_movies", "build_all_layers", "genre_stats", "popular_tags"} <= set(listed)
 
 
