@@ -310,3 +310,27 @@ def test_tail_waits_for_late_messages(spark):
     late.join()
     assert len(rows) == 3 and time.monotonic() - started < 60
     assert not {(r["partition"], r["offset"]) for r in rows} & present
+
+
+def test_json_array_extract_round_trip_with_awkward_text(spark, tmp_path):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from reelhouse.sources.extracts import json_array_scan, json_array_sink
+
+    # Made-up titles with quotes, commas, a line break, non-Latin text and a null.
+    rows = [(1, 'Say "Salt", Bo', 3.5, 10), (2, "Line\nbreak", None, 0), (3, "東京 café ☕", 4.25, 7), (4, None, 1.0, None)]
+    df = spark.createDataFrame(rows, "position int, title string, avg_rating double, num_ratings bigint")
+    path = str(tmp_path / "out" / "top.json")
+    json_array_sink(df, path, ["position"], ["title", "avg_rating", "num_ratings"])
+    parsed = json.loads(open(path, encoding="utf-8").read())
+    assert parsed == [
+        {"title": 'Say "Salt", Bo', "avg_rating": 3.5, "num_ratings": 10},
+        {"title": "Line\nbreak", "avg_rating": None, "num_ratings": 0},
+        {"title": "東京 café ☕", "avg_rating": 4.25, "num_ratings": 7},
+        {"title": None, "avg_rating": 1.0, "num_ratings": None},
+    ]
+    schema = StructType(
+        [StructField("title", StringType()), StructField("avg_rating", DoubleType()), StructField("num_ratings", LongType())]
+    )
+    back = [tuple(r) for r in json_array_scan(spark, path, schema).orderBy("position").collect()]
+    assert back == [(i + 1, r[1], r[2], r[3]) for i, r in enumerate(rows)]
