@@ -78,3 +78,13 @@ def test_sql_over_a_view_and_materialised_models(spark, tmp_path):
     assert view.count() == table.count() == 3
     catalog.append_table(spark.table(f"{ns}.movies"), f"{ns}.movies")
     assert spark.table(f"{ns}.drama").count() == 6 and spark.table(f"{ns}.drama_copy").count() == 3
+
+
+def test_tier_share_rounds_exact_halves_up(spark):
+    from reelhouse.operators.ranking import tier_share
+
+    dist = spark.createDataFrame([("Low", 1), ("Medium", 7), ("High", 0), ("Top", 0)], "rating_tier string, count bigint")
+    got = {r["rating_tier"]: r["percent"] for r in tier_share(dist).collect()}
+    assert got == {"Low": 13, "Medium": 88, "High": 0, "Top": 0}
+    empty = spark.createDataFrame([("Low", 0), ("Top", 0)], "rating_tier string, count bigint")
+    assert {r["percent"] for r in tier_share(empty).collect()} == {None}
