@@ -38,11 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     bottleneck.
     """
     edges = edges.where("a is not null and b is not null")
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
-        "components",
-    )
+    edges = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "components")
+    nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = edges.where("u <> v")
     state = _state(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
