@@ -15,12 +15,12 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Kinds of events that put new text in the place of what the message held; a "delta" adds to it.
 REPLACING = ("message", "edit", "regenerate")
 
-# What follows the opening "<" or "[" in a control string of this or another common chat template.
-_REST = r"(?=\\*(?:/?s>|/?INST\]|/?SYS>>|<SYS>>|<\\*/SYS>>|\|im_(?:start|sep|end)\|>|\|endoftext\|>))"
+# What follows the last "<" or "[" in a control string of this or another common chat template.
+_REST = r"(?=\\*(?:/?s>|/?INST\]|/?SYS>>|\|im_(?:start|sep|end)\|>|\|endoftext\|>))"
 
 
 def escape(text: Column) -> Column:
-    """Put one backslash more after the first character of every control string in a text."""
+    """Put one backslash more after the last opening bracket of every control string in a text."""
     return F.regexp_replace(text, r"([<\[])" + _REST, r"$1\\")
 
 

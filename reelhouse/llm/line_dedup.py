@@ -68,12 +68,12 @@ def line_references(docs: DataFrame, min_chars: int = 40) -> DataFrame:
 
 def add_documents(references: DataFrame, docs: DataFrame, min_chars: int = 40) -> DataFrame:
     """The reference table after documents came in."""
-    return references.union(line_references(docs, min_chars))
+    return references.unionByName(line_references(docs, min_chars))
 
 
 def remove_documents(references: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """The reference table after the documents with these ``doc_id`` went out."""
-    return references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti")
+    return references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti").select(references.columns)
 
 
 def frequent_lines(references: DataFrame, min_docs: int = 5) -> DataFrame:
