@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--shuffle-partitions", type=int, help="shuffle partition count (default: keep the session's)")
+    parser.add_argument("--layer", choices=["bronze", "silver", "gold", "all"], help="the layer that build_all_layers builds")
+    parser.add_argument("--root", help="the folder that holds the stored layers, for --layer")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         width = max(len(n) for n in job_names())
@@ -50,9 +52,12 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.source_dir:
         parser.error("give the folder holding the raw inputs")
+    options = {k: v for k, v in (("layer", args.layer), ("root", args.root)) if v}
+    if options and args.job != "build_all_layers":
+        parser.error("--layer and --root go with build_all_layers")
     spark = SparkSession.builder.appName(f"reelhouse {args.job}").getOrCreate()
     configure_for_scale(spark, args.shuffle_partitions)
-    result: DataFrame = getattr(jobs, args.job)(spark, args.source_dir)
+    result: DataFrame = getattr(jobs, args.job)(spark, args.source_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

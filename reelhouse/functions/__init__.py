@@ -1,79 +1 @@
 """Column expressions shared by the batch and streaming jobs."""
-
-from reelhouse.functions.labels import (
-    CATEGORY_HIGH_MIN,
-    CATEGORY_MEDIUM_MIN,
-    TIER_ORDER,
-    rating_category,
-    rating_category_or_unknown,
-    rating_tier,
-)
-from reelhouse.functions.messages import (
-    decode_movie_value,
-    decode_rating_value,
-    encode_json,
-    movie_fields,
-    parse_message,
-    rating_fields,
-)
-from reelhouse.functions.numbers import (
-    fill_null,
-    nan_to_null,
-    round_half_even,
-    round_significant,
-    to_integer,
-    to_number,
-)
-from reelhouse.functions.text import (
-    NO_GENRES,
-    WHITE_SPACE,
-    YEAR_SUFFIX,
-    clean_title,
-    extract_year,
-    normalize_tag,
-    split_genres,
-    valid_genres,
-)
-from reelhouse.functions.time import (
-    current_year,
-    epoch_to_date,
-    epoch_to_timestamp,
-    ingestion_stamp,
-    stamp_text,
-    update_stamp,
-)
-
-__all__ = [
-    "CATEGORY_HIGH_MIN",
-    "CATEGORY_MEDIUM_MIN",
-    "NO_GENRES",
-    "TIER_ORDER",
-    "WHITE_SPACE",
-    "YEAR_SUFFIX",
-    "clean_title",
-    "current_year",
-    "decode_movie_value",
-    "decode_rating_value",
-    "encode_json",
-    "epoch_to_date",
-    "epoch_to_timestamp",
-    "extract_year",
-    "fill_null",
-    "ingestion_stamp",
-    "movie_fields",
-    "nan_to_null",
-    "normalize_tag",
-    "parse_message",
-    "rating_category",
-    "rating_category_or_unknown",
-    "rating_fields",
-    "rating_tier",
-    "round_half_even",
-    "round_significant",
-    "split_genres",
-    "stamp_text",
-    "to_integer",
-    "to_number",
-    "update_stamp",
-    "valid_genres",
-]

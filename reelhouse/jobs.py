@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.numbers import round_significant
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import unnest_valid_genres
@@ -23,7 +22,7 @@ from reelhouse.plans import flow, layers, models, publish, quality, reports, tag
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
-from reelhouse.sources.raw import head_in_stored_order, read_raw
+from reelhouse.sources.raw import head_in_stored_order, read_raw, read_stored
 from reelhouse.streaming import ingest
 from reelhouse.tables import catalog, versioned
 
@@ -45,19 +44,19 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- silver and gold tables
 
 
-def silver_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_movies(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Silver movies: catalog rows with genre array, clean title and year."""
-    return layers.silver_frames(spark, source_dir)["movies"]
+    return layers.silver_frames(spark, source_dir, at)["movies"]
 
 
-def silver_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_ratings(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Silver ratings: rating rows with a zone-less UTC ``rating_date``."""
-    return layers.silver_frames(spark, source_dir)["ratings"]
+    return layers.silver_frames(spark, source_dir, at)["ratings"]
 
 
-def silver_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_tags(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Silver tags: tag rows with a normalised tag and a zone-less UTC date-time."""
-    return layers.silver_frames(spark, source_dir)["tags"]
+    return layers.silver_frames(spark, source_dir, at)["tags"]
 
 
 def movie_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,19 +79,9 @@ def gold_movie_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.movie_genres_from_analytics(_gold(spark, source_dir))
 
 
-# Means of means and standard deviations are reported to 10 significant
-# digits, so that the same data gives the same figures whatever the
-# partitioning (their last bits depend on summation order).
-REPORT_DIGITS = 10
-
-
-def _steady(df: DataFrame, *columns: str) -> DataFrame:
-    return df.withColumns({c: round_significant(c, REPORT_DIGITS) for c in columns})
-
-
 def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genre: mean of movie averages, distinct movies, total ratings."""
-    return _steady(aggregates.genre_stats(gold_movie_genres(spark, source_dir)), "avg_genre_rating")
+    return aggregates.genre_stats(gold_movie_genres(spark, source_dir))
 
 
 def head_rows(spark: SparkSession, source_dir: str, n: int = 100000) -> DataFrame:
@@ -108,9 +97,9 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- rankings
 
 
-def top_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_movies(spark: SparkSession, source_dir: str, min_ratings: int = 100, k: int = 100) -> DataFrame:
     """The 100 best-rated movies with at least 100 ratings."""
-    return reports.top_movies(_gold(spark, source_dir), 100, 100)
+    return reports.top_movies(_gold(spark, source_dir), min_ratings, k)
 
 
 def top_movies_10(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,9 +107,9 @@ def top_movies_10(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_movies(_gold(spark, source_dir), 100, 10)
 
 
-def top_movies_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_movies_wide(spark: SparkSession, source_dir: str, min_ratings: int = 50, k: int = 100) -> DataFrame:
     """The 100 best-rated movies with at least 50 ratings, all gold columns."""
-    return reports.top_movies_wide(_gold(spark, source_dir), 50, 100)
+    return reports.top_movies_wide(_gold(spark, source_dir), min_ratings, k)
 
 
 def top_movies_sql(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +122,7 @@ def top_movies_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tier_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of averages and total ratings per tier, null tier included."""
-    return _steady(aggregates.tier_stats(_gold(spark, source_dir)), "avg_rating")
+    return aggregates.tier_stats(_gold(spark, source_dir))
 
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,34 +140,42 @@ def tier_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tier_share(_gold(spark, source_dir))
 
 
-def year_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def year_stats(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
     """Per release year from 1900 to the current year: movies, mean of movie averages, total ratings."""
-    return _steady(reports.year_stats(_gold(spark, source_dir), current_year()), "avg_rating")
+    return reports.year_stats(_gold(spark, source_dir), as_of_year or current_year())
 
 
 def year_stats_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year text from '1900' to '2025': rows, mean of movie averages, total ratings (null if none)."""
-    return _steady(reports.year_stats_sql(_gold(spark, source_dir)), "avg_rating")
+    return reports.year_stats_sql(_gold(spark, source_dir))
 
 
-def feed_top_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 20 best-rated movies with at least 50 ratings, averages rounded to two decimals after ranking."""
-    return reports.feed_top_movies(_gold(spark, source_dir))
+def _feed(spark: SparkSession, rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    reports.write_extract(rows, name, out_dir or fresh_dir(spark, "feeds"))
+    return rows
 
 
-def feed_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four tiers with their movie counts as ``position, tier, count``, largest first."""
-    return reports.feed_tier_distribution(_gold(spark, source_dir))
+def feed_top_movies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 20 best-rated movies with at least 50 ratings as CSV and JSON; averages are rounded after ranking."""
+    return _feed(spark, reports.feed_top_movies(_gold(spark, source_dir)), "top_movies", out_dir)
 
 
-def feed_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Year statistics with integer counts and two-decimal averages, by year."""
-    return reports.year_trend(_gold(spark, source_dir), current_year())
+def feed_tier_distribution(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four tiers with their movie counts, largest first, as CSV and JSON."""
+    return _feed(spark, reports.feed_tier_distribution(_gold(spark, source_dir)), "rating_distribution", out_dir)
 
 
-def recent_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_year_trend(
+    spark: SparkSession, source_dir: str, as_of_year: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write movies, two-decimal averages and total ratings by release year as CSV and JSON."""
+    rows = reports.year_trend(_gold(spark, source_dir), as_of_year or current_year())
+    return _feed(spark, rows, "year_analysis", out_dir)
+
+
+def recent_year_trend(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
     """The year extract for the last 50 years up to the current year."""
-    return reports.recent_year_trend(_gold(spark, source_dir), current_year())
+    return reports.recent_year_trend(_gold(spark, source_dir), as_of_year or current_year())
 
 
 def sort_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,20 +193,14 @@ def reverse_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of every raw input."""
-    frames = [aggregates.table_shape(n, _raw_or_log(spark, source_dir, n)) for n in SHAPED_INPUTS]
+    frames = [aggregates.table_shape(n, read_stored(spark, source_dir, n)) for n in SHAPED_INPUTS]
     return _union_all(frames)
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean and sample standard deviation of each numeric input column."""
-    frames = [aggregates.numeric_profile(n, read_raw(spark, source_dir, n)) for n in PROFILED_INPUTS]
-    return _steady(_union_all([f for f in frames if f is not None]), "mean", "stddev")
-
-
-def _raw_or_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    if name in RAW_SCHEMAS:
-        return read_raw(spark, source_dir, name)
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    frames = [aggregates.numeric_profile(n, read_stored(spark, source_dir, n)) for n in PROFILED_INPUTS]
+    return _union_all([f for f in frames if f is not None])
 
 
 # ---------------------------------------------------------------- SQL models and variants
@@ -253,33 +244,43 @@ def build_gold_layer(spark: SparkSession, source_dir: str, at: dt.datetime | Non
     return layers.build_gold_layer(spark, root)
 
 
-def build_all_layers(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """Build bronze, silver and gold in order under a new root."""
-    return layers.build_layers(spark, source_dir, fresh_dir(spark, "layers"), "all", at)
+def build_all_layers(
+    spark: SparkSession, source_dir: str, at: dt.datetime | None = None, layer: str = "all", root: str | None = None
+) -> DataFrame:
+    """Build bronze, silver and gold in order, or one ``layer`` over those stored under ``root``."""
+    return layers.build_layers(spark, source_dir, root or fresh_dir(spark, "layers"), layer, at)
 
 
-def _stored_gold(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+def _stored_layers(spark: SparkSession, source_dir: str) -> str:
     root = fresh_dir(spark, "layers")
     layers.build_layers(spark, source_dir, root, "all")
-    return root, layers.layer_path(root, "gold", "movie_analytics")
+    return root
+
+
+def _stored_gold(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Store gold movie analytics alone, for jobs that read no other layer table."""
+    root = fresh_dir(spark, "layers")
+    path = layers.layer_path(root, "gold", "movie_analytics")
+    layers.replace_parquet(_gold(spark, source_dir), path)
+    return root, path
 
 
-def serving_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the layers, then write the three serving extracts."""
+def serving_extracts(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
+    """Store gold movie analytics, then write the three serving extracts."""
     root, gold_path = _stored_gold(spark, source_dir)
-    return reports.serving_extracts(spark, gold_path, f"{root}/serving", current_year())
+    return reports.serving_extracts(spark, gold_path, f"{root}/serving", as_of_year or current_year())
 
 
 def gold_analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the layers, then write the tier statistics and the top-100 report."""
+    """Store gold movie analytics, then write the tier statistics and the top-100 report."""
     root, gold_path = _stored_gold(spark, source_dir)
     return reports.gold_analytics_report(spark, gold_path, f"{root}/report")
 
 
-def dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the layers and extracts, then read the chart series back from JSON."""
+def dashboard_data(spark: SparkSession, source_dir: str, as_of_year: int | None = None) -> DataFrame:
+    """Store gold movie analytics and the extracts, then read the chart series back from JSON."""
     root, gold_path = _stored_gold(spark, source_dir)
-    year = current_year()
+    year = as_of_year or current_year()
     reports.serving_extracts(spark, gold_path, f"{root}/serving", year)
     return reports.dashboard_data(spark, f"{root}/serving", year)
 
@@ -355,21 +356,21 @@ def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
     root, gold_path = _stored_gold(spark, source_dir)
     namespace, where = _catalog_space(spark, "gold")
     name = f"{namespace}.movie_analytics"
-    catalog.replace_table(spark.read.parquet(gold_path), name, f"{where}/movie_analytics")
+    catalog.create_table_over(spark, name, gold_path, spark.read.parquet(gold_path).schema)
     return catalog.describe_table(spark, name)
 
 
 def register_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then register the seven layer tables in a new namespace."""
-    root, _ = _stored_gold(spark, source_dir)
-    return catalog.register_layers(spark, root, unique_name("layers"), fresh_dir(spark, "catalog"))
+    root = _stored_layers(spark, source_dir)
+    return catalog.register_layers(spark, root, unique_name("layers"), fresh_dir(spark, "catalog"), copy=False)
 
 
 def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tables of a new namespace after the layer tables were registered."""
-    root, _ = _stored_gold(spark, source_dir)
+    root = _stored_layers(spark, source_dir)
     namespace = unique_name("layers")
-    catalog.register_layers(spark, root, namespace, fresh_dir(spark, "catalog"))
+    catalog.register_layers(spark, root, namespace, fresh_dir(spark, "catalog"), copy=False)
     return catalog.list_tables(spark, namespace)
 
 
@@ -474,7 +475,7 @@ def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then copy every layer table to a second root."""
-    root, _ = _stored_gold(spark, source_dir)
+    root = _stored_layers(spark, source_dir)
     return publish.publish_layers(spark, root, fresh_dir(spark, "published"))
 
 
@@ -505,13 +506,13 @@ def links_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings, their mean and distinct raters per calendar year of rating."""
     ratings = layers.silver_frames(spark, source_dir)["ratings"]
-    return _steady(aggregates.rating_activity_by_year(ratings), "avg_rating")
+    return aggregates.rating_activity_by_year(ratings)
 
 
 def genome_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genome tag: movies scored, movies where it is relevant, mean relevance."""
     scores, names = read_raw(spark, source_dir, "genome_scores"), read_raw(spark, source_dir, "genome_tags")
-    return _steady(tags.genome_tag_coverage(scores, names), "mean_relevance")
+    return tags.genome_tag_coverage(scores, names)
 
 
 def most_active_users(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
@@ -519,7 +520,7 @@ def most_active_users(spark: SparkSession, source_dir: str, k: int = 100) -> Dat
     profile = aggregates.user_rating_profile(read_raw(spark, source_dir, "ratings"))
     order = [F.col("rating_rows").desc(), F.col("userId").asc()]
     top = ranking.top_k(profile, order, k).select("position", "userId", "rating_rows", "num_ratings", "avg_rating", "movies")
-    return _steady(top, "avg_rating").orderBy("position")
+    return top.orderBy("position")
 
 
 def tag_genre_affinity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,6 @@ WITH profile AS (
     GROUP BY userId
 )
 SELECT CAST(row_number() OVER (ORDER BY rating_rows DESC, userId) AS INTEGER) AS position,
-       userId, rating_rows, num_ratings, CASE WHEN avg_rating IS NULL OR isnan(avg_rating) OR avg_rating = 0 OR abs(9 - floor(log10(abs(avg_rating)))) > 300 THEN avg_rating WHEN 9 - floor(log10(abs(avg_rating))) >= 0 THEN round(avg_rating * power(10, 9 - floor(log10(abs(avg_rating))))) / power(10, 9 - floor(log10(abs(avg_rating)))) ELSE round(avg_rating / power(10, floor(log10(abs(avg_rating))) - 9)) * power(10, floor(log10(abs(avg_rating))) - 9) END AS avg_rating, movies
+       userId, rating_rows, num_ratings, avg_rating AS avg_rating, movies
 FROM profile
 QUALIFY position <= 100

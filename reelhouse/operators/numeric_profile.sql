@@ -1,60 +1,35 @@
 -- Count, mean and sample standard deviation of each numeric raw column; NaN skipped like null.
-SELECT 'movies' AS table_name, 'movieId' AS column_name, CAST(count(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS stddev
-FROM movies
-UNION ALL
-SELECT 'ratings' AS table_name, 'userId' AS column_name, CAST(count(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9) END AS stddev
-FROM ratings
-UNION ALL
-SELECT 'ratings' AS table_name, 'movieId' AS column_name, CAST(count(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS stddev
-FROM ratings
-UNION ALL
-SELECT 'ratings' AS table_name, 'rating' AS column_name, CAST(count(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END)))) - 9) END AS stddev
-FROM ratings
-UNION ALL
-SELECT 'ratings' AS table_name, 'timestamp' AS column_name, CAST(count(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9) END AS stddev
-FROM ratings
-UNION ALL
-SELECT 'tags' AS table_name, 'userId' AS column_name, CAST(count(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(userId AS DOUBLE)) THEN NULL ELSE CAST(userId AS DOUBLE) END)))) - 9) END AS stddev
-FROM tags
-UNION ALL
-SELECT 'tags' AS table_name, 'movieId' AS column_name, CAST(count(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS stddev
-FROM tags
-UNION ALL
-SELECT 'tags' AS table_name, 'timestamp' AS column_name, CAST(count(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(timestamp AS DOUBLE)) THEN NULL ELSE CAST(timestamp AS DOUBLE) END)))) - 9) END AS stddev
-FROM tags
-UNION ALL
-SELECT 'links' AS table_name, 'movieId' AS column_name, CAST(count(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS stddev
-FROM links
-UNION ALL
-SELECT 'links' AS table_name, 'imdbId' AS column_name, CAST(count(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(imdbId AS DOUBLE)) THEN NULL ELSE CAST(imdbId AS DOUBLE) END)))) - 9) END AS stddev
-FROM links
-UNION ALL
-SELECT 'links' AS table_name, 'tmdbId' AS column_name, CAST(count(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tmdbId AS DOUBLE)) THEN NULL ELSE CAST(tmdbId AS DOUBLE) END)))) - 9) END AS stddev
-FROM links
-UNION ALL
-SELECT 'genome_tags' AS table_name, 'tagId' AS column_name, CAST(count(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9) END AS stddev
-FROM genome_tags
-UNION ALL
-SELECT 'genome_scores' AS table_name, 'movieId' AS column_name, CAST(count(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(movieId AS DOUBLE)) THEN NULL ELSE CAST(movieId AS DOUBLE) END)))) - 9) END AS stddev
-FROM genome_scores
-UNION ALL
-SELECT 'genome_scores' AS table_name, 'tagId' AS column_name, CAST(count(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(tagId AS DOUBLE)) THEN NULL ELSE CAST(tagId AS DOUBLE) END)))) - 9) END AS stddev
-FROM genome_scores
-UNION ALL
-SELECT 'genome_scores' AS table_name, 'relevance' AS column_name, CAST(count(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) AS BIGINT) AS count,
-       CASE WHEN avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) IS NULL OR isnan(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)) OR avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END))))) > 300 THEN avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) WHEN 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) >= 0 THEN round(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) * power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END))))) ELSE round(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) / power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(avg(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) - 9) END AS mean, CASE WHEN stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) IS NULL OR isnan(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)) OR stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) = 0 OR abs(9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END))))) > 300 THEN stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) WHEN 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) >= 0 THEN round(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) * power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))))) / power(10, 9 - floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END))))) ELSE round(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END) / power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) - 9)) * power(10, floor(log10(abs(stddev_samp(CASE WHEN isnan(CAST(relevance AS DOUBLE)) THEN NULL ELSE CAST(relevance AS DOUBLE) END)))) - 9) END AS stddev
-FROM genome_scores
+WITH cells AS (
+    SELECT 'movies' AS table_name, 'movieId' AS column_name, CAST(movieId AS DOUBLE) AS v FROM movies
+    UNION ALL
+    SELECT 'ratings' AS table_name, 'userId' AS column_name, CAST(userId AS DOUBLE) AS v FROM ratings
+    UNION ALL
+    SELECT 'ratings' AS table_name, 'movieId' AS column_name, CAST(movieId AS DOUBLE) AS v FROM ratings
+    UNION ALL
+    SELECT 'ratings' AS table_name, 'rating' AS column_name, CAST(rating AS DOUBLE) AS v FROM ratings
+    UNION ALL
+    SELECT 'ratings' AS table_name, 'timestamp' AS column_name, CAST(timestamp AS DOUBLE) AS v FROM ratings
+    UNION ALL
+    SELECT 'tags' AS table_name, 'userId' AS column_name, CAST(userId AS DOUBLE) AS v FROM tags
+    UNION ALL
+    SELECT 'tags' AS table_name, 'movieId' AS column_name, CAST(movieId AS DOUBLE) AS v FROM tags
+    UNION ALL
+    SELECT 'tags' AS table_name, 'timestamp' AS column_name, CAST(timestamp AS DOUBLE) AS v FROM tags
+    UNION ALL
+    SELECT 'links' AS table_name, 'movieId' AS column_name, CAST(movieId AS DOUBLE) AS v FROM links
+    UNION ALL
+    SELECT 'links' AS table_name, 'imdbId' AS column_name, CAST(imdbId AS DOUBLE) AS v FROM links
+    UNION ALL
+    SELECT 'links' AS table_name, 'tmdbId' AS column_name, CAST(tmdbId AS DOUBLE) AS v FROM links
+    UNION ALL
+    SELECT 'genome_tags' AS table_name, 'tagId' AS column_name, CAST(tagId AS DOUBLE) AS v FROM genome_tags
+    UNION ALL
+    SELECT 'genome_scores' AS table_name, 'movieId' AS column_name, CAST(movieId AS DOUBLE) AS v FROM genome_scores
+    UNION ALL
+    SELECT 'genome_scores' AS table_name, 'tagId' AS column_name, CAST(tagId AS DOUBLE) AS v FROM genome_scores
+    UNION ALL
+    SELECT 'genome_scores' AS table_name, 'relevance' AS column_name, CAST(relevance AS DOUBLE) AS v FROM genome_scores
+),
+clean AS (SELECT table_name, column_name, CASE WHEN NOT isnan(v) THEN v END AS v FROM cells)
+SELECT table_name, column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS stddev
+FROM clean GROUP BY table_name, column_name

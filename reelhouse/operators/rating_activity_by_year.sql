@@ -6,7 +6,7 @@ WITH dated AS (
     WHERE timestamp IS NOT NULL
 )
 SELECT year, CAST(count(*) AS BIGINT) AS rating_rows, CAST(count(rating) AS BIGINT) AS num_ratings,
-       CASE WHEN avg(rating) IS NULL OR isnan(avg(rating)) OR avg(rating) = 0 OR abs(9 - floor(log10(abs(avg(rating))))) > 300 THEN avg(rating) WHEN 9 - floor(log10(abs(avg(rating)))) >= 0 THEN round(avg(rating) * power(10, 9 - floor(log10(abs(avg(rating)))))) / power(10, 9 - floor(log10(abs(avg(rating))))) ELSE round(avg(rating) / power(10, floor(log10(abs(avg(rating)))) - 9)) * power(10, floor(log10(abs(avg(rating)))) - 9) END AS avg_rating,
+       avg(rating) AS avg_rating,
        CAST(count(DISTINCT userId) AS BIGINT) AS raters
 FROM dated
 GROUP BY year

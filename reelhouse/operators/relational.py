@@ -70,12 +70,6 @@ def join_left_stats(movies: DataFrame, stats: DataFrame) -> DataFrame:
     return _join(movies, stats, "left")
 
 
-def join_left_events(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every movie joined to each of its raw rating rows (one-to-many)."""
-    r = ratings.select(F.col("movieId").alias("_r_movieId"), F.col("rating"))
-    return movies.join(r, F.col("movieId") == F.col("_r_movieId"), "left").drop("_r_movieId")
-
-
 def lookup_with_default(movies: DataFrame, stats: DataFrame, default: float = 0.0) -> DataFrame:
     """Every movie with its statistics; a miss gives ``default`` for each of them."""
     joined = join_left_stats(movies, stats)

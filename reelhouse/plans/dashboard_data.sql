@@ -33,7 +33,7 @@ year_stats AS (
     GROUP BY year_num
 ),
 year_trend AS (
-    SELECT year, movie_count, round_even((CASE WHEN avg_rating IS NULL OR isnan(avg_rating) OR avg_rating = 0 OR abs(9 - floor(log10(abs(avg_rating)))) > 300 THEN avg_rating WHEN 9 - floor(log10(abs(avg_rating))) >= 0 THEN round(avg_rating * power(10, 9 - floor(log10(abs(avg_rating))))) / power(10, 9 - floor(log10(abs(avg_rating)))) ELSE round(avg_rating / power(10, floor(log10(abs(avg_rating))) - 9)) * power(10, floor(log10(abs(avg_rating))) - 9) END) * 100, 0) / 100 AS avg_rating, total_ratings FROM year_stats
+    SELECT year, movie_count, round_even((avg_rating) * 100, 0) / 100 AS avg_rating, total_ratings FROM year_stats
 ),
 top20 AS (
     SELECT row_number() OVER (ORDER BY avg_rating DESC, movieId) AS rank,

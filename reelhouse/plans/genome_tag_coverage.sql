@@ -8,5 +8,5 @@ WITH per_tag AS (
     GROUP BY tagId
 )
 SELECT t.tagId, t.tag, coalesce(p.movies_scored, 0) AS movies_scored, coalesce(p.movies_relevant, 0) AS movies_relevant,
-       CASE WHEN p.mean_relevance IS NULL OR isnan(p.mean_relevance) OR p.mean_relevance = 0 OR abs(9 - floor(log10(abs(p.mean_relevance)))) > 300 THEN p.mean_relevance WHEN 9 - floor(log10(abs(p.mean_relevance))) >= 0 THEN round(p.mean_relevance * power(10, 9 - floor(log10(abs(p.mean_relevance))))) / power(10, 9 - floor(log10(abs(p.mean_relevance)))) ELSE round(p.mean_relevance / power(10, floor(log10(abs(p.mean_relevance))) - 9)) * power(10, floor(log10(abs(p.mean_relevance))) - 9) END AS mean_relevance
+       p.mean_relevance AS mean_relevance
 FROM genome_tags t LEFT JOIN per_tag p ON t.tagId = p.tagId

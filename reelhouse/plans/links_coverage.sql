@@ -1,6 +1,8 @@
 -- External-id coverage of the catalog and tmdb ids shared by several linked catalog movies.
 WITH ids AS (SELECT DISTINCT movieId FROM movies),
-holders AS (SELECT tmdbId, count(*) AS n FROM links WHERE tmdbId IS NOT NULL GROUP BY tmdbId),
+holders AS (
+    SELECT tmdbId, count(DISTINCT movieId) AS n FROM links JOIN ids USING (movieId) WHERE tmdbId IS NOT NULL GROUP BY tmdbId
+),
 rows AS (
     SELECT i.movieId, l.movieId AS linked, l.imdbId, l.tmdbId, h.n
     FROM ids i

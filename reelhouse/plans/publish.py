@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans.layers import LAYERS
 from reelhouse.sources.files import list_dir, path_exists
-from reelhouse.sources.raw import read_raw
+from reelhouse.sources.raw import read_stored
 
 LOG = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def _copy(spark: SparkSession, df: DataFrame, dst: str) -> int:
 
 
 def land_raw_files(spark: SparkSession, source_dir: str, dst_root: str, inputs: list[str] | None = None) -> DataFrame:
-    """Land each raw input unchanged under ``<dst_root>/bronze/raw/<input>``.
+    """Land each raw input with its own columns under ``<dst_root>/bronze/raw/<input>``.
 
     No stamp, cleaning or deduplication.  Returns ``table_name, row_count``
     counted on the landed copy.
@@ -34,7 +34,7 @@ def land_raw_files(spark: SparkSession, source_dir: str, dst_root: str, inputs:
     rows = []
     for name in inputs or RAW_INPUTS:
         dst = f"{dst_root.rstrip('/')}/bronze/raw/{name}"
-        rows.append((name, _copy(spark, read_raw(spark, source_dir, name), dst)))
+        rows.append((name, _copy(spark, read_stored(spark, source_dir, name), dst)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

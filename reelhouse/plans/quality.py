@@ -11,15 +11,12 @@ def links_coverage(movies: DataFrame, links: DataFrame) -> DataFrame:
     tmdb id, how many tmdb ids are shared by several linked catalog movies, and
     how many linked catalog movies share one.
 
-    Each link row is annotated with the number of links rows holding the same
-    tmdb id, then a single global aggregate counts everything.
+    Only links of catalog movies count: an id that a catalog movie shares with an
+    unknown movie is not shared in the catalog.
     """
-    ids = movies.select("movieId").distinct()
-    per_tmdb = links.where(F.col("tmdbId").isNotNull()).groupBy("tmdbId").agg(F.count(F.lit(1)).alias("_holders"))
-    linked = links.join(per_tmdb, "tmdbId", "left").select(
-        "movieId", "imdbId", "tmdbId", F.lit(True).alias("_linked"), "_holders"
-    )
-    rows = ids.join(linked, "movieId", "left")
+    rows = movies.select("movieId").distinct().join(links.withColumn("_linked", F.lit(True)), "movieId", "left")
+    per_tmdb = rows.where(F.col("tmdbId").isNotNull()).groupBy("tmdbId").agg(F.count_distinct("movieId").alias("_holders"))
+    rows = rows.join(per_tmdb, "tmdbId", "left")
     shared = F.col("_holders") > F.lit(1)
     return rows.agg(
         F.count(F.lit(1)).alias("catalog_movies"),

@@ -3,14 +3,14 @@ serving extracts and the dashboard's chart series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelhouse.functions.numbers import round_half_even, round_significant
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import filter_recent_years
-from reelhouse.session import ensure_checkpoint_dir, unique_name
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources.csv import csv_sink_single
 from reelhouse.sources.extracts import json_array_scan, json_array_sink
 from reelhouse.sources.files import path_exists
@@ -127,24 +127,28 @@ def extract_frames(gold: DataFrame, as_of_year: int) -> dict[str, DataFrame]:
     }
 
 
+def write_extract(rows: DataFrame, name: str, out_dir: str) -> None:
+    """Write one extract as ``<name>.csv``, with a header, and ``<name>.json``, an array of records."""
+    order, fields = EXTRACT_LAYOUT[name]
+    csv_sink_single(rows, f"{out_dir}/{name}.csv", list(order), fields)
+    json_array_sink(rows, f"{out_dir}/{name}.json", order, fields)
+
+
 def serving_extracts(spark: SparkSession, gold_path: str, out_dir: str, as_of_year: int) -> DataFrame:
     """Write the three extracts as ``<name>.csv`` and ``<name>.json`` under ``out_dir``.
 
     Fails before writing anything when the stored gold table is missing.
     Extract rows are fully ordered (ties broken by movie id, year or tier), so
-    the CSV and JSON files hold the same rows in the same order; the CSV write
-    counts them as it writes.
+    the CSV and JSON files hold the same rows in the same order.
     """
     if not path_exists(spark, gold_path):
         raise FileNotFoundError(f"gold movie analytics not found at {gold_path}")
     gold = spark.read.parquet(gold_path)
     rows = []
     for name, df in extract_frames(gold, as_of_year).items():
-        order, fields = EXTRACT_LAYOUT[name]
-        seen = Observation(unique_name(f"{name}_rows"))
-        csv_sink_single(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}.csv", list(order), fields)
-        json_array_sink(df, f"{out_dir}/{name}.json", order, fields)
-        rows.append((name, int(seen.get["rows"])))
+        write_extract(df, name, out_dir)
+        # Counted from the stored file: a retried task cannot count twice.
+        rows.append((name, json_array_scan(spark, f"{out_dir}/{name}.json", EXTRACT_RECORDS[name]).count()))
     return spark.createDataFrame(rows, "extract_name string, row_count bigint")
 
 
@@ -162,6 +166,9 @@ YEAR_RECORD = StructType(
 )
 
 
+EXTRACT_RECORDS = {"top_movies": TOP_MOVIES_RECORD, "rating_distribution": TIER_RECORD, "year_analysis": YEAR_RECORD}
+
+
 def _scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path_exists(spark, path):
         return json_array_scan(spark, path, schema)
@@ -208,19 +215,16 @@ def dashboard_data(spark: SparkSession, extracts_dir: str, as_of_year: int) -> D
 def gold_analytics_report(spark: SparkSession, gold_path: str, out_dir: str, min_ratings: int = 100, k: int = 100) -> DataFrame:
     """Tier statistics and the top-``k`` ranking over stored gold analytics.
 
-    Writes ``tier_stats.csv`` and ``top_movies.csv`` (``movieId, title,
-    avg_rating, num_ratings`` in rank order) under ``out_dir`` and returns the
-    ranking with positions.  The ten-row display cut is the first ten rows.
+    Writes ``tier_stats.csv``, ``top_movies.csv`` (``movieId, title, avg_rating,
+    num_ratings`` in rank order) and ``top_movies_display.csv`` (its first ten
+    rows) under ``out_dir`` and returns the ranking with positions.
     """
     ensure_checkpoint_dir(spark)
     gold = spark.read.parquet(gold_path)
     stats = aggregates.tier_stats(gold)
     csv_sink_single(stats, f"{out_dir}/tier_stats.csv", [F.col("rating_tier").asc_nulls_last()])
     ranked = ranking.top_movies(gold, min_ratings, k).checkpoint()
-    csv_sink_single(
-        ranked,
-        f"{out_dir}/top_movies.csv",
-        ["position"],
-        ["movieId", "title", "avg_rating", "num_ratings"],
-    )
+    fields = ["movieId", "title", "avg_rating", "num_ratings"]
+    csv_sink_single(ranked, f"{out_dir}/top_movies.csv", ["position"], fields)
+    csv_sink_single(ranked.where(F.col("position") <= 10), f"{out_dir}/top_movies_display.csv", ["position"], fields)
     return ranked

@@ -22,6 +22,11 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_parquet_typed(spark, input_path(source_dir, name), RAW_SCHEMAS[name])
 
 
+def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Any stored input with all the columns and types that it has."""
+    return spark.read.parquet(input_path(source_dir, name))
+
+
 def read_topic_log(spark: SparkSession, source_dir: str, name: str = "topic_messages") -> DataFrame:
     """A stored topic log: records with key, value, topic, partition, offset, timestamp."""
     return spark.read.parquet(input_path(source_dir, name))
@@ -32,12 +37,6 @@ def ratings_nan_as_null(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rating", nan_to_null("rating"))
 
 
-# The per-file offsets table has one small row per input file; it is
-# broadcast when the file count is at most this many, so the large side is
-# never shuffled by file (one file may hold a large share of all rows).
-BROADCAST_FILE_LIMIT = 200_000
-
-
 def _stored_parts(df: DataFrame):
     """Rows tagged with their stored unit and their index inside it."""
     meta = F.col("_metadata")
@@ -76,14 +75,15 @@ def with_stored_position(df: DataFrame, name: str = "position", limit: int | Non
     if limit is not None:
         starts = starts.where(F.col("_start") < F.lit(limit))
         if local is not None:
-            # Parquet: only the files that start before the limit are read
-            # again; a filter on the file path prunes the others from the
-            # scan.  The list is part of the file listing, so it is bounded by
-            # the number of files.  (Split-order positions depend on how
-            # files are packed into tasks, so other formats are not pruned.)
-            needed = sorted({r["_file"] for r in starts.select("_file").collect()})
-            tagged = tagged.where(F.col("_file").isin(needed))
-    if len(df.inputFiles()) <= BROADCAST_FILE_LIMIT:
+            # Parquet: the offsets are gathered once, as many rows as there are
+            # files before the limit, and only those files are read again: a
+            # filter on the file path prunes the others from the scan.
+            # (Split-order positions depend on how files are packed into tasks,
+            # so other formats are not pruned.)
+            needed = starts.collect()
+            tagged = tagged.where(F.col("_file").isin([r["_file"] for r in needed]))
+            starts = df.sparkSession.createDataFrame(needed, starts.schema)
+        # Every file before the limit holds some of its rows, so this is small.
         starts = F.broadcast(starts)
     joined = tagged.join(starts, unit)
     offset = local if local is not None else F.col("_row") - F.col("_first")

@@ -33,9 +33,6 @@ def test_joins_keep_movies_as_the_preserved_side(spark):
     assert left == {1: 2, 2: 0, 3: None}
     filled = {r["movieId"]: (r["avg_rating"], r["num_ratings"]) for r in rel.lookup_with_default(movies, stats).collect()}
     assert filled == {1: (3.5, 2), 2: (0.0, 0), 3: (0.0, 0)}
-    events = rel.join_left_events(movies, _ratings(spark))
-    assert events.count() == 2 * 3 + 1 + 1  # two copies of movie 1 with 3 rows each, movie 2 once, movie 3 unmatched
-    assert events.where(F.col("movieId") == 9).count() == 0
 
 
 def test_unnest_and_projection_helpers(spark):
