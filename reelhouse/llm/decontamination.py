@@ -22,7 +22,7 @@ from reelhouse.llm.text_bytes import ALPHANUMERIC, Texts, rows_of, slices, sums_
 #: Text of one block of the benchmark, which is sent to every task; a larger benchmark takes several blocks.
 BLOCK_BYTES = 32 << 20
 #: Training text that one index covers.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 @dataclass
