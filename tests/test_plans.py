@@ -99,7 +99,8 @@ def test_prefix_reads_only_the_files_it_needs(spark, tmp_path):
     spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").repartition(10).write.parquet(folder)
     head = head_in_stored_order(spark.read.parquet(folder), 1)
     assert [r["position"] for r in head.collect()] == [1]
-    assert sorted(_scan_file_counts(head)) == [1, 10]
+    # The rows of all ten files are counted once, before; the plan itself reads one file.
+    assert _scan_file_counts(head) == [1]
 
 
 def test_topic_reads_prune_other_topics(spark):
