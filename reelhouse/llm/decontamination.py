@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.fm_index import FMIndex
-from reelhouse.llm.rows import carry, narrow, restore
+from reelhouse.llm.rows import carry, in_small_batches, narrow, restore
 from reelhouse.llm.text_bytes import ALPHANUMERIC, Texts, rows_of, slices, sums_between
 
 #: Text of one block of the benchmark, which is sent to every task; a larger benchmark takes several blocks.
@@ -148,7 +148,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, words: int
     empty texts have no words.  Hits of items without an id count, but have no
     entry in ``items``.
     """
-    out = narrow(docs).withColumns(
+    out = narrow(in_small_batches(docs)).withColumns(
         {
             "spans": F.array().cast("array<struct<start: long, end: long>>"),
             "items": F.array().cast("array<string>"),

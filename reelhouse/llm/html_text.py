@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import crf
 from reelhouse.llm.html_training import MAIN_MARK, labelled_pages
+from reelhouse.llm.rows import in_small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style template noscript svg iframe object".split())
@@ -193,5 +194,5 @@ def extract_main_text(pages: DataFrame, model: crf.ChainModel | None = None) ->
                     texts.append("\n".join(b[0] for b, main in zip(blocks, labels[a : a + len(blocks)]) if main))
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
-    found = pages.select(F.col("page_id").cast("long"), "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    found = in_small_batches(pages).select(F.col("page_id").cast("long"), "url", "html").mapInPandas(run, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import Texts, slices, sums_between
 
 #: Code lengths are kept as whole numbers of this part of a bit, so that their sums are exact.
@@ -95,7 +96,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel | None:
     in use, which the languages bound, not the corpus.  None without any text.
     """
     counts = (
-        docs.where("lang is not null and text <> ''")
+        in_small_batches(docs).where("lang is not null and text <> ''")
         .select("lang", "text")
         .mapInArrow(_count, "lang string, gram int, n long")
         .groupBy("lang", "gram")
@@ -144,6 +145,6 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 )
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), "text", has_letter.alias("has_letter")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text", has_letter.alias("has_letter")).mapInArrow(
         run, "doc_id long, lang_pred string, score double"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.graph import stored
-from reelhouse.llm.rows import carry, narrow, restore
+from reelhouse.llm.rows import carry, in_small_batches, narrow, restore
 from reelhouse.llm.text_bytes import NOT_SPACE, STARTS_CHARACTER, Texts, rows_of, slices, sums_between
 
 #: Keys of one filter shard, about 2.5 bytes each.
@@ -175,7 +175,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5
     and ``n_dropped``.  Rows without an id keep all lines and are not counted as
     holders; rows that share an id count as one document.
     """
-    docs = narrow(docs)
+    docs = narrow(in_small_batches(docs))
     references = stored(line_references(docs, min_chars), "line-references")
     frequent = stored(frequent_lines(references, min_docs), "frequent-lines")
     drops = stored(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import connected_components, stored
+from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import NOT_SPACE, Texts, mix, rows_of, slices, sums_between, windows
 
 BANDS, BAND_SIZE = 48, 8
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     searched, so no link is lost.  At a similarity of exactly 0.85 the bands
     miss a pair with a probability of 2e-7.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     signatures = stored(
         docs.mapInArrow(
             _signatures(shingle_words),

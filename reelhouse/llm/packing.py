@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import stored
+from reelhouse.llm.rows import in_small_batches
 
 #: Pre-tokenization pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +43,7 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             counts = [len(encoder.encode_to_numpy(t)) if t else 0 for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": counts})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_tokens long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_tokens long")
 
 
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import crf
+from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import (
     NOT_SPACE,
     STARTS_CHARACTER,
@@ -130,7 +131,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TR
     """
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +181,7 @@ def measure_quality(docs: DataFrame, model: crf.ChainModel | None, min_content:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *_COUNTS, "base_failed", "content_share", "kept"])
 
     counts = ", ".join(f"{c} long" for c in _COUNTS)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, f"doc_id long, {counts}, base_failed boolean, content_share double, kept boolean"
     )
 
@@ -194,4 +195,4 @@ def keep_good_documents(docs: DataFrame, model: crf.ChainModel | None, min_conte
                 m = Measured(Texts.of(part.column("text")))
                 yield part.filter(pa.array(~m.base_failed & (m.content_share(model) >= min_content)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)

@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 CARRIED = "carried columns"
 
 
+#: Rows that travel to Python at once; Spark's default of 10,000 suits short rows, not whole texts.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows; from now on the session sends at most :data:`BATCH_ROWS` to Python at once."""
+    conf = texts.sparkSession.conf
+    rows = int(conf.get(_BATCH_SETTING))
+    if rows <= 0 or rows > BATCH_ROWS:
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return texts
+
+
 def narrow(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long, ``text``, and the carried columns if :func:`carry` packed them."""
     return docs.select(F.col("doc_id").cast("long"), "text", *[f"`{CARRIED}`" for c in docs.columns if c == CARRIED])

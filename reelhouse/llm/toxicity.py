@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import stored
+from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import ALPHANUMERIC, NOT_SPACE, Texts, mix, rows_of, slices, sums_between
 
 #: Labelled documents that the model is trained on, at most.
@@ -179,7 +180,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample"
+        in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample"
     )
     lexicon = _learn_lexicon(sample)
     vectors = sample.select("doc_id", "text", "toxic").mapInArrow(
@@ -205,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     Null and empty texts are scored like any text without words.  Without a
     model every score is 0.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     vectors = docs.mapInArrow(_features(model.lexicon, False), "doc_id long, toxic double, features array<double>")
