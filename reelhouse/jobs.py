@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import unnest_valid_genres
-from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants
+from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants, viewers
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
 from reelhouse.sources.raw import head_in_stored_order, read_raw, read_stored
-from reelhouse.streaming import ingest
+from reelhouse.streaming import current, ingest
 from reelhouse.tables import catalog, versioned
 
 PROFILED_INPUTS = ["movies", "ratings", "tags", "links", "genome_tags", "genome_scores"]
@@ -314,11 +314,21 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append a movies table to itself once; every row then occurs twice as often."""
+    """Append a movies table to itself once, as a new version; every row then occurs twice as often."""
     namespace, where = _catalog_space(spark, "tables")
     name = f"{namespace}.movies_copy"
-    table = catalog.replace_table(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
-    return catalog.append_table(table, name)
+    table = versioned.register_versioned(read_raw(spark, source_dir, "movies"), name, f"{where}/movies_copy")
+    return versioned.append_to(table, name)
+
+
+def restore_table(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
+    """Undo a mistaken load: append gold movie analytics to itself, then restore ``version`` by table name."""
+    namespace, where = _catalog_space(spark, "gold")
+    name = f"{namespace}.gold_movie_analytics"
+    table = versioned.register_versioned(_gold(spark, source_dir), name, f"{where}/gold_movie_analytics")
+    versioned.append_to(table, name)
+    restored = versioned.restore_table(spark, name, version)
+    return restored.select("movieId", "title", "year", "avg_rating", "num_ratings", "rating_tier")
 
 
 def append_evolving(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
@@ -375,16 +385,15 @@ def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_versioning_demo(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """History, self-append, as-of read and a wider append on gold movie analytics."""
-    root, gold_path = _stored_gold(spark, source_dir)
-    location = f"{root}/versioned/gold_movie_analytics"
-    first = versioned.versioned_replace(spark.read.parquet(gold_path), location)
-    registered = versioned.table_history(spark, location).where(F.col("version") == first).first()["rows_added"]
-    versioned.versioned_append(versioned.read_current(spark, location), location)
-    if versioned.read_as_of(spark, location, first).count() != registered:
+    """History, self-append, as-of read and a wider append on the registered gold movie analytics table."""
+    namespace, where = _catalog_space(spark, "gold")
+    name, location = f"{namespace}.gold_movie_analytics", f"{where}/gold_movie_analytics"
+    table = versioned.register_versioned(_gold(spark, source_dir), name, location)
+    registered = versioned.table_history(spark, location).first()["total_rows"]
+    doubled = versioned.append_to(table, name)
+    if versioned.read_as_of(spark, location, 1).count() != registered:
         raise RuntimeError("version 1 changed after a later load")
-    current = versioned.read_current(spark, location)
-    versioned.versioned_append(current.withColumn("last_updated", update_stamp(at)), location, evolve=True)
+    versioned.append_to(doubled.withColumn("last_updated", update_stamp(at)), name, evolve=True)
     return versioned.table_history(spark, location)
 
 
@@ -441,6 +450,12 @@ def streamed_gold_movie_analytics(spark: SparkSession, source_dir: str) -> DataF
     return gold.select("movieId", "title", "avg_rating", "num_ratings", "rating_tier")
 
 
+def stream_current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's current rating per movie, streamed from the stored topic; unusable messages are set aside."""
+    namespace, where = _catalog_space(spark, "current")
+    return current.store_current_ratings(spark, namespace, where, log_dir=source_dir, file_glob=TOPIC_LOG_FILE)
+
+
 def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
     """Publish every movies row and the ratings rows as JSON messages to a new log."""
     log_dir = fresh_dir(spark, "topics")
@@ -485,6 +500,18 @@ def scheduled_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.scheduled_flow(spark, source_dir, root, f"{root}/topics", unique_name("flow"))
 
 
+def full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    at: dt.datetime | None = None,
+    as_of_year: int | None = None,
+    dst_root: str | None = None,
+) -> DataFrame:
+    """Build and publish all layers, then write the report, the serving extracts and the chart series."""
+    target = dst_root or fresh_dir(spark, "published")
+    return flow.full_refresh(spark, source_dir, fresh_dir(spark, "layers"), target, as_of_year or current_year(), at)
+
+
 # ---------------------------------------------------------------- tag analytics
 
 
@@ -527,3 +554,32 @@ def tag_genre_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each genre, the five normalised user tags applied most often to its movies."""
     movie_genres = unnest_valid_genres(read_raw(spark, source_dir, "movies").select("movieId", "genres"))
     return tags.tag_genre_affinity(layers.silver_frames(spark, source_dir)["tags"], movie_genres)
+
+
+def movie_tag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per movie, its user tags with their uses, beside its ten most relevant genome tags."""
+    inputs = [read_raw(spark, source_dir, name) for name in ("tags", "genome_scores", "genome_tags")]
+    return tags.movie_tag_summary(*inputs)
+
+
+# ---------------------------------------------------------------- viewers and data quality
+
+
+def genre_rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How ratings spread over the star values, per genre and year of rating."""
+    return viewers.genre_rating_distribution(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"))
+
+
+def viewer_genre_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much and how well each user rates each genre, compared with all they rate."""
+    return viewers.viewer_genre_preferences(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"))
+
+
+def trending_movies(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` movies that gained the most raters over the month before."""
+    return viewers.trending_movies(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"), k)
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values, repeated keys, unknown references and values out of range in the raw tables."""
+    return quality.data_quality_report({name: read_stored(spark, source_dir, name) for name in PROFILED_INPUTS})

@@ -176,6 +176,10 @@ def _scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.createDataFrame([], StructType(fields + schema.fields))
 
 
+#: Chart series of the dashboard.
+CHARTS = ["top_movies", "tier_share", "year_trend"]
+
+
 def dashboard_data(spark: SparkSession, extracts_dir: str, as_of_year: int) -> DataFrame:
     """Long chart series ``chart, label, value, position`` from the JSON extracts.
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.numbers import nan_to_null
+from reelhouse.functions.text import normalize_tag
 from reelhouse.operators.ranking import top_k
 
 
@@ -79,3 +81,23 @@ def tag_genre_affinity(silver_tags: DataFrame, movie_genres: DataFrame, k: int =
     w = Window.partitionBy("genre").orderBy(F.col("uses").desc(), F.col("tag").asc())
     ranked = per_genre.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     return ranked.select("genre", "rank", "tag", "uses", "movies")
+
+
+def movie_tag_summary(tags: DataFrame, genome_scores: DataFrame, genome_tags: DataFrame, k: int = 10) -> DataFrame:
+    """Per movie, its normalised user tags with their uses, beside its ``k`` most relevant genome tags.
+
+    A text that is only a genome tag has 0 uses; one that is only a user tag has
+    no relevance.  Blank tags, and scores that are no number, are left out.
+    """
+    named = genome_tags.select("tagId", normalize_tag("tag").alias("tag")).where("tag <> ''").dropDuplicates(["tagId"])
+    order = Window.partitionBy("movieId").orderBy(F.col("relevance").desc(), "tagId")
+    top = (
+        genome_scores.where(nan_to_null("relevance").isNotNull())
+        .join(named, "tagId")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("movieId", "tag", F.lit(0).cast("bigint").alias("uses"), "relevance")
+    )
+    used = tags.groupBy("movieId", normalize_tag("tag").alias("tag")).agg(F.count(F.lit(1)).alias("uses")).where("tag <> ''")
+    both = used.withColumn("relevance", F.lit(None).cast("double")).unionByName(top)
+    return both.groupBy("movieId", "tag").agg(F.sum("uses").alias("uses"), F.max("relevance").alias("relevance"))
