@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import unnest_valid_genres
-from reelhouse.plans import flow, layers, models, publish, quality, reports, tags, variants, viewers
+from reelhouse.plans import flow, layers, models, publish, quality, recommend, reports, tags, variants, viewers
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
@@ -583,3 +583,16 @@ def trending_movies(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values, repeated keys, unknown references and values out of range in the raw tables."""
     return quality.data_quality_report({name: read_stored(spark, source_dir, name) for name in PROFILED_INPUTS})
+
+
+# ---------------------------------------------------------------- recommendations
+
+
+def rating_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's latest rated movie with its rating and the prediction learned from everything else."""
+    return recommend.rating_predictions(read_raw(spark, source_dir, "ratings"))
+
+
+def movie_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` unrated catalog movies with the highest predicted rating."""
+    return recommend.movie_recommendations(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"), k)
