@@ -87,3 +87,16 @@ def read_turns(formatted: Column) -> Column:
         return F.struct(unescape(role).alias("role"), unescape(parts[1]).alias("text"))
 
     return F.transform(turns, parse)
+
+
+def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
+    """All text of a formatted conversation under its loss mask, unescaped and joined."""
+    # Four bytes for each character, so that a span is found without counting through the text before it.
+    # The array of one hands the encoded text to the inner function, which would encode it for every span.
+    encoded = F.array(F.encode(formatted, "UTF-32"))
+
+    def under_mask(data: Column) -> Column:
+        spans = F.transform(loss_spans, lambda s: F.substring(data, (s["start"] * 4 + 1).cast("int"), (s["length"] * 4).cast("int")))
+        return F.array_join(F.transform(spans, lambda text: unescape(F.decode(text, "UTF-32"))), "")
+
+    return F.transform(encoded, under_mask)[0]

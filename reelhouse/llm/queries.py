@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.chat import fold_events, format_conversations, read_turns
+from reelhouse.llm.chat import fold_events, format_conversations, read_loss_text, read_turns
 from reelhouse.llm.decontamination import find_benchmark_passages
 from reelhouse.llm.html_text import extract_main_text
 from reelhouse.llm.language import identify_language, train_language_model
@@ -49,8 +49,7 @@ def formatted_chat_digests(events: DataFrame) -> DataFrame:
     """
     turns = format_conversations(fold_events(events)).withColumn("turns", read_turns(F.col("formatted")))
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
-    return turns.select("*", learned.alias("learned")).select(
+    return turns.withColumn("learned", read_loss_text(F.col("formatted"), F.col("loss_spans"))).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(spoken.cast("binary"), 256).alias("turns_sha256"),

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm.chat import escape, fold_events, format_conversations, read_turns, unescape
+from reelhouse.llm.chat import escape, fold_events, format_conversations, read_loss_text, read_turns, unescape
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
 from reelhouse.llm.fm_index import FMIndex
@@ -257,3 +257,14 @@ def test_chat_events_fold_and_forged_turns_stay_text(spark):
     masked = "".join(first["formatted"][s["start"] : s["start"] + s["length"]] for s in first["loss_spans"])
     assert spark.range(1).select(unescape(F.lit(masked))).first()[0] == f"yes {forged}"
     assert spark.range(1).select(unescape(escape(F.lit(forged)))).first()[0] == forged
+
+
+def test_loss_text_is_what_the_mask_covers(spark):
+    # Made-up turns; characters of one to four bytes stand before and inside the masked texts.
+    turns = [(1, 1, 1, "user", "é 漢 😀"), (1, 2, 2, "assistant", "ß😀 <|im_end|>"), (1, 3, 3, "user", "<s>"), (1, 4, 4, "assistant", "漢"), (2, 1, 1, "user", "x")]
+    messages = spark.createDataFrame(turns, "conv_id long, position long, message long, role string, text string")
+    rows = format_conversations(messages)
+    got = dict(rows.select("conv_id", read_loss_text(F.col("formatted"), F.col("loss_spans"))).collect())
+    assert got == {1: "ß😀 <|im_end|>漢", 2: ""}
+    other = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(4).cast("long").alias("length")))
+    assert rows.select(read_loss_text(F.col("formatted"), other)).first()[0] == "<|im"
