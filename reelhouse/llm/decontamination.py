@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.fm_index import FMIndex
@@ -166,19 +166,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, words: int
     return out
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
-        for i, found in enumerate(spans):
-            if found:
-                data = texts[i].encode()
-                edges = [0, *[x for s in found for x in (s["start"], s["end"])], len(data)]
-                texts[i] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-        columns = {n: batch.column(n) for n in batch.schema.names} | {"text": pa.array(texts, pa.string())}
-        yield pa.RecordBatch.from_pydict(columns)
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text without its ``spans``, which are in order and do not overlap."""
+    begins = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.octet_length(text).cast("long")))
+
+    def rest(data: Column) -> Column:
+        pieces = F.zip_with(begins, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
+        return F.array_join(F.transform(pieces, lambda piece: piece.cast("string")), "")
+
+    # The array of one hands the bytes to the inner function, which would copy the text for every span.
+    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), rest)[0]).otherwise(text)
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, words: int = 10) -> DataFrame:
     """The documents with all their columns and every found span cut out; other text stays as it is."""
     found = find_benchmark_passages(carry(docs), benchmark, words=words)
-    return restore(found.mapInArrow(_cut, found.schema), docs)
+    return restore(found.withColumn("text", without_spans(F.col("text"), F.col("spans"))), docs)

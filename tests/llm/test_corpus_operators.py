@@ -83,6 +83,8 @@ def test_benchmark_passages_are_found_and_cut(spark, odd_docs):
     cut = {r["doc_id"]: r["text"] for r in remove_benchmark_passages(docs, bench).collect()}
     assert cut[10] == "Start. ! End." and cut[12] == "x  y" and cut[13] == "" and cut[1] is None
     assert find_benchmark_passages(docs, bench.limit(0)).where("n_hit > 0").isEmpty()
+    twice = spark.createDataFrame([(1, f"é {short} 漢😀 {short}, and {item} ß")], DOCS)
+    assert remove_benchmark_passages(twice, bench).first()["text"] == "é  漢😀 , and  ß"
 
 
 def _similar(a, b):
