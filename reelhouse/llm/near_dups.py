@@ -21,8 +21,9 @@ from reelhouse.llm.graph import connected_components, stored
 from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import NOT_SPACE, Texts, mix, rows_of, slices, sums_between, windows
 
-BANDS, BAND_SIZE = 48, 8
-REGISTERS = BANDS * BAND_SIZE
+REGISTERS = 384
+#: Chance up to which the bands may miss a pair whose similarity is just the asked one.
+MISSED = 1e-6
 MANTISSA_BITS = 10
 #: Chance that two registers agree though their hashes differ (HyperMinHash paper, equal set sizes).
 COLLISION = 0.169919487159739 / 2**MANTISSA_BITS
@@ -78,11 +79,16 @@ def sketch(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return registers.reshape(n, REGISTERS)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each sketch; keys of different bands differ."""
-    bands = registers.reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
-    for k in range(BAND_SIZE):
+def band_size(percent: int) -> int:
+    """Registers of a band: as many, up to 8, as keep the chance to miss a pair at the limit below :data:`MISSED`."""
+    return next((n for n in (8, 6, 4, 3, 2) if (1 - (percent / 100) ** n) ** (REGISTERS // n) < MISSED), 1)
+
+
+def band_keys(registers: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each band of ``size`` registers of each sketch; keys of different bands differ."""
+    bands = registers.reshape(-1, REGISTERS // size, size).astype(np.uint64)
+    keys = np.arange(1, bands.shape[1] + 1, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
+    for k in range(size):
         keys = mix(keys ^ bands[:, :, k])
     return keys
 
@@ -93,15 +99,15 @@ def estimated_similarity(registers: np.ndarray, others: np.ndarray) -> np.ndarra
     return (agreeing - COLLISION) / (1 - COLLISION)
 
 
-def _signatures(size: int):
+def _signatures(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingle_sets(Texts.of(part.column("text")), size)
                 counts = np.diff(first)
                 ids = [sums_between((h >> np.uint64(1)).astype(np.int64), first) for h in (mix(hashes), mix(~hashes))]
-                keys = band_keys(sketch(hashes, first)).view(np.int64)
-                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+                keys = band_keys(sketch(hashes, first), band_size(percent)).view(np.int64)
+                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts), *[pa.array(x, mask=counts == 0) for x in ids], lists],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
@@ -190,13 +196,13 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 
     Within a candidate group only a spanning set of links is found.  A group too
     large for one task is dealt into blocks, and every pair of blocks is
-    searched, so no link is lost.  At a similarity of exactly 0.85 the bands
-    miss a pair with a probability of 2e-7.
+    searched, so no link is lost.  The bands follow ``percent``: a pair of just
+    that similarity is missed with a probability of 2e-7 at 85 and 4e-9 at 80.
     """
     docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     signatures = stored(
         docs.mapInArrow(
-            _signatures(shingle_words),
+            _signatures(shingle_words, percent),
             "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
         ),
         "signatures",

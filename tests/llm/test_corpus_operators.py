@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelhouse.llm.chat import escape, fold_events, format_conversations, read_loss_text, read_turns, unescape
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
@@ -29,7 +30,7 @@ from reelhouse.llm.line_dedup import (
     rewrite_documents,
     update_filters,
 )
-from reelhouse.llm.near_dups import keep_representatives, near_duplicates
+from reelhouse.llm.near_dups import REGISTERS, band_size, keep_representatives, near_duplicates
 from reelhouse.llm.packing import bucket_bounds, pack
 from reelhouse.llm.quality import keep_good_documents, measure_quality, train_line_model
 from reelhouse.llm.toxicity import score_toxicity, train_toxicity_model
@@ -120,6 +121,21 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.where("doc_id = 5").count() == 1
 
 
+def test_pipeline_joins_copies_from_a_similarity_of_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 shingles, a copy whose last words differ shares 90 (82% of the union) or 88 (79%).
+    docs = [(1, words), (2, words[:94] + [f"x{i}" for i in range(10)]), (3, [f"y{i}" for i in range(12)] + words[12:])]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], DOCS)
+    assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table, "").collect()} == {1, 3}
+    assert keep_representatives(table).count() == 3
+
+
+def test_bands_miss_hardly_any_pair_at_the_limit():
+    for percent in (50, 80, 85, 95):
+        size = band_size(percent)
+        assert REGISTERS % size == 0 and (1 - (percent / 100) ** size) ** (REGISTERS / size) < 1e-6
+
+
 def test_cuckoo_filter_takes_back_what_it_held():
     keys = np.random.default_rng(3).integers(1, 2**63, 5000).astype(np.uint64)
     table = CuckooFilter.of(keys)
