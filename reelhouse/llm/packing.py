@@ -12,18 +12,21 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.graph import stored
 from reelhouse.llm.rows import in_small_batches
+from reelhouse.llm.text_bytes import slices
 
 #: Pre-tokenization pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that are numbered together; a larger bucket is dealt into shards, each with its own last batch.
 SHARD_PIECES = 200_000
+#: Pieces up to which their places are broadcast to the tokens; beyond, both are joined by key.
+BROADCAST_PIECES = 1_000_000
 
 
 def default_vocabulary() -> str:
@@ -31,19 +34,35 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id`` and the number of BPE tokens of each whole text; a null text has none."""
+def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None) -> DataFrame:
+    """The BPE tokens of each text in pieces of at most ``max_tokens``.
+
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``n_tokens`` and
+    ``tokens``.  Texts are encoded whole; empty and null ones have no piece.
+    """
     with open(vocabulary or default_vocabulary(), "rb") as lines:
         ranks = lines.read()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
         for batch in batches:
-            counts = [len(encoder.encode_to_numpy(t)) if t else 0 for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": counts})
-
-    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_tokens long")
+            for part in slices(batch, "text"):
+                texts = [encoder.encode_to_numpy(t) if t else np.zeros(0, np.uint32) for t in part.column("text").to_pylist()]
+                totals = np.array([len(t) for t in texts])
+                n_pieces = -(-totals // max_tokens)
+                row = np.repeat(np.arange(len(texts)), n_pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+                n_tokens = np.minimum(totals[row] - piece * max_tokens, max_tokens)
+                bounds = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(bounds, np.concatenate(texts).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), *map(pa.array, (piece, piece * max_tokens, n_tokens)), tokens],
+                    names=["doc_id", "piece", "start", "n_tokens", "tokens"],
+                )
+
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
+    return docs.mapInArrow(run, "doc_id long, piece long, start long, n_tokens long, tokens array<int>")
 
 
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
@@ -85,24 +104,19 @@ def pack(
     A text longer than ``max_tokens`` gives several pieces.  Returns a row for
     each piece: ``doc_id``, ``piece`` (from 0), ``start`` and ``n_tokens`` (its
     place in the document's tokens), ``padded_tokens`` (its bucket's bound),
-    ``shard`` and ``batch``.  Rows with the same ``padded_tokens``, ``shard`` and
-    ``batch`` form one batch of at most ``batch_tokens`` tokens with padding.
-    Empty and null texts have no tokens and so no piece.
+    ``shard``, ``batch`` and ``tokens`` (its token ids, without padding).  Rows
+    with the same ``padded_tokens``, ``shard`` and ``batch`` form one batch of at
+    most ``batch_tokens`` tokens with padding.  Empty and null texts have no
+    tokens and so no piece.
+
+    Tokens are stored first.  Only lengths are counted and numbered, and the
+    places found join the tokens by the number of their stored row.
     """
     if batch_tokens < max_tokens:
         raise ValueError("batch_tokens must hold at least one piece of max_tokens")
-    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(max_tokens).cast("long")))
-    pieces = (
-        stored(token_counts(docs, vocabulary), "token-counts")
-        .where("n_tokens > 0")
-        .select("doc_id", start.alias("start"), F.col("n_tokens").alias("total"))
-        .select(
-            "doc_id",
-            (F.col("start") / max_tokens).cast("long").alias("piece"),
-            "start",
-            F.least(F.col("total") - F.col("start"), F.lit(max_tokens)).alias("n_tokens"),
-        )
-    )
+    encoded = token_pieces(docs, max_tokens, vocabulary).withColumn("row", F.monotonically_increasing_id())
+    encoded = stored(encoded, "tokens")
+    pieces = encoded.drop("tokens")
     # One row for each length: at most max_tokens rows, whatever the corpus holds.
     histogram = pieces.groupBy("n_tokens").count().toPandas().sort_values("n_tokens")
     lengths, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
@@ -116,8 +130,10 @@ def pack(
         F.element_at(F.array(*map(F.lit, bounds)), F.col("bucket")).cast("long").alias("padded_tokens"),
         F.pmod(F.xxhash64("doc_id", "piece"), F.element_at(shards, F.col("bucket"))).alias("shard"),
     )
-    order = Window.partitionBy("padded_tokens", "shard").orderBy(F.xxhash64("piece", "doc_id"), "doc_id", "piece")
+    order = Window.partitionBy("padded_tokens", "shard").orderBy(F.xxhash64("piece", "doc_id"), "doc_id", "piece", "row")
     rows = F.floor(F.lit(batch_tokens) / F.col("padded_tokens"))
-    return placed.withColumn("batch", F.floor((F.row_number().over(order) - 1) / rows)).select(
-        "doc_id", "piece", "start", "n_tokens", "padded_tokens", "shard", "batch"
+    places = placed.withColumn("batch", F.floor((F.row_number().over(order) - 1) / rows)).select("row", "padded_tokens", "shard", "batch")
+    places = F.broadcast(places) if counts.sum() <= BROADCAST_PIECES else places
+    return encoded.join(places, "row").select(
+        "doc_id", "piece", "start", "n_tokens", "padded_tokens", "shard", "batch", "tokens"
     )

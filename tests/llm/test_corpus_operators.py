@@ -5,14 +5,17 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelhouse.llm import packing
 from reelhouse.llm.chat import escape, fold_events, format_conversations, read_loss_text, read_turns, unescape
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
@@ -203,6 +206,20 @@ def test_batches_hold_every_token_within_the_budget(spark, odd_docs):
     assert pack(odd_docs.limit(0)).isEmpty()
 
 
+def test_batches_give_every_text_back(spark, odd_docs, monkeypatch):
+    with open(packing.default_vocabulary(), "rb") as lines:
+        words = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    expected = sorted((r["doc_id"] or 0, r["text"]) for r in odd_docs.collect() if r["text"])
+    for limit in (packing.BROADCAST_PIECES, 0):
+        monkeypatch.setattr(packing, "BROADCAST_PIECES", limit)
+        texts = defaultdict(list)
+        for r in sorted(pack(odd_docs, max_tokens=512, batch_tokens=2048).collect(), key=lambda r: r["start"]):
+            assert len(r["tokens"]) == r["n_tokens"]
+            texts[r["doc_id"] or 0].append(b"".join(words[t] for t in r["tokens"]).decode())
+        # Two rows share the id 5 and the text "a".
+        assert sorted((i, t) for i, parts in texts.items() for t in (parts if i == 5 else ["".join(parts)])) == expected
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd_docs):
     rng = random.Random(4)
     make = {"aa": "kalimuno", "bb": "strezchv"}
