@@ -9,7 +9,7 @@ that :mod:`reelhouse.llm.html_training` lays out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -57,7 +57,7 @@ _PART = {name: regex.compile(rf"(?:^|[\s_-])(?:{words})(?=$|[\s_-])", regex.I) f
 _CAMEL = regex.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-@cache
+@lru_cache(maxsize=10_000)
 def _parts(tag: str, names: str) -> frozenset[str]:
     """The kinds of page parts that an element's tag and names speak of."""
     text = _CAMEL.sub("-", f"{tag} {names}")
@@ -107,7 +107,7 @@ class _Blocks(HTMLParser):
         if tag not in VOID:
             named = dict(attrs)
             names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-            self.open.append((tag, _parts(tag, names[:200]), MAIN_MARK in named))
+            self.open.append((tag, _parts(tag, names), MAIN_MARK in named))
             self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -156,7 +156,7 @@ def block_features(blocks: list[tuple[str, frozenset[str], str, float, bool]]) -
                 min(np.log1p(words), 5) / 5,
                 words < 4,
                 text[-1] in ".!?…:;\"'”»",
-                "©" in text or "copyright" in text.lower()[:200],
+                "©" in text or "copyright" in text.lower(),
             ]
         )
     return np.array(rows, dtype=float).reshape(len(rows), 12 + len(PARTS))

@@ -21,7 +21,7 @@ from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
 from reelhouse.llm.fm_index import FMIndex
 from reelhouse.llm.graph import connected_components
-from reelhouse.llm.html_text import extract_main_text
+from reelhouse.llm.html_text import block_features, extract_main_text, text_blocks
 from reelhouse.llm.language import identify_language, train_language_model
 from reelhouse.llm.line_dedup import (
     add_documents,
@@ -264,6 +264,15 @@ def test_main_text_of_other_layouts(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0)
 
 
+def test_long_class_lists_and_blocks_are_read_whole():
+    classes = " ".join(f"px-{i}" for i in range(100))
+    for name, part in (("id='comments'", "comments"), ("role='dialog'", "notice")):
+        (block,) = text_blocks(f"<div class='{classes}' {name}><p>I like this very much, thank you.</p></div>")
+        assert part in block[1]
+    notice = text_blocks(f"<p>{prose(60)} Copyright Somebody.</p><p>{prose(60)} Somebody.</p>")
+    assert block_features(notice)[:, -1].tolist() == [1, 0]
+
+
 def test_urls_follow_the_longest_rule_and_else_the_statistics(spark):
     rules = {"good.org/": "allow", "good.org/ads/": "block", "bad.net/": "block"}
     urls = [f"http://www.good.org/news/{w}" for w in WORDS[:150]] + [f"http://x.bad.net/win-cash/{w}" for w in WORDS[:150]]
