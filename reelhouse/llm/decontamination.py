@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.fm_index import FMIndex
+from reelhouse.llm.graph import stored
 from reelhouse.llm.rows import carry, in_small_batches, narrow, restore
 from reelhouse.llm.text_bytes import ALPHANUMERIC, Texts, rows_of, slices, sums_between
 
@@ -135,12 +136,20 @@ def _search(phrases: Phrases):
     return run
 
 
+def _with_hits(found: DataFrame, block: DataFrame, words: int) -> DataFrame:
+    """``found`` with the hits of one block of the benchmark added; the driver keeps none of its phrases."""
+    own = block.collect()
+    phrases = Phrases.of([r["item_id"] for r in own], [r["text"] for r in own], words)
+    return found.mapInArrow(_search(phrases), found.schema)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, words: int = 10) -> DataFrame:
     """Find every phrase of ``words`` consecutive benchmark words in the documents.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
     lower case; an item of fewer words is one phrase.  ``benchmark`` has
-    ``item_id`` and ``text`` and is searched in blocks of bounded size.
+    ``item_id`` and ``text`` and is searched in blocks of bounded size, each stored
+    before the next is read, so that only one is in memory at a time.
 
     Returns ``doc_id``, ``text``, ``n_words``, ``n_hit`` (words inside any
     occurrence), ``items`` (sorted ids of the items that occur) and ``spans``
@@ -160,9 +169,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, words: int
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        phrases = Phrases.of([r["item_id"] for r in own], [r["text"] for r in own], words)
-        out = out.mapInArrow(_search(phrases), out.schema)
+        if block:
+            out = stored(out, "benchmark-hits")
+        out = _with_hits(out, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), words)
     return out
 
 

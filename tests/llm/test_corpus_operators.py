@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelhouse.llm import packing
+from reelhouse.llm import decontamination, packing
 from reelhouse.llm.chat import escape, fold_events, format_conversations, read_loss_text, read_turns, unescape
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
@@ -91,6 +91,17 @@ def test_benchmark_passages_are_found_and_cut(spark, odd_docs):
     assert remove_benchmark_passages(twice, bench).first()["text"] == "é  漢😀 , and  ß"
 
 
+def test_a_large_benchmark_is_searched_block_by_block(spark, monkeypatch):
+    items = [(str(i), prose(12)) for i in range(6)]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame([(i, f"{items[i][1]} -- {items[i - 1][1]}") for i in range(6)], DOCS)
+    whole = sorted(find_benchmark_passages(docs, bench).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    found = find_benchmark_passages(docs, bench)
+    assert sorted(found.collect()) == whole and all(r["n_hit"] == 24 for r in whole)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def _similar(a, b):
     return 100 * len(a & b) >= 85 * len(a | b)
 
