@@ -49,10 +49,10 @@ class ChainModel:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, first: np.ndarray, *, rounds: int = 150, decay: float = 1e-3
+    features: np.ndarray, labels: np.ndarray, first: np.ndarray, *, kinds: int = 2, rounds: int = 150, decay: float = 1e-3
 ) -> ChainModel:
-    """Maximise the conditional likelihood of two-label sequences by gradient steps (Adam)."""
-    n, k = len(features), 2
+    """Maximise the conditional likelihood of sequences of ``kinds`` labels, numbered from 0, by gradient steps (Adam)."""
+    n, k = len(features), kinds
     truth = np.eye(k)[labels]
     steps = list(_steps(first))
     inner = np.ones(n, dtype=bool)

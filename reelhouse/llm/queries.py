@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.alignment import align_tokens, rate_links
 from reelhouse.llm.chat import fold_events, format_conversations, read_loss_text, read_turns
 from reelhouse.llm.decontamination import find_benchmark_passages
 from reelhouse.llm.html_text import extract_main_text
@@ -17,7 +18,9 @@ from reelhouse.llm.language import identify_language, train_language_model
 from reelhouse.llm.line_dedup import drop_shared_lines
 from reelhouse.llm.near_dups import near_duplicates
 from reelhouse.llm.packing import pack
+from reelhouse.llm.phrases import mine_phrases
 from reelhouse.llm.quality import measure_quality, train_line_model
+from reelhouse.llm.secret_scan import find_secrets
 from reelhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from reelhouse.llm.url_filter import filter_urls
 from reelhouse.session import input_path
@@ -128,3 +131,38 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its characters."""
     return filter_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary correspond in each document.
+
+    A link's count is the number of documents that link the same two token ids.
+    """
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = align_tokens(_table(spark, source_dir, "documents")).withColumn("groups_sha256", digest).drop("groups")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return rate_links(aligned).select(columns)
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, source_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a SHA-256 of what fixed patterns find, and the places of all findings."""
+    found = find_secrets(_table(spark, source_dir, "documents"))
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = written(F.filter("secrets", lambda s: s["kind"] != "model"))
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(by_pattern.cast("binary"), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
