@@ -119,6 +119,12 @@ def table_history(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _stored_loads(spark: SparkSession, location: str, loads: list[int]) -> list[int]:
+    """Those of the loads that hold rows; a load of none leaves no folder."""
+    folders = {name for name, _, _, is_dir in list_dir(spark, _data(location)) if is_dir}
+    return [v for v in loads if f"{VERSION_COLUMN}={v}" in folders]
+
+
 def _version_row(history: list, version: int) -> Row:
     by_version = {r["version"]: r for r in history}
     if version not in by_version:
@@ -131,8 +137,11 @@ def read_as_of(spark: SparkSession, location: str, version: int) -> DataFrame:
     row = _version_row(_history_rows(spark, location), version)
     schema = StructType.fromJson(json.loads(row["schema_json"]))
     read_schema = StructType(schema.fields + [StructField(VERSION_COLUMN, LongType(), True)])
+    loads = _stored_loads(spark, location, row["loads"])
+    if not loads:
+        return spark.createDataFrame([], schema)
     data = spark.read.schema(read_schema).parquet(_data(location))
-    return data.where(F.col(VERSION_COLUMN).isin(row["loads"])).drop(VERSION_COLUMN)
+    return data.where(F.col(VERSION_COLUMN).isin(loads)).drop(VERSION_COLUMN)
 
 
 def restore_version(spark: SparkSession, location: str, version: int) -> int:
@@ -164,7 +173,7 @@ def _publish(spark: SparkSession, name: str, location: str) -> None:
     history = _history_rows(spark, location)
     schemas = {r["version"]: StructType.fromJson(json.loads(r["schema_json"])) for r in history}
     scans = []
-    for load in history[-1]["loads"]:
+    for load in _stored_loads(spark, location, history[-1]["loads"]):
         # An older load has no columns that came later.
         stored = set(schemas[load].fieldNames())
         columns = [
@@ -172,6 +181,9 @@ def _publish(spark: SparkSession, name: str, location: str) -> None:
             for f in schemas[history[-1]["version"]].fields
         ]
         scans.append(f"SELECT {', '.join(columns)} FROM parquet.`{_data(location)}/{VERSION_COLUMN}={load}`")
+    if not scans:
+        columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_column(f.name)}" for f in schemas[history[-1]["version"]].fields]
+        scans = [f"SELECT {', '.join(columns)} WHERE false"]
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(name)} TBLPROPERTIES ({sql_string(LOCATION_PROPERTY)} = {sql_string(location)}) "
         f"AS {' UNION ALL '.join(scans)}"

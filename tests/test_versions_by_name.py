@@ -56,3 +56,19 @@ def test_restored_analytics_equal_the_gold_table(spark):
     gold = jobs.gold_movie_analytics(spark, source).select(restored.columns)
     assert_same_rows([tuple(r) for r in restored.collect()], [tuple(r) for r in gold.collect()])
     assert jobs.restore_table(spark, source, version=2).count() == 2 * gold.count()
+
+
+def test_an_empty_table_can_be_registered_appended_to_and_restored(spark, tmp_path):
+    namespace = unique_name("versions")
+    catalog.create_namespace(spark, namespace, str(tmp_path / "db"))
+    name, location = f"{namespace}.t", str(tmp_path / "t")
+    empty = spark.createDataFrame([], "id long, `odd.name` array<string>")
+    table = versioned.register_versioned(empty, name, location)
+    assert table.schema.names == ["id", "odd.name"] and table.isEmpty()
+    assert versioned.append_to(table, name).isEmpty()
+    row = spark.createDataFrame([(1, ["a"])], empty.schema)
+    assert _rows(versioned.append_to(row, name)) == [(1, ["a"])]
+    assert versioned.restore_table(spark, name, 2).isEmpty() and versioned.read_as_of(spark, location, 1).isEmpty()
+    assert _rows(versioned.restore_table(spark, name, 3)) == [(1, ["a"])]
+    history = [tuple(r) for r in versioned.table_history(spark, location).collect()]
+    assert history == [(1, "replace", 0, 0), (2, "append", 0, 0), (3, "append", 1, 1), (4, "restore", 0, 0), (5, "restore", 0, 1)]
