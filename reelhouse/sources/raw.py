@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,11 +29,6 @@ def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(source_dir, name))
 
 
-def read_topic_log(spark: SparkSession, source_dir: str, name: str = "topic_messages") -> DataFrame:
-    """A stored topic log: records with key, value, topic, partition, offset, timestamp."""
-    return spark.read.parquet(input_path(source_dir, name))
-
-
 def ratings_nan_as_null(ratings: DataFrame) -> DataFrame:
     """Ratings with a NaN rating stored as null; all other values untouched."""
     return ratings.withColumn("rating", nan_to_null("rating"))
@@ -55,36 +52,50 @@ def _stored_parts(df: DataFrame):
         return tagged, ["_file", "_block"], None
 
 
+def _first_files(df: DataFrame, tagged: DataFrame, limit: int) -> list[tuple[str, int]]:
+    """The files that hold the first ``limit`` rows, each with the number of rows before it.
+
+    Files are counted in path order, a few and then ever more at once, until
+    they hold enough; the others are never opened.
+    """
+    # A listing spells local paths file:///x, row metadata file:/x.
+    files = sorted(re.sub("^file:/+", "file:/", path) for path in df.inputFiles())
+    found, rows, at, step = [], 0, 0, 4
+    while at < len(files) and rows < limit:
+        some = tagged.where(F.col("_file").isin(files[at : at + step])).groupBy("_file").count()
+        for path, n in sorted(map(tuple, some.collect())):
+            if rows < limit:
+                found.append((path, rows))
+            rows += n
+        at, step = at + step, 4 * step
+    return found
+
+
 def with_stored_position(df: DataFrame, name: str = "position", limit: int | None = None) -> DataFrame:
     """Number rows 1.. in stored order: file by file in path order, then row order.
 
     Parquet rows carry their index inside the file, so no global sort is
     needed: one aggregate counts the rows of each file, a window over those
     per-file counts (one row per file) gives each file's first position, and a
-    join adds it back.  With ``limit``, files that start after it are dropped
-    before the join, and for Parquet they are pruned from the scan.  Other
-    formats fall back to the order in which a task reads its split.
+    join adds it back.  With ``limit``, Parquet files are counted in path order only
+    until it is reached, and all others are pruned from the scan.  Other formats
+    fall back to the order in which a task reads its split.
 
     ``df`` must be a file scan as read (columns may be selected, but no rows
     filtered), since positions count the rows stored in each file.
     """
     tagged, unit, local = _stored_parts(df)
-    sizes = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
-    before = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    if limit is not None:
-        starts = starts.where(F.col("_start") < F.lit(limit))
-        if local is not None:
-            # Parquet: the offsets are gathered once, as many rows as there are
-            # files before the limit, and only those files are read again: a
-            # filter on the file path prunes the others from the scan.
-            # (Split-order positions depend on how files are packed into tasks,
-            # so other formats are not pruned.)
-            needed = starts.collect()
-            tagged = tagged.where(F.col("_file").isin([r["_file"] for r in needed]))
-            starts = df.sparkSession.createDataFrame(needed, starts.schema)
+    if limit is not None and local is not None:
+        found = _first_files(df, tagged, limit)
+        tagged = tagged.where(F.col("_file").isin([path for path, _ in found]))
         # Every file before the limit holds some of its rows, so this is small.
-        starts = F.broadcast(starts)
+        starts = F.broadcast(df.sparkSession.createDataFrame(found, "_file string, _start bigint"))
+    else:
+        sizes = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+        before = Window.orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        if limit is not None:
+            starts = F.broadcast(starts.where(F.col("_start") < F.lit(limit)))
     joined = tagged.join(starts, unit)
     offset = local if local is not None else F.col("_row") - F.col("_first")
     pos = (F.col("_start") + offset + F.lit(1)).cast("bigint")

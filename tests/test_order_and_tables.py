@@ -334,3 +334,15 @@ def test_json_array_extract_round_trip_with_awkward_text(spark, tmp_path):
     )
     back = [tuple(r) for r in json_array_scan(spark, path, schema).orderBy("position").collect()]
     assert back == [(i + 1, r[1], r[2], r[3]) for i, r in enumerate(rows)]
+
+
+def test_a_prefix_opens_only_the_files_that_hold_it(spark, tmp_path):
+    path = str(tmp_path / "many files")
+    spark.range(0, 1000, 1, 50).write.parquet(path)
+    table = spark.read.parquet(path)
+    for name in sorted(p for p in os.listdir(path) if p.endswith(".parquet"))[4:]:
+        with open(os.path.join(path, name), "wb") as broken:
+            broken.write(b"not a Parquet file, made so for the test")
+    rows = head_in_stored_order(table, 75).collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, 76))
+    assert sorted(r["id"] for r in rows) == list(range(75))
