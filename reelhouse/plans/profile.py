@@ -3,6 +3,8 @@ of each file in a folder."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,31 @@ from reelhouse.sources.raw import head_in_stored_order
 _MIB = 1048576.0
 
 
-def profile_files(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def _row_counts(spark: SparkSession, csv_paths: list[str]) -> DataFrame:
+    """``path, row_count`` of each CSV file that has rows.
+
+    Only a quoted value can hold a line break.  Files without any quote are split
+    across tasks; each of the others is parsed by one.
+    """
+    quoted = F.max(F.col("value").contains('"'))
+    marks = spark.read.text(csv_paths).groupBy(F.col("_metadata.file_path").alias("path")).agg(quoted.alias("quoted"))
+    found = {r["path"]: r["quoted"] for r in marks.collect()}
+    counts = []
+    for multi_line in (False, True):
+        paths = [p for p, q in found.items() if q == multi_line]
+        if paths:
+            rows = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
+            counts.append(rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.union, counts) if counts else spark.createDataFrame([], "path string, row_count bigint")
+
+
+def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``file_name, size_mib, row_count, column_count, column_names``.
 
-    Sizes come from a file listing (contents are not read).  Rows of all CSV
-    files are counted in one distributed scan grouped by file; each file's
-    header gives its column names.  Files that are not CSV get size only.
-    Quoted line breaks need ``multi_line`` (each file is then one task); pass
-    ``False`` for files known to hold none, so large files are split.
+    Sizes come from a file listing (contents are not read).  Rows of CSV files
+    are counted in distributed scans grouped by file, which split files without
+    quotes; each file's header gives its column names.  Files that are not CSV get
+    size only.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -32,8 +51,7 @@ def profile_files(spark: SparkSession, folder: str, multi_line: bool = True) ->
     counts = None
     headers = []
     if csv_paths:
-        rows = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(csv_paths)
-        counts = rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = _row_counts(spark, csv_paths)
         for p in csv_paths:
             names = spark.read.options(**READ_OPTIONS).csv(p).columns
             headers.append((p, len(names), ",".join(names)))

@@ -6,8 +6,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.plans.profile import profile_files
 from reelhouse.plans.publish import land_raw_files
 from reelhouse.plans.quality import links_coverage
 from reelhouse.streaming.ingest import decode_movies, decode_ratings
@@ -85,3 +87,20 @@ def test_year_and_layer_can_be_chosen(spark, tmp_path):
     built = jobs.build_all_layers(spark, source, layer="bronze", root=root).collect()
     assert {r["layer"] for r in built} == {"bronze"}
     assert os.listdir(root) == ["bronze"]
+
+
+def test_csv_files_without_quotes_are_counted_in_several_tasks(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "numbers.csv").write_text("a,b\n" + "1,2\n" * 50_000)
+    (folder / "texts.csv").write_text('a,b\n1,"two\nlines"\n2,x\n')
+    (folder / "empty.csv").write_text("a,b\n")
+    (folder / "note.txt").write_text("a,b\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        got = {r["file_name"]: r["row_count"] for r in profile_files(spark, str(folder)).collect()}
+        tasks = spark.read.csv(str(folder / "numbers.csv")).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {"numbers.csv": 50_000, "texts.csv": 2, "empty.csv": 0, "note.txt": None}
+    assert tasks >= 4
