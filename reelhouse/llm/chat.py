@@ -94,9 +94,11 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     # Four bytes for each character, so that a span is found without counting through the text before it.
     # The array of one hands the encoded text to the inner function, which would encode it for every span.
     encoded = F.array(F.encode(formatted, "UTF-32"))
+    mark = F.unhex(F.lit("0000FEFF"))
 
     def under_mask(data: Column) -> Column:
         spans = F.transform(loss_spans, lambda s: F.substring(data, (s["start"] * 4 + 1).cast("int"), (s["length"] * 4).cast("int")))
-        return F.array_join(F.transform(spans, lambda text: unescape(F.decode(text, "UTF-32"))), "")
+        # The decoder takes a leading byte order mark as its own, so each span gets one for it.
+        return F.array_join(F.transform(spans, lambda text: unescape(F.decode(F.concat(mark, text), "UTF-32"))), "")
 
     return F.transform(encoded, under_mask)[0]

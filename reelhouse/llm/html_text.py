@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -23,11 +24,14 @@ from reelhouse.llm.html_training import MAIN_MARK, labelled_pages
 from reelhouse.llm.rows import in_small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style template noscript svg iframe object".split())
+#: Elements whose text is never shown as part of the page's text.
+HIDDEN = frozenset("script style template noscript svg iframe object button".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
-    " sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big br canvas cite code data del dfn em font i img ins kbd label mark math meter output"
+    " picture progress q rp rt ruby s samp small source span strike strong sub sup time track tt u var video wbr".split()
 )
+#: Elements that may stand within a line of text.
+FLOWING = INLINE | HIDDEN
 #: Start tags that end an open element of the same kind, up to the given container.
 CLOSES = {
     **{t: ({"p"}, frozenset()) for t in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()},
@@ -55,12 +59,17 @@ PARTS = {
 }
 _PART = {name: regex.compile(rf"(?:^|[\s_-])(?:{words})(?=$|[\s_-])", regex.I) for name, words in PARTS.items()}
 _CAMEL = regex.compile(r"(?<=[a-z])(?=[A-Z])")
+# Names such as has-sidebar or comments-open tell what else a page has, not what the element is.
+_STATE = regex.compile(
+    r"(?<!\S)(?:has|have|no|not|with|without|hide|show|supports?)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled|active|inactive)(?!\S)",
+    regex.I,
+)
 
 
 @lru_cache(maxsize=10_000)
 def _parts(tag: str, names: str) -> frozenset[str]:
     """The kinds of page parts that an element's tag and names speak of."""
-    text = _CAMEL.sub("-", f"{tag} {names}")
+    text = f"{tag} {_STATE.sub('', _CAMEL.sub('-', names))}"
     found = {part for part, words in _PART.items() if words.search(text)}
     # The page's own elements name the site or its layout, not a part of it.
     return frozenset() if tag in ("html", "body") else frozenset(found)
@@ -76,6 +85,7 @@ class _Blocks(HTMLParser):
         self.text: list[str] = []
         self.linked = 0
         self.hidden = 0
+        self.article_seen = False
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -87,23 +97,29 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[depth:]):
+        hidden = sum(tag in HIDDEN for tag, _, _ in self.open[depth:])
+        shown = takewhile(lambda tag: tag not in HIDDEN, (tag for tag, _, _ in self.open[depth:]))
+        if self.hidden == hidden and any(tag not in INLINE for tag in shown):
             self._end_block()
-        self.hidden -= sum(tag in HIDDEN for tag, _, _ in self.open[depth:])
+        self.hidden -= hidden
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         kinds, limits = CLOSES.get(tag, ((), frozenset()))
-        if kinds:
+        if kinds and not self.hidden:
             for depth in reversed(range(len(self.open))):
                 if self.open[depth][0] in limits or self.open[depth][0] in ("div", "section", "article", "body"):
                     break
                 if self.open[depth][0] in kinds:
                     self._close(depth)
-        if tag not in INLINE:
+        if tag not in FLOWING and not self.hidden:
             self._end_block()
         elif tag == "br":
             self.text.append(" ")
+        if tag in ("article", "main") and not self.article_seen:
+            # What holds the article is a wrapper, whatever its names speak of.
+            self.open = [(name, frozenset(), mark) for name, _, mark in self.open]
+            self.article_seen = True
         if tag not in VOID:
             named = dict(attrs)
             names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))

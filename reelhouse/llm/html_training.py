@@ -60,6 +60,14 @@ CONTAINERS = [
     ("<div>", "</div>"),
     ("", ""),
 ]
+#: Elements around a whole page, named after its layout.
+WRAPPERS = [
+    ("", ""),
+    ("<div class='has-sidebar'>", "</div>"),
+    ("<div class='layout with-sidebar'><div class='inner'>", "</div></div>"),
+    ("<div class='single-post comments-open'>", "</div>"),
+    ("<div id='page' class='site'>", "</div>"),
+]
 CONTENT = [
     "<p data-main>P</p>",
     "<p data-main>P</p>",
@@ -107,7 +115,8 @@ def labelled_pages(n: int = 600, seed: int = 8) -> list[str]:
         for extra in rng.sample(INSIDE, rng.choice([0, 0, 1, 2])):
             body.insert(rng.randint(1, len(body)), extra)
         before, after = rng.sample(BEFORE, rng.randint(0, 4)), rng.sample(AFTER, rng.randint(0, 4))
-        layout = "".join([*before, begin, *body, end, *after])
+        opening, closing = rng.choice(WRAPPERS)
+        layout = "".join([opening, *before, begin, *body, end, *after, closing])
         head = f"<head><title>{_phrase(rng, 5)}</title></head>"
         pages.append(f"<html>{head}<body>{_fill(rng, layout)}</body></html>")
     return pages

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from reelhouse.llm.text_bytes import slices
 
 #: Pre-tokenization pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is encoded at once.
+SPACE_CHARS = 100_000
+_LONG_SPACE = re.compile(rf"(\s{{{SPACE_CHARS}}})")
 #: Pieces that are numbered together; a larger bucket is dealt into shards, each with its own last batch.
 SHARD_PIECES = 200_000
 #: Pieces up to which their places are broadcast to the tokens; beyond, both are joined by key.
@@ -34,6 +38,18 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _encode(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """The tokens of a text, encoded whole.
+
+    The encoder's pattern gives up on white space of about a million characters.
+    Texts with so much are cut within it; their tokens still spell the same text.
+    """
+    if not text:
+        return np.zeros(0, np.uint32)
+    parts = _LONG_SPACE.split(text) if len(text) > SPACE_CHARS else [text]
+    return np.concatenate([encoder.encode_to_numpy(part) for part in parts if part])
+
+
 def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None) -> DataFrame:
     """The BPE tokens of each text in pieces of at most ``max_tokens``.
 
@@ -48,7 +64,7 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None
         encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = [encoder.encode_to_numpy(t) if t else np.zeros(0, np.uint32) for t in part.column("text").to_pylist()]
+                texts = [_encode(encoder, t) for t in part.column("text").to_pylist()]
                 totals = np.array([len(t) for t in texts])
                 n_pieces = -(-totals // max_tokens)
                 row = np.repeat(np.arange(len(texts)), n_pieces)

@@ -20,7 +20,7 @@ from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import Texts, mix, rows_of, slices
 
 #: Words of one stored row of the relation; counts are added up within it before anything is shuffled.
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 1_000_000
 #: Bits of the table that tells tasks which phrases are frequent, in segments that are built apart.
 FILTER_BITS, SEGMENTS = 1 << 27, 256
 #: Ways to number words that are tried before giving up.
@@ -52,7 +52,7 @@ class _Chunk:
         names, lang = np.unique(langs.astype(str), return_inverse=True)
         salt = np.concatenate([Texts.of(pa.array([n])).hashes(np.array([0]), np.array([len(n.encode())])) for n in names])
         rows = rows_of(first)
-        words = np.maximum(mix(texts.hashes(starts, ends, seed) ^ salt[lang[rows]]), 1)
+        words = np.maximum(mix(texts.hashes(starts, ends, seed) + mix(salt)[lang[rows]]), 1)
         numbers, at, times = np.unique(words, return_index=True, return_counts=True)
         self.numbers.append(numbers)
         self.times.append(times)

@@ -231,6 +231,15 @@ def test_batches_give_every_text_back(spark, odd_docs, monkeypatch):
         assert sorted((i, t) for i, parts in texts.items() for t in (parts if i == 5 else ["".join(parts)])) == expected
 
 
+def test_very_long_white_space_is_packed_whole(spark):
+    with open(packing.default_vocabulary(), "rb") as lines:
+        words = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    texts = {1: " " * 2_000_000, 2: "a" + "\n" * 2_000_000 + " b", 3: "a b " * 50_000}
+    rows = pack(spark.createDataFrame(list(texts.items()), DOCS)).orderBy("start").collect()
+    for i, text in texts.items():
+        assert b"".join(words[t] for r in rows if r["doc_id"] == i for t in r["tokens"]).decode() == text
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, odd_docs):
     rng = random.Random(4)
     make = {"aa": "kalimuno", "bb": "strezchv"}
@@ -275,6 +284,24 @@ def test_main_text_of_other_layouts(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0)
 
 
+def test_wrappers_named_after_the_layout_keep_their_article(spark):
+    paragraphs = [f"{prose(30).capitalize()}." for _ in range(4)]
+    article = "<h1>One title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    side = "<aside><h3>More</h3><p>Read this one too.</p></aside>"
+    names = ["has-sidebar", "no-sidebar", "layout with-sidebar", "single-post comments-open", "hasSidebar", "sidebar-right-layout"]
+    pages = [f"<div class='{n}'>{a}</div>" for n in names for a in (f"<article>{article}</article>{side}", f"<div>{article}</div>{side}")][:-1]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["text"] for r in extract_main_text(table).collect()}
+    assert got == {"\n".join(["One title", *paragraphs])}
+
+
+def test_elements_within_a_line_do_not_cut_it():
+    inner = ["<script>x()</script>", "<svg><title>t</title><g><path/></g></svg>", "<button>Copy</button>", "<picture><img></picture>", "<template><p>t</p></template>"]
+    for part in inner:
+        assert [b[0] for b in text_blocks(f"<p>One {part}sentence.</p><p>Two.</p>")] == ["One sentence.", "Two."], part
+    assert [b[0] for b in text_blocks("<p>A <svg><path><p>hidden</svg>end")] == ["A end"]
+
+
 def test_long_class_lists_and_blocks_are_read_whole():
     classes = " ".join(f"px-{i}" for i in range(100))
     for name, part in (("id='comments'", "comments"), ("role='dialog'", "notice")):
@@ -316,10 +343,10 @@ def test_chat_events_fold_and_forged_turns_stay_text(spark):
 
 def test_loss_text_is_what_the_mask_covers(spark):
     # Made-up turns; characters of one to four bytes stand before and inside the masked texts.
-    turns = [(1, 1, 1, "user", "é 漢 😀"), (1, 2, 2, "assistant", "ß😀 <|im_end|>"), (1, 3, 3, "user", "<s>"), (1, 4, 4, "assistant", "漢"), (2, 1, 1, "user", "x")]
+    turns = [(1, 1, 1, "user", "é 漢 😀"), (1, 2, 2, "assistant", "ß😀 <|im_end|>"), (1, 3, 3, "user", "<s>"), (1, 4, 4, "assistant", "漢"), (2, 1, 1, "user", "x"), (3, 1, 1, "assistant", "\ufeffhello"), (3, 2, 2, "assistant", "\ufeff"), (3, 3, 3, "assistant", "")]
     messages = spark.createDataFrame(turns, "conv_id long, position long, message long, role string, text string")
     rows = format_conversations(messages)
     got = dict(rows.select("conv_id", read_loss_text(F.col("formatted"), F.col("loss_spans"))).collect())
-    assert got == {1: "ß😀 <|im_end|>漢", 2: ""}
+    assert got == {1: "ß😀 <|im_end|>漢", 2: "", 3: "\ufeffhello\ufeff"}
     other = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(4).cast("long").alias("length")))
     assert rows.select(read_loss_text(F.col("formatted"), other)).first()[0] == "<|im"

@@ -39,8 +39,8 @@ def _rows(n=400):
     rng = random.Random(12)
     words = ["New", "york", "new", "the", "of", "é", "漢字", "state", "a|b", "x\x00y", "ß"]
     marks = [" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\r\n", " "]
-    rows = [(rng.choice(["aa", "bb", None, "und"]), "".join(rng.choice(words) + rng.choice(marks) for _ in range(rng.randint(0, 40)))) for _ in range(n)]
-    return [*rows, ("aa", None), ("aa", ""), (None, " \n."), ("bb", "once " * 5000), *[("aa", "salt and pepper")] * 12]
+    rows = [(rng.choice(["of", "bb", None, "und"]), "".join(rng.choice(words) + rng.choice(marks) for _ in range(rng.randint(0, 40)))) for _ in range(n)]
+    return [*rows, ("of", None), ("of", ""), (None, " \n."), ("bb", "once " * 5000), *[("of", "salt and pepper")] * 12]
 
 
 def test_phrases_match_plain_counting(spark, monkeypatch):
@@ -54,3 +54,8 @@ def test_phrases_match_plain_counting(spark, monkeypatch):
 def test_tables_without_frequent_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert mine_phrases(spark.createDataFrame([(1, "aa", None, 1), (2, None, "one two three", 1)], SCHEMA)).isEmpty()
+
+
+def test_words_named_like_their_language_have_numbers_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "de", "de en", 1), (2, "en", "de en", 1)], SCHEMA)
+    assert phrases.word_relation(docs).where("n is not null").select("word").distinct().count() == 4
