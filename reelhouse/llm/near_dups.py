@@ -33,6 +33,9 @@ BLOCK_SHINGLES = 1_500_000
 #: Candidate documents up to which their ids are broadcast to the scan of texts (16 bytes each).
 BROADCAST_ROWS = 1_000_000
 
+#: Column that numbers the rows while one document of each group is chosen.
+ROW = "number of the row"
+
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STRIDES = np.random.default_rng(3).choice([s for s in range(1, REGISTERS) if s % 2 and s % 3], REGISTERS)
 
@@ -259,11 +262,13 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 def keep_representatives(docs: DataFrame, *, shingle_words: int = 5, percent: int = 85) -> DataFrame:
     """One document of each group of near-duplicates, with all columns.
 
-    Of rows that share an id, one stays.  Rows without an id all stay.
+    Every row counts as a document of its own, so different texts that share an
+    id, or have none, all stay.  Of equal rows with any text, one stays.
     """
-    verdicts = stored(near_duplicates(docs, shingle_words=shingle_words, percent=percent), "verdicts")
-    ids = verdicts.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
-    odd = stored(ids.where("n > 1 or not kept"), "removed-documents")
-    odd = F.broadcast(odd) if odd.count() <= BROADCAST_ROWS else odd
-    repeated = odd.where("kept").select("doc_id")
-    return docs.join(odd, "doc_id", "left_anti").union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    verdicts = near_duplicates(
+        numbered.select(F.col(f"`{ROW}`").alias("doc_id"), "text"), shingle_words=shingle_words, percent=percent
+    )
+    copies = stored(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)), "removed-documents")
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
+    return numbered.join(copies, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -53,6 +53,23 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+# A prime below 2**31, so that products of two remainders fit into 64 bits.
+_PRIME = np.uint64(2**31 - 1)
+_SMALL_BASE = 1_103_515_245
+_SMALL_CODES = _BYTE_CODES % _PRIME
+
+
+def _prime_power(kind: str, base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo the prime, kept between slices."""
+    key = f"prime {kind}"
+    if key not in _powers or len(_powers[key]) < n:
+        found = np.ones(1, dtype=np.uint64)
+        while len(found) < max(n, SLICE_BYTES + 1):
+            found = np.concatenate([found, found * np.uint64(pow(base, len(found), int(_PRIME))) % _PRIME])
+        _powers[key] = found
+    return _powers[key][:n]
+
+
 class Texts:
     """Rows of text as one byte array: row ``i`` is ``data[bounds[i]:bounds[i + 1]]``.
 
@@ -116,7 +133,9 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they stand.
 
-        Hashes of different seeds are independent, so two of them make 128 bits.
+        Sums modulo 2**64 are fast, but some long texts of a regular build have equal
+        ones under every seed.  Hashes of a seed above 0 therefore also hold a sum
+        modulo a prime, which tells such texts apart.
         """
         n = len(self.data)
         if seed not in self._sums:
@@ -124,7 +143,15 @@ class Texts:
             self._sums[seed] = np.zeros(n + 1, dtype=np.uint64)
             np.cumsum(codes[self.data] * _power("up", _BASE, n + 1)[:n], out=self._sums[seed][1:])
         sums = self._sums[seed]
-        return mix((sums[ends] - sums[starts]) * _power("down", _BASE_INVERSE, n + 1)[starts])
+        found = mix((sums[ends] - sums[starts]) * _power("down", _BASE_INVERSE, n + 1)[starts])
+        return mix(found + mix(self._remainders(starts, ends))) if seed else found
+
+    def _remainders(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 31-bit hash of each byte range, from sums modulo a prime."""
+        n = len(self.data)
+        sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(_SMALL_CODES[self.data] * _prime_power("up", _SMALL_BASE, n + 1)[:n] % _PRIME, out=sums[1:])
+        return (sums[ends] - sums[starts]) % _PRIME * _prime_power("down", pow(_SMALL_BASE, -1, int(_PRIME)), n + 1)[starts] % _PRIME
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ from reelhouse.llm.line_dedup import (
 from reelhouse.llm.near_dups import REGISTERS, band_size, keep_representatives, near_duplicates
 from reelhouse.llm.packing import bucket_bounds, pack
 from reelhouse.llm.quality import keep_good_documents, measure_quality, train_line_model
+from reelhouse.llm.text_bytes import Texts
 from reelhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from reelhouse.llm.url_filter import filter_urls
 
@@ -144,6 +146,13 @@ def test_pipeline_joins_copies_from_a_similarity_of_80_percent(spark):
     assert keep_representatives(table).count() == 3
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    one, two = prose(60), prose(60)
+    rows = [(7, one), (7, two), (7, one), (8, two), (None, prose(60)), (None, prose(60)), (9, None), (9, "")]
+    kept = keep_representatives(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r["text"] for r in kept if r["text"]) == sorted({t for _, t in rows if t}) and len(kept) == 6
+
+
 def test_bands_miss_hardly_any_pair_at_the_limit():
     for percent in (50, 80, 85, 95):
         size = band_size(percent)
@@ -159,6 +168,18 @@ def test_cuckoo_filter_takes_back_what_it_held():
     assert table.add(keys[:1000]) and CuckooFilter.from_bytes(table.to_bytes()).contains(keys).all()
 
 
+def test_lines_of_a_regular_build_have_keys_of_their_own(spark):
+    # A sequence of 1,024 characters and its swap have equal sums modulo any power of two.
+    line = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    swapped = line.translate({97: 98, 98: 97})
+    docs = spark.createDataFrame([(i, f"{i}\n{line if i < 3 else swapped}\n{line[:100]}") for i in range(6)], DOCS)
+    assert line_references(docs).select("line", "line_check").distinct().count() == 3
+    assert drop_shared_lines(docs, min_docs=4).where("n_dropped <> if(doc_id < 5, 1, 0)").isEmpty()
+    texts = Texts.of(pa.array(["xx" + line, line + "x"]))
+    one, other = texts.hashes(np.array([2, 1026]), np.array([1026, 2050]), 1)
+    assert one == other
+
+
 def test_shared_lines_go_and_come_back(spark, odd_docs):
     line = "This line is shared by many documents, Really."
     docs = spark.createDataFrame([(i, f"own {i}\n  {line.lower() if i % 2 else line}\t\n{line}") for i in range(1, 7)], DOCS)
