@@ -19,8 +19,10 @@ from reelhouse.llm.graph import stored
 from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import Texts, mix, rows_of, slices
 
-#: Words of one stored row of the relation; counts are added up within it before anything is shuffled.
+#: Words whose vocabulary is put together before it is stored.
 CHUNK_WORDS = 1_000_000
+#: Slices of text that make up one stored row of words, in which phrases are counted before anything is shuffled.
+ROW_SLICES = 2
 #: Bits of the table that tells tasks which phrases are frequent, in segments that are built apart.
 FILTER_BITS, SEGMENTS = 1 << 27, 256
 #: Ways to number words that are tried before giving up.
@@ -65,15 +67,16 @@ class _Chunk:
         self.size += len(words)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
-        """The vocabulary with counts, and one row that holds all words."""
+        """The vocabulary with counts, and rows that hold all words."""
         if not self.size:
             return
         numbers, at, inverse = np.unique(np.concatenate(self.numbers), return_index=True, return_inverse=True)
         times = np.bincount(inverse, weights=np.concatenate(self.times)).astype(np.int64)
         texts, langs = (pa.array(x, pa.string()).take(pa.array(at)) for x in (self.texts, self.langs))
-        words = np.concatenate(self.words)
+        words = [np.concatenate(self.words[i : i + ROW_SLICES]).tobytes() for i in range(0, len(self.words), ROW_SLICES)]
+        none = [None] * len(words)
         yield _batch(numbers.view(np.int64), langs, texts, times, pa.nulls(len(numbers), pa.binary()))
-        yield _batch(np.zeros(1, np.int64), [None], [None], [None], pa.array([words.tobytes()], pa.binary()))
+        yield _batch(np.zeros(len(words), np.int64), none, none, none, pa.array(words, pa.binary()))
 
 
 def _batch(word, lang, text, times, words) -> pa.RecordBatch:
