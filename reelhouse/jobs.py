@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import unnest_valid_genres
-from reelhouse.plans import flow, layers, models, publish, quality, recommend, reports, tags, variants, viewers
+from reelhouse.plans import flow, layers, models, publish, quality, recommend, reports, tags, variants, viewers, viewing
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
@@ -361,6 +361,22 @@ def read_as_of(spark: SparkSession, source_dir: str, version: int = 1) -> DataFr
     return versioned.read_as_of(spark, location, version).select("movieId", "title", "genres")
 
 
+def table_changes(
+    spark: SparkSession, source_dir: str, from_version: int = 1, to_version: int = 2, cutoff: int = 1577836800
+) -> DataFrame:
+    """Which movies' number of ratings or tier changed with the ratings since ``cutoff`` (default: the start of 2020).
+
+    Version 1 of a table of gold movie analytics leaves these ratings out, version
+    2 replaces it with all ratings.
+    """
+    location = fresh_dir(spark, "analytics-versions")
+    movies, ratings = read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings")
+    for known in (ratings.where(F.col("timestamp").isNull() | (F.col("timestamp") < cutoff)), ratings):
+        gold = layers.gold_movie_analytics(movies, known)
+        versioned.versioned_replace(gold.select("movieId", "title", "num_ratings", "rating_tier"), location)
+    return versioned.changes_between(spark, location, from_version, to_version)
+
+
 def describe_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of the stored gold movie_analytics table."""
     root, gold_path = _stored_gold(spark, source_dir)
@@ -596,3 +612,28 @@ def rating_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """For every user, the ``k`` unrated catalog movies with the highest predicted rating."""
     return recommend.movie_recommendations(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"), k)
+
+
+# ---------------------------------------------------------------- users over time
+
+
+def viewing_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    """Each user's ratings in sittings, which a pause of more than ``gap`` seconds ends."""
+    return viewing.viewing_sessions(read_raw(spark, source_dir, "ratings"), gap)
+
+
+def rating_before_tag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every tag with the last rating that its user had given the movie by then."""
+    return viewing.rating_before_tag(read_raw(spark, source_dir, "tags"), read_raw(spark, source_dir, "ratings"))
+
+
+def monthly_reach(spark: SparkSession, source_dir: str, spans: tuple[int, ...] = (1, 3, 12)) -> DataFrame:
+    """Different users who rated in the last 1, 3 and 12 months, for every month, from stored monthly summaries."""
+    path = fresh_dir(spark, "monthly-summaries")
+    viewing.monthly_summaries(read_raw(spark, source_dir, "ratings")).write.parquet(path)
+    return viewing.reach(spark.read.parquet(path), spans)
+
+
+def viewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users who began rating in a month, how many still rate in each later month."""
+    return viewing.viewer_retention(read_raw(spark, source_dir, "ratings"))

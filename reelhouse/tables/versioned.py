@@ -144,6 +144,34 @@ def read_as_of(spark: SparkSession, location: str, version: int) -> DataFrame:
     return data.where(F.col(VERSION_COLUMN).isin(loads)).drop(VERSION_COLUMN)
 
 
+def changes_between(spark: SparkSession, location: str, from_version: int, to_version: int) -> DataFrame:
+    """The rows by which two versions differ, as multisets.
+
+    Returns ``change`` ("added" or "removed"), the table's columns and ``copies``, by
+    how many the row occurs more often in one version.  Nulls equal each other; a
+    column that only one version has is null in the other.  Each version is read
+    once, and its rows are counted before they meet those of the other.  Columns of
+    type map can't be compared.
+    """
+    sides = []
+    for version, sign in ((from_version, -1), (to_version, 1)):
+        rows = read_as_of(spark, location, version)
+        sides.append(rows.select(F.struct(*[quote_column(c) for c in rows.columns]).alias("row"), F.lit(sign).alias("copies")))
+    names = list(dict.fromkeys(f for side in sides for f in side.schema["row"].dataType.fieldNames()))
+    flat = []
+    for side in sides:
+        held = side.schema["row"].dataType.fieldNames()
+        columns = [(F.col("row")[n] if n in held else F.lit(None)).alias(f"c{i}") for i, n in enumerate(names)]
+        flat.append(side.select(*columns, "copies"))
+    keys = [f"c{i}" for i in range(len(names))]
+    counts = flat[0].union(flat[1]).groupBy(*keys).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    return counts.select(
+        F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"),
+        *[F.col(k).alias(n) for k, n in zip(keys, names)],
+        F.abs("copies").alias("copies"),
+    )
+
+
 def restore_version(spark: SparkSession, location: str, version: int) -> int:
     """Bring back an earlier version as a new one, without copying rows; returns the new version.
 
