@@ -20,9 +20,9 @@ from reelhouse.llm.rows import in_small_batches
 from reelhouse.llm.text_bytes import Texts, mix, rows_of, slices
 
 #: Words whose vocabulary is put together before it is stored.
-CHUNK_WORDS = 1_000_000
-#: Slices of text that make up one stored row of words, in which phrases are counted before anything is shuffled.
-ROW_SLICES = 2
+CHUNK_WORDS = 500_000
+#: Slices of text that make up one stored row of words, within which phrases are counted before anything is shuffled.
+ROW_SLICES = 1
 #: Bits of the table that tells tasks which phrases are frequent, in segments that are built apart.
 FILTER_BITS, SEGMENTS = 1 << 27, 256
 #: Ways to number words that are tried before giving up.
@@ -34,6 +34,13 @@ _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 
 
+def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts at these byte ranges."""
+    first = np.concatenate([[0], np.cumsum(ends - starts)])
+    body = data[np.arange(first[-1]) + np.repeat(starts - first[:-1], ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(first.astype(np.int32)), pa.py_buffer(body))
+
+
 class _Chunk:
     """Words of many texts: their numbers in text order, with a 0 after each piece, and the vocabulary."""
 
@@ -41,8 +48,8 @@ class _Chunk:
         self.words: list[np.ndarray] = []
         self.numbers: list[np.ndarray] = []
         self.times: list[np.ndarray] = []
-        self.texts: list[str] = []
-        self.langs: list[str] = []
+        self.texts: list[pa.Array] = []
+        self.langs: list[pa.Array] = []
         self.size = 0
 
     def add(self, part: pa.RecordBatch, seed: int) -> None:
@@ -58,8 +65,8 @@ class _Chunk:
         numbers, at, times = np.unique(words, return_index=True, return_counts=True)
         self.numbers.append(numbers)
         self.times.append(times)
-        self.texts += [texts.data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-        self.langs += names[lang[rows[at]]].tolist()
+        self.texts.append(_cut(texts.data, starts[at], ends[at]))
+        self.langs.append(pa.array(names.tolist(), pa.string()).take(pa.array(lang[rows[at]])))
         # A new text or an ending mark since the word before begins a new piece.
         marks = np.concatenate([[0], np.cumsum(_ENDS_PIECE[texts.data])])[starts]
         breaks = np.flatnonzero((np.diff(marks) > 0) | (np.diff(rows) > 0)) + 1
@@ -72,7 +79,7 @@ class _Chunk:
             return
         numbers, at, inverse = np.unique(np.concatenate(self.numbers), return_index=True, return_inverse=True)
         times = np.bincount(inverse, weights=np.concatenate(self.times)).astype(np.int64)
-        texts, langs = (pa.array(x, pa.string()).take(pa.array(at)) for x in (self.texts, self.langs))
+        texts, langs = (pa.concat_arrays(x).take(pa.array(at)) for x in (self.texts, self.langs))
         words = [np.concatenate(self.words[i : i + ROW_SLICES]).tobytes() for i in range(0, len(self.words), ROW_SLICES)]
         none = [None] * len(words)
         yield _batch(numbers.view(np.int64), langs, texts, times, pa.nulls(len(numbers), pa.binary()))

@@ -11,15 +11,19 @@ CARRIED = "carried columns"
 
 #: Rows that travel to Python at once; Spark's default of 10,000 suits short rows, not whole texts.
 BATCH_ROWS = 1000
+#: Bytes after which a batch is sent though it holds fewer rows; a longer row travels alone.
+BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
-    """The same rows; from now on the session sends at most :data:`BATCH_ROWS` to Python at once."""
+    """The same rows; from now on the session sends at most :data:`BATCH_ROWS` or :data:`BATCH_BYTES` to Python at once."""
     conf = texts.sparkSession.conf
     rows = int(conf.get(_BATCH_SETTING))
     if rows <= 0 or rows > BATCH_ROWS:
         conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    conf.set(_BYTES_SETTING, str(BATCH_BYTES))
     return texts
 
 
