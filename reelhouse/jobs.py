@@ -23,7 +23,7 @@ from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
 from reelhouse.sources.raw import head_in_stored_order, read_raw, read_stored
-from reelhouse.streaming import current, ingest
+from reelhouse.streaming import current, ingest, watch
 from reelhouse.tables import catalog, versioned
 
 PROFILED_INPUTS = ["movies", "ratings", "tags", "links", "genome_tags", "genome_scores"]
@@ -472,6 +472,16 @@ def stream_current_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.store_current_ratings(spark, namespace, where, log_dir=source_dir, file_glob=TOPIC_LOG_FILE)
 
 
+def rating_rate_stream(spark: SparkSession, source_dir: str, minutes: int = 1) -> DataFrame:
+    """How many ratings messages were produced in each window of ``minutes``, and how many of them are unusable."""
+    return watch.update_message_rates(spark, fresh_dir(spark, "message-rates"), minutes, log_dir=source_dir, file_glob=TOPIC_LOG_FILE)
+
+
+def first_rating_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert for each movie, with the first usable message on the ratings topic that rates it."""
+    return watch.update_first_ratings(spark, fresh_dir(spark, "first-ratings"), log_dir=source_dir, file_glob=TOPIC_LOG_FILE)
+
+
 def publish_topics(spark: SparkSession, source_dir: str, max_ratings: int | None = None) -> DataFrame:
     """Publish every movies row and the ratings rows as JSON messages to a new log."""
     log_dir = fresh_dir(spark, "topics")

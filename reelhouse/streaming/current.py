@@ -9,7 +9,7 @@ arrival nor the size of batches changes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.sources.files import path_exists
@@ -22,6 +22,14 @@ CHANGES = "userId bigint, movieId bigint, rating double, timestamp bigint, offse
 QUARANTINED = "partition int, offset bigint, value string"
 
 
+def is_usable() -> Column:
+    """Whether a decoded message holds a rating: all fields are there, and the rating is a number."""
+    usable = ~F.isnan("rating")
+    for field in FIELDS:
+        usable &= F.col(field).isNotNull()
+    return F.coalesce(usable, F.lit(False))
+
+
 def newest(changes: DataFrame) -> DataFrame:
     """One row per user and movie: the latest rating, ties by offset, then partition."""
     state = F.struct("timestamp", "offset", "partition", "rating")
@@ -33,11 +41,7 @@ def _store_batch(root: str):
     def store(messages: DataFrame, batch: int) -> None:
         place = (F.col("partition").cast("int").alias("partition"), "offset", F.col("value").cast("string").alias("text"), "value")
         rows = decode_ratings(messages.select(*place), keep=("partition", "offset", "text")).persist()
-        # A rating that is no number never replaces a usable one.
-        usable = ~F.isnan("rating")
-        for field in FIELDS:
-            usable &= F.col(field).isNotNull()
-        usable = F.coalesce(usable, F.lit(False))
+        usable = is_usable()
         valid = newest(rows.where(usable).select(*FIELDS, "offset", "partition"))
         valid.write.mode("overwrite").parquet(f"{root}/changes/batch={batch}")
         unusable = rows.where(~usable).select("partition", "offset", F.col("text").alias("value"))
