@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import current_year, update_stamp
 from reelhouse.operators import aggregates, ranking
 from reelhouse.operators.relational import unnest_valid_genres
-from reelhouse.plans import flow, layers, models, publish, quality, recommend, reports, tags, variants, viewers, viewing
+from reelhouse.plans import (
+    flow,
+    layers,
+    models,
+    publish,
+    quality,
+    recommend,
+    related,
+    reports,
+    tags,
+    upkeep,
+    variants,
+    viewers,
+    viewing,
+)
 from reelhouse.schemas import RAW_SCHEMAS, TAGS
 from reelhouse.session import fresh_dir, input_path, unique_name
 from reelhouse.sources import csv, topics
@@ -624,6 +638,21 @@ def movie_recommendations(spark: SparkSession, source_dir: str, k: int = 10) ->
     return recommend.movie_recommendations(read_raw(spark, source_dir, "movies"), read_raw(spark, source_dir, "ratings"), k)
 
 
+def similar_movies(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For every movie with genome scores, the ``k`` movies most like it."""
+    return related.similar_movies(read_raw(spark, source_dir, "genome_scores"), k)
+
+
+def movies_liked_together(spark: SparkSession, source_dir: str, min_rating: float = 4.0, min_users: int = 50) -> DataFrame:
+    """Pairs of movies that many of the same users like, and how much more often than chance."""
+    return related.movies_liked_together(read_raw(spark, source_dir, "ratings"), min_rating, min_users)
+
+
+def merge_duplicate_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog movies that are the same film under different ids, with their ratings combined."""
+    return related.merge_duplicate_movies(*[read_raw(spark, source_dir, name) for name in ("movies", "links", "ratings")])
+
+
 # ---------------------------------------------------------------- users over time
 
 
@@ -647,3 +676,19 @@ def monthly_reach(spark: SparkSession, source_dir: str, spans: tuple[int, ...] =
 def viewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the users who began rating in a month, how many still rate in each later month."""
     return viewing.viewer_retention(read_raw(spark, source_dir, "ratings"))
+
+
+# ---------------------------------------------------------------- upkeep of stored layers
+
+
+def erase_users(spark: SparkSession, source_dir: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Build and publish all layers, then erase everything these users contributed from both places.
+
+    Without ``user_ids``, the user with the most ratings is erased.
+    """
+    roots = {"stored": fresh_dir(spark, "layers"), "published": fresh_dir(spark, "published")}
+    layers.build_layers(spark, source_dir, roots["stored"])
+    publish.publish_layers(spark, roots["stored"], roots["published"])
+    if user_ids is None:
+        user_ids = upkeep.most_active_user(read_raw(spark, source_dir, "ratings"))
+    return upkeep.erase_users(spark, roots, user_ids)

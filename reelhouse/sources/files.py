@@ -64,3 +64,23 @@ def promote_single_part(spark: SparkSession, staging_dir: str, target: str, suff
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context.rename(parts[0], dst, options)
     fs.delete(staging, True)
+
+
+def move_parts(spark: SparkSession, staging_dir: str, table_dir: str) -> None:
+    """Move the part files that Spark wrote in ``staging_dir`` into the folder of a table.
+
+    Their names are unique, so a move that stopped halfway can be repeated: it
+    goes on with the files that are left.
+    """
+    fs, staging = _fs_path(spark, staging_dir)
+    _, table = _fs_path(spark, table_dir)
+    for status in fs.listStatus(staging):
+        part = status.getPath()
+        if part.getName().startswith("part-") and not fs.rename(part, table.suffix(f"/{part.getName()}")):
+            raise RuntimeError(f"cannot move {part.toString()} to {table_dir}")
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created under a fresh name in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
