@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.decontamination import remove_benchmark_passages
-from reelhouse.llm.graph import stored
 from reelhouse.llm.line_dedup import rewrite_documents
 from reelhouse.llm.near_dups import keep_representatives
 from reelhouse.llm.packing import pack
 from reelhouse.llm.quality import keep_good_documents, train_line_model
 from reelhouse.session import input_path
+from reelhouse.operators.graph import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
