@@ -9,6 +9,7 @@ enough let a scan of new texts pass over nearly all other lines at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.cuckoo import CuckooFilter
-from reelhouse.llm.graph import stored
 from reelhouse.llm.rows import carry, in_small_batches, narrow, restore
 from reelhouse.llm.text_bytes import NOT_SPACE, STARTS_CHARACTER, Texts, rows_of, slices, sums_between
+from reelhouse.operators.graph import stored
 
 #: Keys of one filter shard, about 2.5 bytes each.
 SHARD_KEYS = 1_000_000
-#: Frequent lines up to which their filters are sent to every task (about 50 MB); beyond, lines are joined by key.
+#: Frequent lines up to which their filters are sent to every task (about 50 MB); beyond, references go to their filter.
 FILTERED_KEYS = 20_000_000
+#: References that go to one copy of a filter.
+GROUP_REFERENCES = 5_000_000
 #: Documents with lines to drop up to which their lists are broadcast, and lines in these lists.
 BROADCAST_DROPS = 1_000_000
 
@@ -124,13 +127,67 @@ def _shard(shards: int):
     return F.pmod(F.shiftrightunsigned("line", 20), F.lit(shards)).cast("int").alias("shard")
 
 
-def _maybe_frequent(references: DataFrame, frequent: DataFrame) -> DataFrame:
-    """References that may be to a frequent line; with very many such lines, all references."""
-    n = frequent.count()
-    if n > FILTERED_KEYS:
-        return references
-    shards = -(-n // SHARD_KEYS) or 1
-    filters = {r["shard"]: bytes(r["filter"]) for r in build_filters(frequent, shards).toLocalIterator()}
+@dataclass(frozen=True)
+class LineIndex:
+    """What is known of the long lines of a set of documents, as stored tables.
+
+    ``references`` has a row for each line and document, ``frequent`` one for
+    each line of at least ``min_docs`` documents, and ``filters`` a cuckoo filter
+    over the frequent lines of each shard.
+    """
+
+    references: DataFrame
+    frequent: DataFrame
+    filters: DataFrame
+    shards: int
+    min_chars: int
+    min_docs: int
+
+
+def index_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5) -> LineIndex:
+    """Index the lines of ``docs`` (``doc_id`` and ``text``)."""
+    references = stored(line_references(narrow(in_small_batches(docs)), min_chars), "line-references")
+    frequent = stored(frequent_lines(references, min_docs), "frequent-lines")
+    return _with_filters(references, frequent, min_chars, min_docs)
+
+
+def _with_filters(references: DataFrame, frequent: DataFrame, min_chars: int, min_docs: int) -> LineIndex:
+    shards = -(-frequent.count() // SHARD_KEYS) or 1
+    filters = stored(build_filters(frequent, shards), "line-filters")
+    return LineIndex(references, frequent, filters, shards, min_chars, min_docs)
+
+
+def change_index(index: LineIndex, *, added: DataFrame | None = None, removed: DataFrame | None = None) -> LineIndex:
+    """The index after documents went out (``removed`` has their ``doc_id``) and others came in.
+
+    A document whose text changed is given in both.  Only lines of these
+    documents are counted again, and the filters take in and give back single
+    lines, unless there are by now far too many for them.
+    """
+    references, changed = index.references, index.references.limit(0)
+    if removed is not None:
+        changed = references.join(removed.select("doc_id").distinct(), "doc_id", "left_semi").select(references.columns)
+        references = remove_documents(references, removed)
+    if added is not None:
+        new = stored(line_references(narrow(in_small_batches(added)), index.min_chars), "new-references")
+        references, changed = references.unionByName(new), changed.unionByName(new)
+    references = stored(references, "line-references")
+    keys = ["line", "line_check"]
+    changed = stored(changed.select(keys).distinct(), "changed-lines")
+    recounted = frequent_lines(references.join(changed, keys, "left_semi"), index.min_docs)
+    frequent = stored(index.frequent.join(changed, keys, "left_anti").unionByName(recounted), "frequent-lines")
+    if frequent.count() > 2 * SHARD_KEYS * index.shards:
+        return _with_filters(references, frequent, index.min_chars, index.min_docs)
+    filters = stored(update_filters(index.filters, index.frequent, frequent, index.shards), "line-filters")
+    return LineIndex(references, frequent, filters, index.shards, index.min_chars, index.min_docs)
+
+
+def _maybe_frequent(index: LineIndex) -> DataFrame:
+    """References that pass the filters: all to a frequent line, and a few others."""
+    if index.frequent.count() > FILTERED_KEYS:
+        return _filtered_by_shard(index)
+    shards = index.shards
+    filters = {r["shard"]: bytes(r["filter"]) for r in index.filters.toLocalIterator()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {k: CuckooFilter.from_bytes(v) for k, v in filters.items()}
@@ -143,7 +200,31 @@ def _maybe_frequent(references: DataFrame, frequent: DataFrame) -> DataFrame:
                 found[own] = table.contains(keys[own])
             yield batch.filter(pa.array(found))
 
-    return references.mapInArrow(run, _REFERENCES)
+    return index.references.mapInArrow(run, _REFERENCES)
+
+
+def _filtered_by_shard(index: LineIndex) -> DataFrame:
+    """The same with each filter sent only to references of its shard.
+
+    A shard with many references, such as those to one very common line, is
+    dealt into groups by document, and each group gets a copy of the filter.
+    """
+    references = index.references.select("*", _shard(index.shards))
+    groups = F.ceil(F.count(F.lit(1)) / GROUP_REFERENCES).cast("int").alias("groups")
+    groups = stored(references.groupBy("shard").agg(groups), "filter-groups")
+    dealt = references.join(groups, "shard").withColumn("group", F.pmod(F.xxhash64("doc_id"), "groups").cast("int")).drop("groups")
+    numbers = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+    copies = index.filters.join(groups.select("shard", numbers), "shard")
+
+    def run(filters: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.select(["line", "line_check", "doc_id"])
+        if not filters.num_rows:
+            return rows.slice(0, 0)
+        table = CuckooFilter.from_bytes(filters.column("filter")[0].as_py())
+        return rows.filter(pa.array(table.contains(rows.column("line").to_numpy().view(np.uint64))))
+
+    keys = ["shard", "group"]
+    return copies.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(run, _REFERENCES)
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +247,9 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5, index: LineIndex | None = None
+) -> DataFrame:
     """Drop long lines that many documents hold from all but the one with the largest id.
 
     A line counts without outer ASCII white space and with A-Z in lower case.
@@ -174,13 +257,16 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5
     the dropped lines, ``n_lines`` before dropping (a null or empty text has one)
     and ``n_dropped``.  Rows without an id keep all lines and are not counted as
     holders; rows that share an id count as one document.
+
+    An ``index`` that covers ``docs`` saves reading all texts to count their
+    lines; its limits then apply.  After :func:`change_index`, the original texts
+    get back lines that are no longer shared.
     """
     docs = narrow(in_small_batches(docs))
-    references = stored(line_references(docs, min_chars), "line-references")
-    frequent = stored(frequent_lines(references, min_docs), "frequent-lines")
+    index = index or index_lines(docs, min_chars=min_chars, min_docs=min_docs)
     drops = stored(
-        _maybe_frequent(references, frequent)
-        .join(frequent, ["line", "line_check"])
+        _maybe_frequent(index)
+        .join(index.frequent, ["line", "line_check"])
         .where("doc_id < owner")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("line", "line_check")).alias("dropped")),

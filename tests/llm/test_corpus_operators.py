@@ -21,7 +21,6 @@ from reelhouse.llm.chat import escape, fold_events, format_conversations, read_l
 from reelhouse.llm.cuckoo import CuckooFilter
 from reelhouse.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
 from reelhouse.llm.fm_index import FMIndex
-from reelhouse.llm.graph import connected_components
 from reelhouse.llm.html_text import block_features, extract_main_text, text_blocks
 from reelhouse.llm.language import identify_language, train_language_model
 from reelhouse.llm.line_dedup import (
@@ -40,6 +39,7 @@ from reelhouse.llm.quality import keep_good_documents, measure_quality, train_li
 from reelhouse.llm.text_bytes import Texts
 from reelhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from reelhouse.llm.url_filter import filter_urls
+from reelhouse.operators.graph import connected_components
 
 DOCS = "doc_id long, text string"
 RNG = random.Random(5)
