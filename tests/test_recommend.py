@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from reelhouse import jobs
+from reelhouse.plans import recommend
 from reelhouse.plans.recommend import movie_recommendations, rating_predictions
 from tests.conftest import data_dir
 
@@ -33,7 +35,9 @@ def test_the_latest_movie_is_withheld(spark):
     assert [r[:3] for r in got] == [(1, 3, 1.0)] and 0 < got[0][3] < 6
 
 
-def test_each_group_gets_what_it_likes(spark):
+@pytest.mark.parametrize("block", [200_000, 40])
+def test_each_group_gets_what_it_likes(spark, monkeypatch, block):
+    monkeypatch.setattr(recommend, "BLOCK_MOVIES", block)
     rng = random.Random(1)
     rows = []
     for user in range(180):
