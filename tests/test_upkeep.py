@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import layers, publish, upkeep
 from reelhouse.session import fresh_dir
+from reelhouse.sources.files import list_dir
 from reelhouse.sources.raw import read_raw
 from tests.conftest import assert_same_rows, data_dir
 
 AT = dt.datetime(2024, 5, 1)
 
 
-def _build(spark, keep=None, raw=None):
+def _build(spark, keep=None):
     """Layers built from the rows of the small data set that pass ``keep``."""
     source, root = fresh_dir(spark, "source"), fresh_dir(spark, "layers")
     for name in layers.BRONZE_TABLES:
@@ -72,5 +73,8 @@ def test_a_delivery_counts_once_also_after_a_failure(spark, monkeypatch):
         upkeep.add_ratings(spark, root, ratings.where(late), "may", AT)
     upkeep.add_ratings(spark, root, ratings.limit(0), "nothing", AT)
     _assert_same_layers(spark, root, _build(spark))
+    # Delivered rows are in the tables alone, so erasing a user there leaves no copy.
+    for layer in ("bronze", "silver"):
+        assert not [name for name, *_ in list_dir(spark, f"{root}/deliveries/may/{layer}-ratings") if name.startswith("part-")]
     with pytest.raises(ValueError):
         upkeep.add_ratings(spark, root, ratings, "../may")
