@@ -1,13 +1,14 @@
 """Movies that belong together: the same film twice, films alike, films liked by the same users.
 
-Two of these compare every movie with every other.  They deal movies into blocks
-of bounded size and multiply matrices of two blocks in one task, so pairs are
-counted or scored without ever being rows of their own.  The work grows with the
-square of the catalog, but only in proportion to the number of ratings.
+Two of these compare movies with each other.  They deal movies into blocks and
+handle two blocks in one task, so pairs are counted or scored without ever being
+rows of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,9 @@ from reelhouse.operators.graph import connected_components, stored
 
 #: Movies of one block; a task holds two blocks.
 BLOCK_MOVIES = 1000
-#: Users whose likes one task counts, and those that it turns into a matrix at once.
+#: Likes are dealt into at most this many blocks, or into more once a block would hold more likes than this.
+LIKE_BLOCKS, BLOCK_LIKES = 16, 8_000_000
+#: Users whose likes travel together, and those whose pairs with a block of movies are counted at once.
 PART_USERS, MATRIX_USERS = 8192, 2048
 
 
@@ -68,28 +71,79 @@ def _dealt(column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
 
 
-def _both_liked(at_once: int):
-    """How many users of a table like each pair of movies, one from each of its two blocks."""
+def _likes_by_blocks(blocks: int, at_once: int):
+    """The likes of many users in one row for each pair of blocks, without users who like nothing in one of them."""
+
+    def pack(lists: pa.ListArray) -> pa.RecordBatch:
+        movie = lists.flatten().to_numpy()
+        user = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+        block = (movie.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks
+        order = np.lexsort((movie, user, block))
+        movie, user, block = movie[order], user[order], block[order]
+        edges = np.searchsorted(block, np.arange(blocks + 1))
+        present = np.zeros((blocks, len(lists)), dtype=bool)
+        present[block, user] = True
+        rows = []
+        for low in range(blocks):
+            for high in range(low, blocks):
+                row = [low, high]
+                for own, other in ((low, high), (high, low)):
+                    users, movies = (x[edges[own] : edges[own + 1]] for x in (user, movie))
+                    shared = present[other][users]
+                    row += [users[shared], movies[shared]]
+                if len(row[2]):
+                    # Within one block, both sides are the same.
+                    rows.append(row if low < high else row[:4] + [row[2][:0], row[3][:0]])
+        kinds = [pa.int32(), pa.int32(), *[pa.list_(pa.int32()), pa.list_(pa.int64())] * 2]
+        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["low", "high", "users", "movies", "other_users", "other_movies"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                yield pack(batch.column("movies").slice(start, at_once))
+
+    return run
+
+
+def _both_liked(min_users: int, at_once: int):
+    """The pairs of movies, one from each of two blocks, that at least ``min_users`` users like.
+
+    A movie's pairs are counted together, about ``at_once`` likes at a time, so
+    memory does not grow with the number of pairs.
+    """
+
+    def side(table: pa.Table, users: str, movies: str) -> tuple[np.ndarray, np.ndarray]:
+        user, movie = (table.column(c).combine_chunks() for c in (users, movies))
+        part = np.repeat(np.arange(len(user), dtype=np.int64) << 32, np.diff(user.offsets.to_numpy()))
+        return part + user.flatten().to_numpy(), movie.flatten().to_numpy()
 
     def run(table: pa.Table) -> pa.Table:
-        user, movie, block = (table.column(c).to_numpy() for c in ("userId", "movieId", "block"))
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        first, second = np.unique(movie[block == low]), np.unique(movie[block == high])
-        row = np.unique(user, return_inverse=True)[1]
-        counts = np.zeros((len(first), len(second)), dtype=np.int64)
-        for start in range(0, row.max() + 1, at_once):
-            likes = []
-            for ids, own in ((first, low), (second, high)):
-                at = np.flatnonzero((block == own) & (row >= start) & (row < start + at_once))
-                matrix = np.zeros((at_once, len(ids)), dtype=np.float32)
-                matrix[row[at] - start, np.searchsorted(ids, movie[at])] = 1
-                likes.append(matrix)
-            counts += (likes[0].T @ likes[1]).astype(np.int64)
-        if low == high:
-            counts = np.triu(counts, 1)
-        i, j = np.nonzero(counts)
-        a, b = first[i], second[j]
-        return pa.table({"movieId": np.minimum(a, b), "other_movieId": np.maximum(a, b), "n": counts[i, j]})
+        user, movie = side(table, "users", "movies")
+        if table.column("low")[0] == table.column("high")[0]:
+            # Sorted by movie within each user: every like meets those after it.
+            others, begin = (user, movie), np.arange(1, len(user) + 1)
+        else:
+            others = side(table, "other_users", "other_movies")
+            begin = np.searchsorted(others[0], user)
+        size = np.searchsorted(others[0], user, side="right") - begin
+        names, other = np.unique(others[1], return_inverse=True)
+        order = np.argsort(movie, kind="stable")
+        movie, begin, size = movie[order], begin[order], size[order]
+        done = np.concatenate([[0], np.cumsum(size)])
+        new = np.concatenate([[True], movie[1:] != movie[:-1]])
+        number, edges = np.cumsum(new) - 1, np.append(np.flatnonzero(new), len(movie))
+        found, at = [], 0
+        while at < len(edges) - 1:
+            upto = max(at + 1, int(np.searchsorted(done[edges], done[edges[at]] + at_once, side="right")) - 1)
+            part = slice(edges[at], edges[upto])
+            met = np.arange(size[part].sum()) + np.repeat(begin[part] - done[part] + done[edges[at]], size[part])
+            pairs, n = np.unique(np.repeat(number[part], size[part]) * len(names) + other[met], return_counts=True)
+            pairs, n = pairs[n >= min_users], n[n >= min_users]
+            found.append((movie[edges[pairs // len(names)]], names[pairs % len(names)], n))
+            at = upto
+        a, b, n = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"movieId": np.minimum(a, b), "other_movieId": np.maximum(a, b), "users_both": n})
 
     return run
 
@@ -102,21 +156,23 @@ def movies_liked_together(ratings: DataFrame, min_rating: float = 4.0, min_users
     other_movie_users, lift``; a lift above 1 means more often than chance.
 
     Movies with fewer users can be in no such pair and are left out first.  The
-    likes of a user with very many are spread over the pairs of blocks.
+    likes of many users are packed together for each pair of blocks, and one task
+    counts all users of two blocks, so only pairs of the result leave it.
     """
     likes = ratings.where((nan_to_null("rating") >= min_rating) & F.col("userId").isNotNull() & F.col("movieId").isNotNull())
     likes = stored(likes.select("userId", "movieId").distinct(), "likes")
     users = likes.select("userId").distinct().count()
     popular = likes.groupBy("movieId").agg(F.count(F.lit(1)).alias("movie_users")).where(F.col("movie_users") >= min_users)
     popular = stored(popular, "popular-movies")
-    rows = likes.join(popular.select("movieId"), "movieId").withColumn("part", _dealt("userId", users // PART_USERS + 1))
+    movies, total = popular.agg(F.count(F.lit(1)), F.coalesce(F.sum("movie_users"), F.lit(0))).first()
+    blocks = min(movies // BLOCK_MOVIES + 1, max(LIKE_BLOCKS, total // BLOCK_LIKES + 1))
+    lists = likes.join(popular.select("movieId"), "movieId").groupBy("userId").agg(F.collect_list("movieId").alias("movies"))
+    sides = "users array<int>, movies array<long>, other_users array<int>, other_movies array<long>"
     pairs = (
-        _block_pairs(rows, popular.count() // BLOCK_MOVIES + 1)
-        .groupBy("part", "low", "high")
-        .applyInArrow(_both_liked(MATRIX_USERS), "movieId long, other_movieId long, n long")
-        .groupBy("movieId", "other_movieId")
-        .agg(F.sum("n").alias("users_both"))
-        .where(F.col("users_both") >= min_users)
+        lists.select("movies")
+        .mapInArrow(_likes_by_blocks(blocks, PART_USERS), f"low int, high int, {sides}")
+        .groupBy("low", "high")
+        .applyInArrow(_both_liked(min_users, MATRIX_USERS * BLOCK_MOVIES), "movieId long, other_movieId long, users_both long")
     )
     other = popular.select(F.col("movieId").alias("other_movieId"), F.col("movie_users").alias("other_movie_users"))
     lift = F.col("users_both") * F.lit(float(users)) / (F.col("movie_users").cast("double") * F.col("other_movie_users"))

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from reelhouse.plans import related
@@ -41,6 +42,16 @@ def test_pairs_liked_together_equal_counting_by_hand(spark, monkeypatch, block,
     assert related.movies_liked_together(spark.createDataFrame([], RATINGS)).isEmpty()
 
 
+def test_likes_travel_once_for_each_pair_of_blocks_that_a_user_likes():
+    lists = pa.array([[1, 2, 3], [2], [5, 1]], pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([lists], ["movies"])
+    rows = [part.slice(i, 1) for part in related._likes_by_blocks(50, 2)(iter([batch])) for i in range(part.num_rows)]
+    # A user with n likes is in at most n * (n + 1) / 2 rows, however many blocks there are.
+    assert len(rows) <= 6 + 1 + 3
+    pairs = [tuple(x.values()) for r in rows for x in related._both_liked(1, 2)(pa.Table.from_batches([r])).to_pylist()]
+    assert sorted(pairs) == [(1, 2, 1), (1, 3, 1), (1, 5, 1), (2, 3, 1)]
+
+
 @pytest.mark.parametrize("block", [1000, 6])
 def test_similar_movies_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(related, "BLOCK_MOVIES", block)
