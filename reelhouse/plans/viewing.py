@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import nan_to_null
+from reelhouse.operators.graph import stored
 
 #: Seconds of one span of a user's time that is ordered by one task.
 SPAN_SECONDS = 7 * 86400
@@ -20,8 +21,8 @@ def viewing_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     Rows without a timestamp are left out.
 
     Ratings are ordered within weeks of a user, so that one with very many
-    ratings is no bottleneck.  Only the first and last moments of these weeks are
-    compared with each other, to join sittings that go on into the next one.
+    ratings is no bottleneck.  Only sittings within ``gap`` of the border of a week
+    can go on in another one; these few are compared with each other and joined.
     """
     rows = ratings.where("timestamp is not null").select("userId", "movieId", "timestamp")
     rows = rows.withColumn("week", F.floor(F.col("timestamp") / SPAN_SECONDS))
@@ -29,26 +30,26 @@ def viewing_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     pause = F.col("timestamp") - F.lag("timestamp").over(within)
     begins = F.when(pause.isNull() | (pause > gap), F.col("timestamp"))
     rows = rows.withColumn("begins", begins).withColumn("session_start", F.max("begins").over(within))
-
-    weeks = rows.groupBy("userId", "week").agg(
-        F.min("timestamp").alias("low"), F.max("timestamp").alias("high"), F.max("begins").alias("last_start")
+    sittings = rows.groupBy("userId", "week", "session_start").agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("rating_count"), F.collect_set("movieId").alias("movies")
     )
-    in_order = Window.partitionBy("userId").orderBy("week")
-    before = {name: F.lag(name).over(in_order) for name in ("low", "high", "last_start")}
-    goes_on = F.coalesce(F.col("low") - before["high"] <= gap, F.lit(False))
-    # A sitting that fills whole weeks began where the last known start before them is.
-    start = F.when(~goes_on, F.col("low")).when(before["last_start"] > before["low"], before["last_start"])
-    weeks = weeks.select("userId", "low", goes_on.alias("goes_on"), start.alias("start"), "week")
-    weeks = weeks.withColumn("start", F.last("start", ignorenulls=True).over(in_order)).where("goes_on")
-    joined = rows.join(weeks.select("userId", F.col("low").alias("session_start"), "week", "start"), ["userId", "week", "session_start"], "left")
-    return (
-        joined.groupBy("userId", F.coalesce("start", "session_start").alias("session_start"))
-        .agg(
-            F.max("timestamp").alias("session_end"),
-            F.count(F.lit(1)).alias("rating_count"),
-            F.count_distinct("movieId").alias("movie_count"),
-        )
+    sittings = stored(sittings, "sittings")
+
+    week_start = F.col("week") * SPAN_SECONDS
+    at_border = (F.col("session_start") - week_start <= gap) | (week_start + SPAN_SECONDS - F.col("session_end") <= gap)
+    whole = sittings.where(~at_border).withColumn("movie_count", F.size("movies").cast("long"))
+    in_order = Window.partitionBy("userId").orderBy("session_start")
+    pause = F.col("session_start") - F.lag("session_end").over(in_order)
+    parts = sittings.where(at_border).withColumn("begins", F.when(pause.isNull() | (pause > gap), F.col("session_start")))
+    parts = parts.withColumn("session_start", F.max("begins").over(in_order))
+    # A part's movies are rows of their own here; its first one carries the number of ratings.
+    parts = parts.select("userId", "session_start", "session_end", "rating_count", F.posexplode_outer("movies").alias("place", "movieId"))
+    joined = parts.groupBy("userId", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("rating_count"))).alias("rating_count"),
+        F.count_distinct("movieId").alias("movie_count"),
     )
+    return whole.select(joined.columns).union(joined)
 
 
 def rating_before_tag(tags: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def test_sittings_join_across_the_spans_that_tasks_order(spark, monkeypatch, spa
     assert viewing.viewing_sessions(got.sparkSession.createDataFrame([], RATINGS)).isEmpty()
 
 
+def test_sittings_are_joined_without_the_ratings(spark):
+    got = viewing.viewing_sessions(spark.createDataFrame([(1, 2, 3.0, 5), (1, 3, 3.0, 9)], RATINGS))
+    assert got.inputFiles() and all("/sittings-" in f for f in got.inputFiles())
+
+
 def test_reach_is_close_to_exact_counts(spark):
     got = {(str(r["month"]), r["span"]): r["raters"] for r in jobs.monthly_reach(spark, data_dir("sf0.01")).collect()}
     months = duck_views("sf0.01").sql(
