@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.labels import rating_tier
@@ -26,8 +27,7 @@ from reelhouse.plans.layers import (
     replace_parquet,
     silver_ratings,
 )
-from reelhouse.session import fresh_dir
-from reelhouse.sources.files import move_parts, path_exists, remove_own_dir
+from reelhouse.sources.files import list_dir, move_parts, path_exists, promote_single_part, staging_dir_for
 from reelhouse.sources.raw import ratings_nan_as_null
 
 STORED_TABLES = [("bronze", t) for t in BRONZE_TABLES] + [("silver", t) for t in BRONZE_TABLES] + [("gold", t) for t in GOLD_TABLES]
@@ -45,21 +45,34 @@ def _row_counts(spark: SparkSession, root: str) -> dict[tuple[str, str], int]:
     return {(layer, t): spark.read.parquet(layer_path(root, layer, t)).count() for layer, t in STORED_TABLES}
 
 
+def _files_with(spark: SparkSession, path: str, rows: Column) -> list[str]:
+    """The files of a table that hold any of these rows."""
+    names = spark.read.parquet(path).where(rows).select("_metadata.file_name").distinct()
+    wanted = {r["file_name"] for r in names.collect()}
+    return [file for name, file, _, _ in list_dir(spark, path) if name in wanted]
+
+
 def _erase(spark: SparkSession, root: str, user_ids: list[int]) -> None:
-    """Erase the users below one root; tables without a row of theirs are not written."""
+    """Erase the users below one root; files without a row of theirs are not written."""
     theirs = F.coalesce(F.col("userId").isin(user_ids), F.lit(False))
-    held = [t for t in USER_TABLES if not spark.read.parquet(layer_path(root, *t)).where(theirs).isEmpty()]
-    rated = any(table == "ratings" for _, table in held)
-    for layer, table in held:
-        path = layer_path(root, layer, table)
+    held = {t: _files_with(spark, layer_path(root, *t), theirs) for t in USER_TABLES}
+    rated = False
+
+    def without_them(file: str) -> None:
+        # The rows that stay are complete in a file of their own before it takes the place of the old one.
+        kept = staging_dir_for(file)
+        spark.read.parquet(file).where(~theirs).coalesce(1).write.parquet(kept)
+        promote_single_part(spark, kept, file, ".parquet")
+
+    for (layer, table), files in held.items():
+        if not files:
+            continue
+        rated = rated or table == "ratings"
         if (layer, table) == ("bronze", "ratings"):
             build_gold_layer(spark, root)
             rated = False
-        # The rows that stay are complete in a folder of their own before the table is replaced.
-        kept = fresh_dir(spark, f"kept-{layer}-{table}")
-        spark.read.parquet(path).where(~theirs).write.parquet(kept)
-        replace_parquet(spark.read.parquet(kept), path)
-        remove_own_dir(spark, kept)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(without_them, files))
     if rated:
         build_gold_layer(spark, root)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,28 @@ def test_erased_users_leave_no_trace(spark, monkeypatch):
     assert again.where("rows_before <> rows_after").isEmpty()
 
 
+def test_files_without_erased_rows_are_not_written(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS userId", "id AS movieId", "4.0D AS rating", "id AS timestamp")
+    tags = rows.selectExpr("userId", "movieId", "'a' AS tag", "timestamp")
+    source, root = fresh_dir(spark, "source"), fresh_dir(spark, "layers")
+    for name, table in {"ratings": rows, "tags": tags, "movies": rows.selectExpr("movieId", "'A (1999)' AS title", "'Drama' AS genres")}.items():
+        table.write.parquet(f"{source}/{name}.parquet")
+    layers.build_layers(spark, source, root, at=AT)
+    path = layers.layer_path(root, "bronze", "ratings")
+    spark.read.parquet(path).repartitionByRange(4, "userId").write.parquet(f"{root}/spread")
+    layers.replace_parquet(spark.read.parquet(f"{root}/spread"), path)
+
+    def written():
+        return {f.name: f.stat().st_ino for f in Path(path).glob("part-*")}
+
+    before = written()
+    upkeep.erase_users(spark, {"stored": root}, [7])
+    after = written()
+    assert len(before) > 1 and before.keys() == after.keys()
+    assert sum(before[f] != after[f] for f in before) == 1
+    assert spark.read.parquet(path).count() == 399
+
+
 def test_a_delivery_counts_once_also_after_a_failure(spark, monkeypatch):
     ratings = read_raw(spark, data_dir("odd"), "ratings")
     late = F.coalesce(F.pmod("timestamp", F.lit(3)) == 0, F.lit(False))
