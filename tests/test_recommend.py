@@ -52,3 +52,9 @@ def test_each_group_gets_what_it_likes(spark, monkeypatch, block):
     assert not set(zip(got["userId"], got["movieId"])) & {r[:2] for r in rows}
     assert ((got["userId"] - BIG) % 3 == (got["movieId"] - BIG) % 3).mean() > 0.9
     assert movie_recommendations(movies.limit(0), spark.createDataFrame(rows, RATINGS)).isEmpty()
+
+
+def test_predictions_deal_out_the_ratings_once(spark):
+    rows = [(u, m, float(1 + (u * m) % 5), m) for u in range(5) for m in range(6)]
+    files = rating_predictions(spark.createDataFrame(rows, RATINGS)).inputFiles()
+    assert files and any("/opinions-" in f for f in files)
