@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelhouse import jobs
@@ -54,6 +55,24 @@ def test_each_group_gets_what_it_likes(spark, monkeypatch, block):
     assert movie_recommendations(movies.limit(0), spark.createDataFrame(rows, RATINGS)).isEmpty()
 
 
+def test_users_scored_together_get_the_same_movies_as_alone(monkeypatch):
+    monkeypatch.setattr(recommend, "SCORED_USERS", 7)
+    monkeypatch.setattr(recommend, "SCORED_MOVIES", 100)
+    rng = np.random.default_rng(3)
+    ids, biases, factors = np.arange(900) * 3, rng.normal(0, 0.4, 900), rng.normal(0, 0.5, (900, 4))
+    # Equal movies tie, and so do all that reach the highest rating.
+    biases[500:520], factors[500:520] = biases[0], factors[0]
+    users = pd.DataFrame({"userId": range(60), "user_bias": rng.normal(0, 0.8, 60), "factors": list(rng.normal(0, 0.5, (60, 4)) * rng.random((60, 1)))})
+    users["seen"] = [rng.integers(0, 2800, 300) for _ in range(60)]
+    model = recommend.RatingModel(3.5, 0.5, 5.0, None, None)
+    got = pd.concat(recommend._best(model, ids, biases, factors, 10)(iter([users])))
+    for user, bias, own, seen in users.itertuples(index=False):
+        scores = np.clip(3.5 + bias + biases + factors @ own, 0.5, 5.0).round(9)
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] not in seen][:10]
+        rows = got[got["userId"] == user].sort_values(["predicted_rating", "movieId"], ascending=[False, True])
+        assert set(rows["movieId"]) == set(ids[best]) and np.allclose(rows["predicted_rating"], scores[best])
+
+
 def test_predictions_deal_out_the_ratings_once(spark):
     rows = [(u, m, float(1 + (u * m) % 5), m) for u in range(5) for m in range(6)]
     files = rating_predictions(spark.createDataFrame(rows, RATINGS)).inputFiles()
