@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.plans.profile import profile_files
+from reelhouse.plans.profile import _row_counts, profile_files
 from reelhouse.plans.publish import land_raw_files
 from reelhouse.plans.quality import links_coverage
 from reelhouse.streaming.ingest import decode_movies, decode_ratings
@@ -104,3 +104,24 @@ def test_csv_files_without_quotes_are_counted_in_several_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {"numbers.csv": 50_000, "texts.csv": 2, "empty.csv": 0, "note.txt": None}
     assert tasks >= 4
+
+
+def test_csv_files_with_quotes_are_counted_in_several_tasks(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # Made-up rows: line breaks, commas and doubled quotes inside quotes, and a stray quote outside.
+    rows = '1,"two\nlines, ""a"",\n\n"\n2,5" wide\n"3\n",""\n\n4,x\n'
+    (folder / "texts.csv").write_text("a,b\n" + rows * 5_000)
+    (folder / "open.csv").write_text('a,b\n1,x\n2,"never closed\n3,y\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("count-quoted", "count")
+    try:
+        counted = _row_counts(spark, [str(folder / "texts.csv"), str(folder / "open.csv")]).collect()
+        stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("count-quoted") for s in status.getJobInfo(j).stageIds]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["path"].rsplit("/", 1)[-1]: r["row_count"] for r in counted} == {"texts.csv": 20_000, "open.csv": 2}
+    # Both scans, for quotes and for rows, read the file in pieces.
+    assert sum(s.numTasks >= 10 for s in stages if s) >= 2
